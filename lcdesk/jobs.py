@@ -10,10 +10,18 @@ report settings (company KR10, sales organisation S110, report date
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lcdesk.functions.columns import month_bounds
+from lcdesk.plans import identity as IG
+from lcdesk.plans import inbox as I
 from lcdesk.plans import reconcile as R
+from lcdesk.plans import registration as G
+from lcdesk.plans import reports as P
+from lcdesk.plans import runs as RUN
 from lcdesk.plans import stores as S
-from lcdesk.sources.tables import read_input
+from lcdesk.plans import views as V
+from lcdesk.sources.tables import read_input, warehouse_root
 
 AS_OF = "2024-10-31"
 
@@ -125,3 +133,290 @@ def latest_receipts(spark: SparkSession, root: str) -> DataFrame:
 def negotiated_totals(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Receipt amounts of negotiated invoices per L/C number."""
     return R.negotiated_totals(reconciliation(Inputs(spark, root), as_of))
+
+
+# ---------------------------------------------------------- searches & views
+
+def advice_search(spark: SparkSession, root: str, pattern: str = r"^L\d{3}2409") -> DataFrame:
+    """Advices whose L/C number matches a regular expression."""
+    return V.search_advices(advices(Inputs(spark, root)), pattern)
+
+
+def advice_lookup(spark: SparkSession, root: str, pattern: str = r"^LA\d{2}2410") -> DataFrame:
+    """First advice whose document number matches, to start a registration."""
+    return V.find_advice(advices(Inputs(spark, root)), pattern)
+
+
+def lc_balance_search(spark: SparkSession, root: str, pattern: str = "2408", as_of: str = AS_OF) -> DataFrame:
+    """Balances whose L/C number matches, ranked by expiry."""
+    return V.search_lc_balances(balances(Inputs(spark, root), as_of), pattern)
+
+
+def open_lc_balances(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """L/Cs that still have an amount left to negotiate."""
+    return V.open_lc_balances(balances(Inputs(spark, root), as_of))
+
+
+def reconciliation_search(spark: SparkSession, root: str, pattern: str = "^202409", as_of: str = AS_OF) -> DataFrame:
+    """Reconciliation rows whose tax invoice number matches."""
+    return V.search_reconciliation(reconciliation(Inputs(spark, root), as_of), pattern)
+
+
+def counterparty_lookup(spark: SparkSession, root: str, pattern: str = "^9") -> DataFrame:
+    """First counterparty whose business number matches, for editing."""
+    return V.find_counterparty(counterparties(Inputs(spark, root)), pattern)
+
+
+def receipt_search(spark: SparkSession, root: str, pattern: str = "2410") -> DataFrame:
+    """Receipts whose L/C number matches, in document-number order."""
+    return V.search_receipts(receipts(Inputs(spark, root)), pattern)
+
+
+def duplicate_receipts(spark: SparkSession, root: str, pattern: str = "") -> DataFrame:
+    """Receipts sharing an invoice number with another receipt."""
+    return V.duplicate_receipts(receipts(Inputs(spark, root)), pattern)
+
+
+def unregistered_lcs(spark: SparkSession, root: str) -> DataFrame:
+    """Advised L/C numbers not yet in the registered L/C table."""
+    i = Inputs(spark, root)
+    return V.unregistered_lcs(advices(i), registered_lcs(i))
+
+
+def lc_existence_check(spark: SparkSession, root: str) -> DataFrame:
+    """For each advised L/C number, whether the ERP extractions contain it."""
+    i = Inputs(spark, root)
+    return V.lc_existence(advices(i), i.erp_lcs)
+
+
+def missing_receipts(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Invoices that still lack a goods receipt."""
+    return V.missing_receipts(reconciliation(Inputs(spark, root), as_of))
+
+
+# ------------------------------------------------------ reconciliation reports
+
+def status_counts(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    return P.status_counts(reconciliation(Inputs(spark, root), as_of))
+
+
+def lc_status_summary(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    return P.lc_status_summary(reconciliation(Inputs(spark, root), as_of))
+
+
+def due_soon_worklist(spark: SparkSession, root: str, as_of: str = AS_OF, business_days: int = 3) -> DataFrame:
+    return P.due_soon_worklist(reconciliation(Inputs(spark, root), as_of), as_of, business_days)
+
+
+def applicant_worklist(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    i = Inputs(spark, root)
+    return P.applicant_worklist(reconciliation(i, as_of), registered_lcs(i))
+
+
+def receipt_mismatches(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    return P.receipt_mismatches(reconciliation(Inputs(spark, root), as_of))
+
+
+def orphan_receipts(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return P.orphan_receipts(receipts(i), invoices(i))
+
+
+def orphan_negotiations(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return P.orphan_negotiations(negotiations(i), invoices(i))
+
+
+def receipt_lc_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return P.receipt_lc_mismatch(invoices(i), receipts(i))
+
+
+def status_transitions(spark: SparkSession, root: str, before: str = "2024-09-30", after: str = AS_OF) -> DataFrame:
+    i = Inputs(spark, root)
+    return P.status_transitions(invoices(i), receipts(i), registered_lcs(i), negotiations(i), before, after)
+
+
+def receipt_turnaround(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    i = Inputs(spark, root)
+    return P.receipt_turnaround(reconciliation(i, as_of), registered_lcs(i))
+
+
+def monthly_negotiated_volume(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    return P.monthly_negotiated_volume(reconciliation(Inputs(spark, root), as_of))
+
+
+# ------------------------------------------------------------ balance reports
+
+def applicant_exposure(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    return P.applicant_exposure(balances(Inputs(spark, root), as_of))
+
+
+def currency_outstanding(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    return P.currency_outstanding(balances(Inputs(spark, root), as_of))
+
+
+def expiring_lcs(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 30) -> DataFrame:
+    return P.expiring_lcs(balances(Inputs(spark, root), as_of), as_of, days)
+
+
+def overdrawn_lcs(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    return P.overdrawn_lcs(balances(Inputs(spark, root), as_of))
+
+
+def erp_balance_drift(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    return P.erp_balance_drift(balances(Inputs(spark, root), as_of))
+
+
+def expiry_aging(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    return P.expiry_aging(balances(Inputs(spark, root), as_of), as_of)
+
+
+# ------------------------------------------------------------- document lists
+
+def advice_amendments(spark: SparkSession, root: str) -> DataFrame:
+    return P.advice_amendments(advices(Inputs(spark, root)))
+
+
+def invoices_without_billing(spark: SparkSession, root: str) -> DataFrame:
+    return P.invoices_without_billing(invoices(Inputs(spark, root)))
+
+
+def advice_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return P.enrich_advices(advices(i), counterparties(i))
+
+
+def unmatched_counterparty_advices(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return P.unmatched_counterparty_advices(advices(i), counterparties(i))
+
+
+def negotiation_entry_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return P.negotiation_entry_conflicts(Inputs(spark, root).negotiation_entries)
+
+
+def first_billing_item(spark: SparkSession, root: str) -> DataFrame:
+    return S.first_billing_items(Inputs(spark, root).erp_billing_items)
+
+
+# --------------------------------------------------------------------- inbox
+
+def message_selection(
+    spark: SparkSession, root: str, company: str = S.COMPANY, msg_type: str = S.RECEIPT_TYPE,
+    start: str = "2024-10-01", end: str = "2024-10-31",
+) -> DataFrame:
+    return I.message_selection(Inputs(spark, root).edi_messages, company, msg_type, start, end)
+
+
+def invoice_row_selection(spark: SparkSession, root: str, period: str = "202410", sales_org: str = S.SALES_ORG) -> DataFrame:
+    i = Inputs(spark, root)
+    return S.select_invoice_rows(i.erp_invoice_rows, i.counterparties, period, sales_org).select(
+        "row_seq", "payer_code", "invoice_no", "issue_date_text", "currency", "amount_text", "exported_at"
+    )
+
+
+def payer_receipt_messages(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return I.payer_receipt_messages(i.edi_messages, i.sender_map, i.counterparties)
+
+
+def unknown_payer_receipts(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return I.unknown_payer_receipts(i.edi_messages, i.sender_map, i.counterparties)
+
+
+def invoice_export_total_check(spark: SparkSession, root: str) -> DataFrame:
+    return I.invoice_export_total_check(Inputs(spark, root).erp_invoice_rows)
+
+
+def inbox_state_summary(spark: SparkSession, root: str) -> DataFrame:
+    return I.inbox_state_summary(Inputs(spark, root).edi_messages)
+
+
+def sender_daily_volume(spark: SparkSession, root: str) -> DataFrame:
+    return I.sender_daily_volume(Inputs(spark, root).edi_messages)
+
+
+def late_messages(spark: SparkSession, root: str, min_days: int = 5) -> DataFrame:
+    return I.late_messages(Inputs(spark, root).edi_messages, min_days)
+
+
+def redelivered_messages(spark: SparkSession, root: str) -> DataFrame:
+    return I.redelivered_messages(Inputs(spark, root).edi_messages)
+
+
+def approx_distinct_invoices_by_sender(spark: SparkSession, root: str) -> DataFrame:
+    return I.approx_distinct_invoices_by_sender(Inputs(spark, root).edi_messages)
+
+
+def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return I.approx_amount_quantiles(invoices(Inputs(spark, root)))
+
+
+# -------------------------------------------------------------- registration
+
+def port_validation(spark: SparkSession, root: str) -> DataFrame:
+    return G.validate_ports(Inputs(spark, root).port_requests)
+
+
+def registration_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted registration records (rejected requests: :func:`registration_rejects`)."""
+    i = Inputs(spark, root)
+    return G.registration_requests(advices(i), counterparties(i), i.port_requests)[0]
+
+
+def registration_rejects(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return G.registration_requests(advices(i), counterparties(i), i.port_requests)[1]
+
+
+def registered_lc_sync(spark: SparkSession, root: str, cutoff: str = "2024-07-01") -> DataFrame:
+    i = Inputs(spark, root)
+    return G.sync_registered_lcs(G.registered_before(i.erp_lcs, cutoff), advices(i), i.erp_lcs)
+
+
+def registered_lc_refresh(
+    spark: SparkSession, root: str, cutoff: str = "2024-07-01", month: str = "2024-10"
+) -> DataFrame:
+    i = Inputs(spark, root)
+    lo, hi = month_bounds(*[int(p) for p in month.split("-")])
+    named = advices(i).where((F.col("notification_date") >= lo) & (F.col("notification_date") <= hi))
+    return G.refresh_registered_lcs(G.registered_before(i.erp_lcs, cutoff), named, i.erp_lcs)
+
+
+def buyer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return IG.buyer_identity_groups(advices(i), counterparties(i), i.sender_map, registered_lcs(i))
+
+
+# --------------------------------------------------------- jobs that write
+
+def advice_monthly_load(spark: SparkSession, root: str, month: str = "2024-10", company: str = S.COMPANY) -> DataFrame:
+    """Load one month of advices into the advice table; returns the batch."""
+    return RUN.load_advice_month(spark, root, warehouse_root(spark), month, company)
+
+
+def receipt_monthly_load(spark: SparkSession, root: str, month: str = "2024-10", company: str = S.COMPANY) -> DataFrame:
+    """Load one month of known payers' receipts into the receipt table; returns the batch."""
+    return RUN.load_receipt_month(spark, root, warehouse_root(spark), month, company)
+
+
+def invoice_monthly_load(spark: SparkSession, root: str, period: str = "202410", sales_org: str = S.SALES_ORG) -> DataFrame:
+    """Load one export period into the invoice table; returns the batch."""
+    return RUN.load_invoice_period(spark, root, warehouse_root(spark), period, sales_org)
+
+
+def table_snapshot(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Save a dated, numbered copy of the invoice table; returns the rows written."""
+    return RUN.save_snapshot(invoices(Inputs(spark, root)), warehouse_root(spark), "invoices", as_of)
+
+
+def missing_receipt_export(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Write the invoices lacking a receipt as tab-separated text; returns those rows."""
+    return RUN.export_missing_receipts(reconciliation(Inputs(spark, root), as_of), warehouse_root(spark))[1]
+
+
+def daily_reconciliation_run(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Update all stores, rebuild reconciliation, balances, export and snapshots; returns the reconciliation."""
+    return RUN.daily_reconciliation_run(spark, root, warehouse_root(spark), as_of)

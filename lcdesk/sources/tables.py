@@ -100,20 +100,22 @@ def read_table(spark: SparkSession, table_path: str, schema=None) -> DataFrame |
     return reader.parquet(path)
 
 
+def next_version_path(spark: SparkSession, table_path: str) -> str:
+    """First version folder of the table that does not exist yet."""
+    versions = _versions(spark, table_path)
+    n = (versions[-1] + 1) if versions else 1
+    while path_exists(spark, f"{table_path}/v{n:06d}"):
+        n += 1
+    return f"{table_path}/v{n:06d}"
+
+
 def commit_table(df: DataFrame, table_path: str) -> str:
     """Write ``df`` as the next version of the table and return its path.
 
     The write is a single Spark job: tasks retry on lost executors, and a job
     that dies leaves no ``_SUCCESS`` marker, so readers keep the old version.
     """
-    spark = df.sparkSession
-    versions = _versions(spark, table_path)
-    n = (versions[-1] + 1) if versions else 1
-    while True:
-        path = f"{table_path}/v{n:06d}"
-        if not path_exists(spark, path):
-            break
-        n += 1
+    path = next_version_path(df.sparkSession, table_path)
     df.write.mode("errorifexists").parquet(path)
     return path
 
