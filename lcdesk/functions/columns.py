@@ -57,8 +57,9 @@ def parse_edi_date(text: Column | str) -> Column:
 
 
 def parse_dotted_date(text: Column | str) -> Column:
-    """Parse ``year.month.day`` with one- or two-digit month and day; else null."""
-    return F.try_to_date(_col(text), "yyyy.M.d")
+    """Parse ``year.month.day`` (four-digit year, one- or two-digit month and day); else null."""
+    t = _col(text)
+    return F.when(t.rlike(r"^[0-9]{4}\.[0-9]{1,2}\.[0-9]{1,2}$"), F.try_to_date(t, "yyyy.M.d"))
 
 
 def format_erp_date(date: Column | str) -> Column:
