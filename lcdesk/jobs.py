@@ -22,6 +22,8 @@ from lcdesk.plans import runs as RUN
 from lcdesk.plans import stores as S
 from lcdesk.plans import views as V
 from lcdesk.sources.tables import read_input, warehouse_root
+from lcdesk.streaming import documents as ST_DOCS
+from lcdesk.streaming import inbox_counts as ST_COUNTS
 
 AS_OF = "2024-10-31"
 
@@ -420,3 +422,20 @@ def missing_receipt_export(spark: SparkSession, root: str, as_of: str = AS_OF) -
 def daily_reconciliation_run(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Update all stores, rebuild reconciliation, balances, export and snapshots; returns the reconciliation."""
     return RUN.daily_reconciliation_run(spark, root, warehouse_root(spark), as_of)
+
+
+# ----------------------------------------------------------------- streaming
+
+def inbox_hourly_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming distinct-message counts per type and arrival hour; returns the counts table."""
+    return ST_COUNTS.run_inbox_hourly_counts(spark, root)
+
+
+def receipt_stream_store(spark: SparkSession, root: str) -> DataFrame:
+    """Receipt table maintained from streams of messages and deletion requests."""
+    return ST_DOCS.run_receipt_stream_store(spark, root)
+
+
+def reconciliation_stream(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Reconciliation maintained from streams of messages, exports and typed entries."""
+    return ST_DOCS.run_reconciliation_stream(spark, root, as_of)
