@@ -18,6 +18,7 @@ from lcdesk.plans import inbox as I
 from lcdesk.plans import reconcile as R
 from lcdesk.plans import registration as G
 from lcdesk.plans import reports as P
+from lcdesk.plans import risk as RISK
 from lcdesk.plans import runs as RUN
 from lcdesk.plans import stores as S
 from lcdesk.plans import views as V
@@ -439,3 +440,9 @@ def receipt_stream_store(spark: SparkSession, root: str) -> DataFrame:
 def reconciliation_stream(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Reconciliation maintained from streams of messages, exports and typed entries."""
     return ST_DOCS.run_reconciliation_stream(spark, root, as_of)
+
+
+def late_negotiation_risk(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Open invoices scored by their learned risk of missing the negotiation due date."""
+    i = Inputs(spark, root)
+    return RISK.late_negotiation_risk(reconciliation(i, as_of), registered_lcs(i), as_of)
