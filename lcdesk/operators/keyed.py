@@ -33,24 +33,22 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order_by: Sequence[s
     Rows that tie on the whole tuple must be identical (exact copies), since
     any one of them may be kept.
     """
+    return _pick(df, key, order_by, F.max_by)
+
+
+def _pick(df: DataFrame, key, order_by, pick) -> DataFrame:
+    # The key columns are taken from the grouping itself, not from the picked
+    # struct, so Spark knows the result stays hash-partitioned on the key and
+    # a later join or aggregation on it needs no further shuffle.
     keys = _names(key)
-    cols = df.columns
-    return (
-        df.groupBy(*keys)
-        .agg(F.max_by(F.struct(*cols), _order(order_by)).alias(_ROW))
-        .select(*[F.col(f"{_ROW}.{c}").alias(c) for c in cols])
-    )
+    others = [c for c in df.columns if c not in keys]
+    picked = df.groupBy(*keys).agg(pick(F.struct(*others), _order(order_by)).alias(_ROW))
+    return picked.select(*[F.col(c) if c in keys else F.col(f"{_ROW}.{c}").alias(c) for c in df.columns])
 
 
 def first_per_key(df: DataFrame, key: str | Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
     """One row per key: the row with the smallest ``order_by`` tuple."""
-    keys = _names(key)
-    cols = df.columns
-    return (
-        df.groupBy(*keys)
-        .agg(F.min_by(F.struct(*cols), _order(order_by)).alias(_ROW))
-        .select(*[F.col(f"{_ROW}.{c}").alias(c) for c in cols])
-    )
+    return _pick(df, key, order_by, F.min_by)
 
 
 def upsert(

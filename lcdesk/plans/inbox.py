@@ -15,11 +15,10 @@ from lcdesk.plans.stores import (
     COMPANY,
     RECEIPT_TYPE,
     known_payer_senders,
-    messages_for_payers,
     select_messages,
 )
 from lcdesk.schemas import MONEY
-from lcdesk.sources.xml_documents import RECEIPT_FIELDS, WELL_FORMED, extract_fields
+from lcdesk.sources.xml_documents import RECEIPT_FIELDS, WELL_FORMED, extract_fields, spread_for_parsing
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -97,7 +96,7 @@ def approx_distinct_invoices_by_sender(messages: DataFrame, rsd: float = 0.01) -
     sender, merged across tasks.
     """
     fields = tuple(f for f in RECEIPT_FIELDS if f.name == "invoice_no")
-    sel = select_messages(messages, COMPANY, RECEIPT_TYPE)
+    sel = spread_for_parsing(select_messages(messages, COMPANY, RECEIPT_TYPE))
     x = sel.select("sender_id", extract_fields(F.col("xml"), fields).alias("x")).where(F.col(f"x.{WELL_FORMED}"))
     inv = F.when(F.col("x.invoice_no") != F.lit(""), F.col("x.invoice_no"))
     return x.groupBy("sender_id").agg(F.approx_count_distinct(inv, rsd).cast("double").alias("approx_invoices"))

@@ -19,6 +19,7 @@ from lcdesk.plans import reconcile as R
 from lcdesk.plans import stores as S
 from lcdesk.plans.views import missing_receipts
 from lcdesk.schemas import INVOICES, LC_ADVICES, RECEIPTS, STORE_TABLES, column_names
+from lcdesk.sources.xml_documents import spread_for_parsing
 from lcdesk.sources.tables import (
     commit_table,
     current_version_path,
@@ -40,7 +41,7 @@ def _month(month: str) -> tuple[int, int]:
 def advice_month_batch(messages: DataFrame, month: str, company: str = S.COMPANY) -> tuple[DataFrame, DataFrame]:
     """(batch, parsed) for one month's advice messages; the batch has one row per doc_no."""
     lo, hi = month_bounds(*_month(month))
-    parsed = S.parse_advice_messages(S.select_messages(messages, company, S.ADVICE_TYPE, lo, hi))
+    parsed = S.parse_advice_messages(spread_for_parsing(S.select_messages(messages, company, S.ADVICE_TYPE, lo, hi)))
     return S.advices_from_parsed(parsed), parsed
 
 
@@ -50,7 +51,8 @@ def receipt_month_batch(
     """(batch, parsed) for one month's receipts of known payers; deletions are not applied."""
     lo, hi = month_bounds(*_month(month))
     sel = S.messages_for_payers(
-        S.select_messages(messages, company, S.RECEIPT_TYPE, lo, hi), S.known_payer_senders(sender_map, counterparties)
+        spread_for_parsing(S.select_messages(messages, company, S.RECEIPT_TYPE, lo, hi)),
+        S.known_payer_senders(sender_map, counterparties),
     )
     parsed = S.parse_receipt_messages(sel)
     latest = S.accepted_versions(parsed, column_names(RECEIPTS))

@@ -37,7 +37,13 @@ from lcdesk.schemas import (
     REGISTERED_LCS,
     column_names,
 )
-from lcdesk.sources.xml_documents import ADVICE_FIELDS, RECEIPT_FIELDS, WELL_FORMED, extract_fields
+from lcdesk.sources.xml_documents import (
+    ADVICE_FIELDS,
+    RECEIPT_FIELDS,
+    WELL_FORMED,
+    extract_fields,
+    spread_for_parsing,
+)
 
 COMPANY = "KR10"
 SALES_ORG = "S110"
@@ -179,14 +185,15 @@ def rejected_messages(parsed: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------- stores
 
 def advice_messages(messages: DataFrame, company: str = COMPANY) -> DataFrame:
-    return select_messages(messages, company, ADVICE_TYPE)
+    return spread_for_parsing(select_messages(messages, company, ADVICE_TYPE))
 
 
 def receipt_messages(
     messages: DataFrame, sender_map: DataFrame, counterparties: DataFrame, company: str = COMPANY
 ) -> DataFrame:
     return messages_for_payers(
-        select_messages(messages, company, RECEIPT_TYPE), known_payer_senders(sender_map, counterparties)
+        spread_for_parsing(select_messages(messages, company, RECEIPT_TYPE)),
+        known_payer_senders(sender_map, counterparties),
     )
 
 

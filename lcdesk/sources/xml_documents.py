@@ -33,7 +33,7 @@ import xml.etree.ElementTree as ET
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
@@ -151,7 +151,25 @@ def extract_fields(xml: Column, fields: tuple[XmlField, ...]) -> Column:
         rows = [extract_document(d, fields) for d in docs]
         return pd.DataFrame(rows, columns=names)
 
-    return _extract(xml)
+    # Marked non-deterministic so that the optimizer never copies the call
+    # into a pushed-down filter: each document is then parsed exactly once.
+    return _extract.asNondeterministic()(xml)
+
+
+def spread_for_parsing(docs: DataFrame) -> DataFrame:
+    """Round-robin documents over all cores when the scan yields fewer partitions than cores.
+
+    Parsing is CPU-bound Python, so one large unsplittable file would
+    otherwise be parsed by a single task. Inputs that already arrive in at
+    least as many partitions as there are cores (the normal case for a large
+    table) are left as they are, with no shuffle. Streams are left alone.
+    """
+    if docs.isStreaming:
+        return docs
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        return docs.repartition(cores)
+    return docs
 
 
 # Field locators of an L/C advice (LOCADV).
