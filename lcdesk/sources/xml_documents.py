@@ -33,7 +33,8 @@ import xml.etree.ElementTree as ET
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
@@ -156,6 +157,18 @@ def extract_fields(xml: Column, fields: tuple[XmlField, ...]) -> Column:
     return _extract.asNondeterministic()(xml)
 
 
+def read_xml_documents(spark: SparkSession, path: str) -> DataFrame:
+    """One row per XML file under ``path``: ``file_path`` and the whole UTF-8 text as ``xml``.
+
+    For documents delivered as files rather than as rows of a message table;
+    the result feeds :func:`extract_fields` like the ``xml`` column does.
+    """
+    return (
+        spark.read.text(path, wholetext=True)
+        .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("xml"))
+    )
+
+
 def spread_for_parsing(docs: DataFrame) -> DataFrame:
     """Round-robin documents over all cores when the scan yields fewer partitions than cores.
 

@@ -3,7 +3,7 @@ from decimal import Decimal
 
 from lcdesk.plans.stores import parse_receipt_messages
 from lcdesk.schemas import EDI_MESSAGES
-from lcdesk.sources.xml_documents import RECEIPT_FIELDS, XmlField, extract_document
+from lcdesk.sources.xml_documents import RECEIPT_FIELDS, XmlField, extract_document, extract_fields
 
 # A receipt made up for the tests; tag names follow the message layout.
 RECEIPT = """<?xml version="1.0" encoding="UTF-8"?>
@@ -94,3 +94,21 @@ def test_reject_reasons(spark):
     assert got == {1: None, 2: "MALFORMED", 3: "MISSING", 4: "BAD_VALUE", 5: "BAD_VALUE"}
     ok = [r for r in parsed if r["message_seq"] == 1][0]
     assert ok["amount"] == Decimal("1200.50") and ok["issue_date"] == dt.date(2024, 3, 4)
+
+
+def test_read_xml_files(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from lcdesk.sources.xml_documents import read_xml_documents
+
+    for i, text in enumerate([RECEIPT, PREFIXED, RECEIPT + "junk"]):
+        with open(f"{scratch_dir}/doc{i}.xml", "w", encoding="utf-8") as fh:
+            fh.write(text)
+    docs = read_xml_documents(spark, scratch_dir)
+    rows = docs.select("file_path", extract_fields(F.col("xml"), RECEIPT_FIELDS).alias("x")).collect()
+    got = {r["file_path"].rsplit("/", 1)[-1]: (r["x"]["well_formed"], r["x"]["remarks"]) for r in rows}
+    assert got == {
+        "doc0.xml": (True, "first second & last "),
+        "doc1.xml": (True, "first second & last "),
+        "doc2.xml": (False, None),
+    }
