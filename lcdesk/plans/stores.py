@@ -93,7 +93,7 @@ def known_payer_senders(sender_map: DataFrame, counterparties: DataFrame) -> Dat
     One row per sender id with its ``applicant_code``. Both inputs are buyer
     master data, bounded by the number of buyers, not by document volume.
     """
-    codes = counterparties.where(F.col("applicant_code").isNotNull()).select("applicant_code").distinct()
+    codes = counterparties.where(F.col("applicant_code").isNotNull()).select("applicant_code")
     return (
         sender_map.join(codes, "applicant_code", "left_semi")
         .groupBy("sender_id")
@@ -102,7 +102,7 @@ def known_payer_senders(sender_map: DataFrame, counterparties: DataFrame) -> Dat
 
 
 def messages_for_payers(messages: DataFrame, senders: DataFrame) -> DataFrame:
-    """Keep the messages whose sender id belongs to a known payer."""
+    """Keep the messages whose sender id belongs to a known payer (a semi join: no duplicates needed)."""
     return messages.join(senders.select("sender_id"), "sender_id", "left_semi")
 
 
@@ -240,9 +240,7 @@ def first_billing_items(items: DataFrame) -> DataFrame:
 
 
 def payer_codes(counterparties: DataFrame) -> DataFrame:
-    return counterparties.where(F.col("applicant_code").isNotNull()).select(
-        F.col("applicant_code").alias("payer_code")
-    ).distinct()
+    return counterparties.where(F.col("applicant_code").isNotNull()).select(F.col("applicant_code").alias("payer_code"))
 
 
 def select_invoice_rows(

@@ -51,13 +51,16 @@ def hourly_counts(messages: DataFrame) -> DataFrame:
 def run_inbox_hourly_counts(
     spark: SparkSession,
     root: str,
-    table_path: str | None = None,
+    state_root: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Process every available inbox file, then return the hourly counts table."""
+    """Process every available inbox file, then return the hourly counts table.
+
+    The counts table and the stream's checkpoint live together in ``state_root``.
+    """
     use_rocksdb_state(spark)
-    sid = stream_id(root)
-    table_path = table_path or f"{warehouse_root(spark)}/streams/inbox_hourly_counts/{sid}"
+    state = state_root or f"{warehouse_root(spark)}/streams/inbox_hourly_counts/{stream_id(root)}"
+    table_path = f"{state}/counts"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -69,7 +72,7 @@ def run_inbox_hourly_counts(
     query = (
         hourly_counts(stream_input(spark, root, "edi_messages", max_files_per_trigger))
         .writeStream.outputMode("update")
-        .option("checkpointLocation", stream_checkpoint(spark, "inbox_hourly_counts", sid, "counts"))
+        .option("checkpointLocation", stream_checkpoint(state, "counts"))
         .foreachBatch(merge)
         .trigger(availableNow=True)
         .start()

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lcdesk.schemas import RAW_TABLES
-from lcdesk.sources.tables import _fs, checkpoint_root, input_path, list_names, path_exists
+from lcdesk.sources.tables import _fs, input_path, list_names, path_exists
 
 _BATCH = re.compile(r"^b(\d{9})_(\d{3})$")
 
@@ -42,9 +42,13 @@ def stream_id(*parts: str) -> str:
     return hashlib.sha1("\x00".join(parts).encode("utf-8")).hexdigest()[:16]
 
 
-def stream_checkpoint(spark: SparkSession, job: str, sid: str, name: str) -> str:
-    """Checkpoint folder of one streaming query, under the cluster's checkpoint folder."""
-    return f"{checkpoint_root(spark)}/lcdesk-streams/{job}/{sid}/{name}"
+def stream_checkpoint(state_root: str, name: str) -> str:
+    """Checkpoint folder of one streaming query, kept inside the state it maintains.
+
+    Progress and the tables it describes are never separated: a checkpoint
+    only ever says what its own state folder already holds.
+    """
+    return f"{state_root.rstrip('/')}/_checkpoints/{name}"
 
 
 def _batches(spark: SparkSession, log_path: str) -> dict[int, str]:
