@@ -116,6 +116,14 @@ def message_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return S.quarantine(adv, rct)
 
 
+def quarantine_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected messages per sender, type, reason and week, to chase partners whose documents keep failing."""
+    i = Inputs(spark, root)
+    adv = S.parse_advice_messages(S.advice_messages(i.edi_messages), labels=False)
+    rct = S.parse_receipt_messages(S.receipt_messages(i.edi_messages, i.sender_map, i.counterparties))
+    return S.quarantine_by_week(adv, rct)
+
+
 # ------------------------------------------------------------ reconciliation
 
 def invoice_reconciliation(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -245,6 +253,12 @@ def receipt_turnaround(spark: SparkSession, root: str, as_of: str = AS_OF) -> Da
     return P.receipt_turnaround(reconciliation(i, as_of), registered_lcs(i))
 
 
+def invoice_receipt_amount_drift(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Per buyer and invoice month: receipt minus invoice amounts of matched invoices."""
+    i = Inputs(spark, root)
+    return P.invoice_receipt_amount_drift(reconciliation(i, as_of), registered_lcs(i))
+
+
 def monthly_negotiated_volume(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     return P.monthly_negotiated_volume(reconciliation(Inputs(spark, root), as_of))
 

@@ -150,6 +150,25 @@ def receipt_turnaround(recon: DataFrame, registered_lcs: DataFrame) -> DataFrame
     )
 
 
+def invoice_receipt_amount_drift(recon: DataFrame, registered_lcs: DataFrame) -> DataFrame:
+    """Per buyer and invoice month: how far receipt amounts drift from invoice amounts.
+
+    Invoices with a receipt only; ``drift_total`` sums receipt minus invoice
+    amount, ``mismatched`` counts invoices whose amounts differ.
+    """
+    rows = _with_applicant(recon.where(F.col("receipt_issued")), registered_lcs)
+    diff = F.col("receipt_amount") - F.col("invoice_amount")
+    return (
+        rows.withColumn("invoice_month", F.date_format("invoice_issue_date", "yyyy-MM"))
+        .groupBy("applicant_code", "invoice_month")
+        .agg(
+            F.count(F.lit(1)).alias("invoices"),
+            F.count(F.when(~F.col("amount_match"), 1)).alias("mismatched"),
+            F.sum(diff).cast(MONEY).alias("drift_total"),
+        )
+    )
+
+
 def monthly_negotiated_volume(recon: DataFrame) -> DataFrame:
     """Negotiated invoices and amounts per negotiation month and receipt currency."""
     return (

@@ -224,6 +224,21 @@ def receipt_store(
     return receipts_from_parsed(parsed, deletions)
 
 
+def quarantine_by_week(advices_parsed: DataFrame, receipts_parsed: DataFrame) -> DataFrame:
+    """Rejected messages per sender, type, reason and week (Monday) of the inbox date."""
+    cols = ["message_seq", "msg_type", "sender_id", "message_date", "reason"]
+    bad = (
+        advices_parsed.select(*cols)
+        .unionByName(receipts_parsed.select(*cols))
+        .where(F.col("reason").isNotNull())
+        .dropDuplicates(["message_seq"])
+    )
+    week = F.date_trunc("week", F.col("message_date")).cast("date")
+    return bad.groupBy("sender_id", "msg_type", "reason", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("messages")
+    )
+
+
 def quarantine(advices_parsed: DataFrame, receipts_parsed: DataFrame) -> DataFrame:
     """Every rejected advice or receipt message, once, with the first reason that applies."""
     both = advices_parsed.select("message_seq", "msg_type", "sender_id", "reason").unionByName(
