@@ -9,7 +9,7 @@ def data_root() -> str:
     """Folder holding the sf0.001, sf0.01 and sf0.1 sample tables."""
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        pytest.fail("set TEST_DATA_DIR to the folder holding the sf0.001, sf0.01 and odd sample tables")
     return root.rstrip("/")
 
 
