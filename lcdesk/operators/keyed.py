@@ -104,8 +104,13 @@ def deletion_times(deletions: DataFrame, kind: str) -> DataFrame:
 
 
 def apply_deletions(rows: DataFrame, key: str, written_at: str, deletions: DataFrame, kind: str) -> DataFrame:
-    """Drop rows that a deletion request of ``kind`` for their key, at or after ``written_at``, removes."""
-    times = deletion_times(deletions, kind).withColumnRenamed("doc_key", "__del_key")
-    joined = rows.join(times, rows[key] == times["__del_key"], "left")
-    kept = joined.where(F.col("deleted_at").isNull() | (F.col("deleted_at") < F.col(written_at)))
-    return kept.select(*rows.columns)
+    """Drop rows that a deletion request of ``kind`` for their key, at or after ``written_at``, removes.
+
+    An anti join on the key with the time condition attached: no aggregate
+    over the requests is needed, and a repeated request changes nothing.
+    """
+    dels = deletions.where(F.upper(F.col("doc_kind")) == F.lit(kind.upper())).select(
+        F.col("doc_key").alias("__del_key"), F.col("requested_at").alias("__del_at")
+    )
+    cond = (rows[key] == dels["__del_key"]) & (dels["__del_at"] >= rows[written_at])
+    return rows.join(dels, cond, "left_anti")

@@ -14,6 +14,7 @@ from lcdesk.functions.columns import parse_amount
 from lcdesk.plans.stores import (
     COMPANY,
     RECEIPT_TYPE,
+    known_payer_sender_ids,
     known_payer_senders,
     select_messages,
 )
@@ -43,9 +44,9 @@ def payer_receipt_messages(messages: DataFrame, sender_map: DataFrame, counterpa
 
 def unknown_payer_receipts(messages: DataFrame, sender_map: DataFrame, counterparties: DataFrame) -> DataFrame:
     """Per sender id that maps to no known payer: distinct receipt messages and date span."""
-    senders = known_payer_senders(sender_map, counterparties)
+    senders = known_payer_sender_ids(sender_map, counterparties)
     sel = select_messages(messages, COMPANY, RECEIPT_TYPE)
-    unknown = sel.join(senders.select("sender_id"), "sender_id", "left_anti")
+    unknown = sel.join(senders, "sender_id", "left_anti")
     return unknown.groupBy("sender_id").agg(
         F.countDistinct("message_seq").alias("messages"),
         F.min("message_date").alias("first_date"),

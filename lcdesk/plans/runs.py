@@ -20,6 +20,8 @@ from lcdesk.plans import stores as S
 from lcdesk.plans.views import missing_receipts
 from lcdesk.schemas import INVOICES, LC_ADVICES, RECEIPTS, STORE_TABLES, column_names
 from lcdesk.sources.xml_documents import spread_for_parsing
+from lcdesk.streaming.documents import LOGGED_INPUTS, PARSED_ADVICES, PARSED_RECEIPTS, ingest, stores_from_logs
+from lcdesk.streaming.sources import stream_id
 from lcdesk.sources.tables import (
     commit_table,
     current_version_path,
@@ -52,7 +54,7 @@ def receipt_month_batch(
     lo, hi = month_bounds(*_month(month))
     sel = S.messages_for_payers(
         spread_for_parsing(S.select_messages(messages, company, S.RECEIPT_TYPE, lo, hi)),
-        S.known_payer_senders(sender_map, counterparties),
+        S.known_payer_sender_ids(sender_map, counterparties),
     )
     parsed = S.parse_receipt_messages(sel)
     latest = S.accepted_versions(parsed, column_names(RECEIPTS))
@@ -131,7 +133,11 @@ def export_missing_receipts(recon: DataFrame, warehouse: str) -> tuple[str, Data
 # ------------------------------------------------------------------ daily run
 
 def build_stores(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], DataFrame]:
-    """All six stores and the quarantine, computed from the raw tables under ``root``."""
+    """All six stores and the quarantine, recomputed from the raw tables under ``root``.
+
+    A full rebuild that parses every message again, for when the intake logs
+    are not available; the daily run takes in only new files instead.
+    """
     raw = {
         n: read_input(spark, root, n)
         for n in (
@@ -159,11 +165,16 @@ def build_stores(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame],
 def daily_reconciliation_run(spark: SparkSession, root: str, warehouse: str, as_of: str) -> DataFrame:
     """Bring every store up to date, rebuild reconciliation, balances and the export, save snapshots.
 
-    Each store is committed and read back before it is used, so the
-    reconciliation runs from Parquet, not from the XML. Returns the
-    reconciliation as committed.
+    New input files are first taken in through the exactly-once intake logs
+    (:mod:`lcdesk.streaming.documents`), so each XML message is parsed once,
+    on the first run that sees it. The stores are then built from the logs,
+    committed and read back, so the reconciliation runs from Parquet. A rerun
+    takes in nothing new and commits tables equal to the last ones. Returns
+    the reconciliation as committed.
     """
-    stores, rejects = build_stores(spark, root)
+    intake = f"{warehouse}/intake/{stream_id(root)}"
+    ingest(spark, root, intake, (PARSED_ADVICES, PARSED_RECEIPTS, *LOGGED_INPUTS))
+    stores, rejects = stores_from_logs(spark, root, intake)
     committed: dict[str, DataFrame] = {}
     for name, df in stores.items():
         commit_table(df, f"{warehouse}/{name}")

@@ -101,6 +101,12 @@ def known_payer_senders(sender_map: DataFrame, counterparties: DataFrame) -> Dat
     )
 
 
+def known_payer_sender_ids(sender_map: DataFrame, counterparties: DataFrame) -> DataFrame:
+    """The sender ids of :func:`known_payer_senders`, for semi joins (repeats do not matter there)."""
+    codes = counterparties.where(F.col("applicant_code").isNotNull()).select("applicant_code")
+    return sender_map.join(codes, "applicant_code", "left_semi").select("sender_id")
+
+
 def messages_for_payers(messages: DataFrame, senders: DataFrame) -> DataFrame:
     """Keep the messages whose sender id belongs to a known payer (a semi join: no duplicates needed)."""
     return messages.join(senders.select("sender_id"), "sender_id", "left_semi")
@@ -193,7 +199,7 @@ def receipt_messages(
 ) -> DataFrame:
     return messages_for_payers(
         spread_for_parsing(select_messages(messages, company, RECEIPT_TYPE)),
-        known_payer_senders(sender_map, counterparties),
+        known_payer_sender_ids(sender_map, counterparties),
     )
 
 
