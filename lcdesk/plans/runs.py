@@ -20,8 +20,14 @@ from lcdesk.plans import stores as S
 from lcdesk.plans.views import missing_receipts
 from lcdesk.schemas import INVOICES, LC_ADVICES, RECEIPTS, STORE_TABLES, column_names
 from lcdesk.sources.xml_documents import spread_for_parsing
-from lcdesk.streaming.documents import LOGGED_INPUTS, PARSED_ADVICES, PARSED_RECEIPTS, ingest, stores_from_logs
-from lcdesk.streaming.sources import stream_id
+from lcdesk.streaming.documents import (
+    LOGGED_INPUTS,
+    PARSED_ADVICES,
+    PARSED_RECEIPTS,
+    ingest,
+    intake_folder,
+    stores_from_logs,
+)
 from lcdesk.sources.tables import (
     commit_table,
     current_version_path,
@@ -172,7 +178,7 @@ def daily_reconciliation_run(spark: SparkSession, root: str, warehouse: str, as_
     takes in nothing new and commits tables equal to the last ones. Returns
     the reconciliation as committed.
     """
-    intake = f"{warehouse}/intake/{stream_id(root)}"
+    intake = f"{warehouse}/intake/{intake_folder(root)}"
     ingest(spark, root, intake, (PARSED_ADVICES, PARSED_RECEIPTS, *LOGGED_INPUTS))
     stores, rejects = stores_from_logs(spark, root, intake)
     committed: dict[str, DataFrame] = {}
