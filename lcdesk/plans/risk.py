@@ -51,12 +51,14 @@ def _features(rows: DataFrame, buyer_rates: DataFrame, base_rate: F.Column) -> D
     j = rows.join(buyer_rates, rows["applicant_code"].eqNullSafe(buyer_rates["__app"]), "left")
 
     def f(c):
-        return F.col(c).cast("double")
+        return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
 
+    # Every feature has a value: a missing amount, currency or flag becomes 0,
+    # so no invoice is dropped from training or scoring.
     return j.select(
         "*",
-        F.log1p(F.greatest(F.col("invoice_amount").cast("double"), F.lit(0.0))).alias("log_amount"),
-        (F.col("invoice_currency") == F.lit("KRW")).cast("double").alias("is_krw"),
+        F.coalesce(F.log1p(F.greatest(F.col("invoice_amount").cast("double"), F.lit(0.0))), F.lit(0.0)).alias("log_amount"),
+        F.coalesce((F.col("invoice_currency") == F.lit("KRW")).cast("double"), F.lit(0.0)).alias("is_krw"),
         f("receipt_issued").alias("has_receipt"),
         F.coalesce(F.datediff("receipt_issue_date", "invoice_issue_date"), F.lit(-1)).cast("double").alias("receipt_lag_days"),
         f("receipt_on_weekend").alias("receipt_on_weekend_f"),

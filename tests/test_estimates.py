@@ -94,3 +94,9 @@ def test_risk_scores_open_invoices_only(spark):
     assert rows and all(0.0 <= r["risk_score"] <= 1.0 for r in rows)
     assert all(r["status"] != "NEGOTIATED" for r in rows)
     assert out.count() == out.select("invoice_no").distinct().count()
+
+
+def test_risk_handles_rows_with_nulls(spark):
+    root = f"{data_root()}/odd"
+    out = jobs.late_negotiation_risk(spark, root).collect()
+    assert all(r["risk_score"] is not None and 0.0 <= r["risk_score"] <= 1.0 for r in out)
