@@ -378,9 +378,9 @@ def port_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def registration_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted registration records (rejected requests: :func:`registration_rejects`)."""
+    """Write the accepted registration records and, apart, the rejected requests; return the accepted ones."""
     i = Inputs(spark, root)
-    return G.registration_requests(advices(i), counterparties(i), i.port_requests)[0]
+    return RUN.write_registration_requests(advices(i), counterparties(i), i.port_requests, warehouse_root(spark))[0]
 
 
 def registration_rejects(spark: SparkSession, root: str) -> DataFrame:

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from lcdesk.functions.columns import month_bounds
 from lcdesk.operators.keyed import upsert
 from lcdesk.plans import reconcile as R
+from lcdesk.plans import registration as G
 from lcdesk.plans import stores as S
 from lcdesk.plans.views import missing_receipts
-from lcdesk.schemas import INVOICES, LC_ADVICES, RECEIPTS, STORE_TABLES, column_names
+from lcdesk.schemas import INVOICES, LC_ADVICES, RECEIPTS, REGISTERED_LCS, STORE_TABLES, column_names
 from lcdesk.sources.xml_documents import spread_for_parsing
 from lcdesk.streaming.documents import (
     LOGGED_INPUTS,
@@ -119,6 +120,42 @@ def load_invoice_period(
     return batch
 
 
+# ------------------------------------------------ registration and L/C upkeep
+
+def write_registration_requests(
+    advices: DataFrame, counterparties: DataFrame, requests: DataFrame, warehouse: str
+) -> tuple[DataFrame, DataFrame]:
+    """Commit the accepted registration records and, apart, the rejected requests; return both as written."""
+    accepted, rejected = G.registration_requests(advices, counterparties, requests)
+    spark = advices.sparkSession
+    commit_table(accepted, f"{warehouse}/registration_requests")
+    commit_table(rejected, f"{warehouse}/registration_rejects")
+    return read_table(spark, f"{warehouse}/registration_requests"), read_table(spark, f"{warehouse}/registration_rejects")
+
+
+def sync_registered_table(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
+    """Add advised L/Cs that the stored registered table lacks and the ERP has; commit the new version."""
+    path = f"{warehouse}/registered_lcs"
+    target = read_table(spark, path, REGISTERED_LCS)
+    if target is None:
+        target = spark.createDataFrame([], REGISTERED_LCS)
+    advices = read_table(spark, f"{warehouse}/lc_advices", LC_ADVICES)
+    if advices is None:
+        advices = S.advice_store(read_input(spark, root, "edi_messages"))
+    commit_table(G.sync_registered_lcs(target, advices, read_input(spark, root, "erp_lcs")), path)
+    return read_table(spark, path, REGISTERED_LCS)
+
+
+def refresh_registered_table(spark: SparkSession, root: str, warehouse: str, lc_nos: DataFrame) -> DataFrame:
+    """Add or replace the named L/Cs in the stored registered table from their latest extraction."""
+    path = f"{warehouse}/registered_lcs"
+    target = read_table(spark, path, REGISTERED_LCS)
+    if target is None:
+        target = spark.createDataFrame([], REGISTERED_LCS)
+    commit_table(G.refresh_registered_lcs(target, lc_nos, read_input(spark, root, "erp_lcs")), path)
+    return read_table(spark, path, REGISTERED_LCS)
+
+
 # ------------------------------------------------------- snapshots and export
 
 def save_snapshot(df: DataFrame, warehouse: str, name: str, as_of: str) -> DataFrame:

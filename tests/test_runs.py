@@ -105,3 +105,34 @@ def test_daily_run_takes_in_late_files(spark, scratch_dir):
     got = spark_rows(RUN.daily_reconciliation_run(spark, live, wh, "2024-10-31"))
     want = spark_rows(jobs.invoice_reconciliation(spark, src))
     assert_same(got, want, list(want[0].keys()), "late files")
+
+
+def test_registration_writes_accepted_and_rejected_apart(spark, scratch_dir):
+    root = f"{data_root()}/sf0.01"
+    i = jobs.Inputs(spark, root)
+    accepted, rejected = RUN.write_registration_requests(jobs.advices(i), jobs.counterparties(i), i.port_requests, scratch_dir)
+    assert sorted(list_names(spark, f"{scratch_dir}/registration_requests")) == ["v000001"]
+    assert sorted(list_names(spark, f"{scratch_dir}/registration_rejects")) == ["v000001"]
+    acc = {r["doc_no"] for r in accepted.collect()}
+    rej = {r["doc_no"] for r in rejected.collect()}
+    assert acc and rej and not (acc & rej)
+
+
+def test_sync_and_refresh_the_stored_registered_table(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    root = f"{data_root()}/sf0.01"
+    i = jobs.Inputs(spark, root)
+    # Start from the table as extracted before July.
+    from lcdesk.plans import registration as G
+    from lcdesk.sources.tables import commit_table
+
+    commit_table(G.registered_before(i.erp_lcs, "2024-07-01"), f"{scratch_dir}/registered_lcs")
+    synced = RUN.sync_registered_table(spark, root, scratch_dir)
+    want = G.sync_registered_lcs(G.registered_before(i.erp_lcs, "2024-07-01"), jobs.advices(i), i.erp_lcs)
+    cols = [f.name for f in want.schema.fields]
+    assert_same(spark_rows(synced), spark_rows(want), cols, "sync")
+    named = jobs.advices(i).where(F.month("notification_date") == 10).select("lc_no")
+    refreshed = RUN.refresh_registered_table(spark, root, scratch_dir, named)
+    assert_same(spark_rows(refreshed), spark_rows(G.refresh_registered_lcs(want, named, i.erp_lcs)), cols, "refresh")
+    assert sorted(list_names(spark, f"{scratch_dir}/registered_lcs")) == ["v000001", "v000002", "v000003"]
