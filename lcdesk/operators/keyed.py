@@ -114,3 +114,17 @@ def apply_deletions(rows: DataFrame, key: str, written_at: str, deletions: DataF
     )
     cond = (rows[key] == dels["__del_key"]) & (dels["__del_at"] >= rows[written_at])
     return rows.join(dels, cond, "left_anti")
+
+
+def spread_unmatched(key: Column | str, row_id: Column | str, unmatched: Column | None = None) -> Column:
+    """Join key for the preserved side of an outer or anti join, with hopeless rows spread out.
+
+    Rows whose key can match nothing (null, or ``unmatched``) would all hash
+    to one partition. They get a distinct key that no real key can equal,
+    ``"\\u0000" + row_id``, so they spread over all partitions and still
+    match nothing. ``row_id`` must be unique per row (e.g. the invoice number).
+    """
+    k = F.col(key) if isinstance(key, str) else key
+    rid = F.col(row_id) if isinstance(row_id, str) else row_id
+    hopeless = k.isNull() if unmatched is None else (k.isNull() | unmatched)
+    return F.when(hopeless, F.concat(F.lit("\u0000"), rid.cast("string"))).otherwise(k)

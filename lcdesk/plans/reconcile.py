@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lcdesk.functions.columns import flag_equal, is_weekend, negotiation_deadline
-from lcdesk.operators.keyed import latest_per_key
+from lcdesk.operators.keyed import latest_per_key, spread_unmatched
 from lcdesk.schemas import MONEY, RECEIPTS, REGISTERED_LCS, column_names
 
 # Status codes, in the order in which they are tested.
@@ -106,8 +106,10 @@ def join_documents(
         .withColumnRenamed("billing_no", "neg_billing_no")
     )
     j = inv.join(rc, inv["invoice_no"] == rc["receipt_invoice_no"], "left")
-    j = j.join(lcs, j["lc_no"] == lcs["reg_lc_no"], "left")
-    j = j.join(neg, j["billing_no"] == neg["neg_billing_no"], "left")
+    # Invoices without an L/C or billing number match nothing; their join keys
+    # are spread so that they do not all land in one partition.
+    j = j.join(lcs, spread_unmatched(j["lc_no"], j["invoice_no"]) == lcs["reg_lc_no"], "left")
+    j = j.join(neg, spread_unmatched(j["billing_no"], j["invoice_no"]) == neg["neg_billing_no"], "left")
     return j
 
 

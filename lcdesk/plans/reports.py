@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lcdesk.functions.columns import add_business_days, business_days_between
-from lcdesk.operators.keyed import latest_per_key
+from lcdesk.operators.keyed import latest_per_key, spread_unmatched
 from lcdesk.plans.reconcile import (
     NEGOTIATE_BY_DUE_DATE,
     NEGOTIATED,
@@ -63,7 +63,8 @@ def due_soon_worklist(recon: DataFrame, as_of: str, business_days: int = 3) -> D
 
 def _with_applicant(recon: DataFrame, registered_lcs: DataFrame) -> DataFrame:
     codes = registered_lcs.select(F.col("lc_no").alias("__lc"), F.col("applicant_code"))
-    return recon.join(codes, recon["lc_no"] == codes["__lc"], "left").drop("__lc")
+    key = spread_unmatched(recon["lc_no"], recon["invoice_no"])
+    return recon.join(codes, key == codes["__lc"], "left").drop("__lc")
 
 
 def applicant_worklist(recon: DataFrame, registered_lcs: DataFrame) -> DataFrame:
@@ -94,7 +95,9 @@ def receipt_mismatches(recon: DataFrame) -> DataFrame:
 def orphan_receipts(receipts: DataFrame, invoices: DataFrame) -> DataFrame:
     """Receipts whose invoice number matches no invoice ('' never matches)."""
     inv = invoices.select(F.col("invoice_no").alias("__inv")).where(F.col("__inv") != F.lit("")).distinct()
-    return receipts.join(inv, receipts["invoice_no"] == inv["__inv"], "left_anti").select(*column_names(RECEIPTS))
+    # Receipts with an empty invoice number can match nothing; spread them out.
+    key = spread_unmatched(receipts["invoice_no"], receipts["doc_no"], receipts["invoice_no"] == F.lit(""))
+    return receipts.join(inv, key == inv["__inv"], "left_anti").select(*column_names(RECEIPTS))
 
 
 def orphan_negotiations(negotiations: DataFrame, invoices: DataFrame) -> DataFrame:

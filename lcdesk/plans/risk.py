@@ -25,6 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lcdesk.operators.keyed import spread_unmatched
 from lcdesk.plans.reconcile import as_of_literal
 
 FEATURES = [
@@ -41,7 +42,7 @@ def invoice_outcomes(recon: DataFrame, registered_lcs: DataFrame, as_of: str) ->
     """Reconciliation rows with the buyer code, a ``known`` flag and the ``late`` label where known."""
     today = as_of_literal(as_of)
     codes = registered_lcs.select(F.col("lc_no").alias("__lc"), "applicant_code")
-    r = recon.join(codes, recon["lc_no"] == codes["__lc"], "left").drop("__lc")
+    r = recon.join(codes, spread_unmatched(recon["lc_no"], recon["invoice_no"]) == codes["__lc"], "left").drop("__lc")
     known = F.col("due_date").isNotNull() & (F.col("due_date") < today)
     late = F.col("negotiation_date").isNull() | (F.col("negotiation_date") > F.col("due_date"))
     return r.withColumn("known", known).withColumn("late", F.when(known, late.cast("double")))

@@ -147,3 +147,12 @@ def test_connected_components_match_union_find(spark):
     want = {n: (min(g), len(g)) for g in members.values() for n in g}
     got = connected_components(spark.createDataFrame(edges, "src string, dst string"))
     assert {r["node"]: (r["group_id"], r["group_size"]) for r in got.collect()} == want
+
+
+def test_spread_unmatched_keys_keep_left_join_results(spark):
+    from lcdesk.operators.keyed import spread_unmatched
+
+    left = spark.createDataFrame([("I1", "L1"), ("I2", None), ("I3", None), ("I4", "L9")], "inv string, lc string")
+    right = spark.createDataFrame([("L1", 1), ("L9", 9)], "lc2 string, v int")
+    j = left.join(right, spread_unmatched(left["lc"], left["inv"]) == right["lc2"], "left")
+    assert {(r["inv"], r["v"]) for r in j.collect()} == {("I1", 1), ("I2", None), ("I3", None), ("I4", 9)}
