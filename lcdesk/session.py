@@ -10,9 +10,9 @@ def build_session(master: str | None = None, app_name: str = "lcdesk", **conf: s
 
     Adaptive execution re-plans joins from measured sizes (broadcasting only
     a side that turned out small), coalesces small shuffle partitions and
-    splits skewed ones. Extra ``conf`` entries are passed through, dots
-    written as ``__`` in keyword names are not needed: pass a dict with
-    ``**{"spark.x": "y"}``.
+    splits skewed ones. Arrow batches for the XML parser are kept to 2,000
+    documents. Further settings override these, passed as
+    ``build_session(**{"spark.sql.shuffle.partitions": "800"})``.
     """
     b = SparkSession.builder.appName(app_name)
     if master:
