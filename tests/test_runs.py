@@ -136,3 +136,17 @@ def test_sync_and_refresh_the_stored_registered_table(spark, scratch_dir):
     refreshed = RUN.refresh_registered_table(spark, root, scratch_dir, named)
     assert_same(spark_rows(refreshed), spark_rows(G.refresh_registered_lcs(want, named, i.erp_lcs)), cols, "refresh")
     assert sorted(list_names(spark, f"{scratch_dir}/registered_lcs")) == ["v000001", "v000002", "v000003"]
+
+
+def test_receipt_and_invoice_reloads_change_nothing(spark, scratch_dir):
+    root = f"{data_root()}/sf0.01"
+    for load, table in ((RUN.load_receipt_month, "receipts"), (RUN.load_invoice_period, "invoices")):
+        arg = "2024-10" if table == "receipts" else "202410"
+        batch = load(spark, root, scratch_dir, arg)
+        first = spark_rows(read_table(spark, f"{scratch_dir}/{table}"))
+        load(spark, root, scratch_dir, arg)
+        second = spark_rows(read_table(spark, f"{scratch_dir}/{table}"))
+        cols = list(first[0].keys())
+        assert_same(first, second, cols, table)
+        assert_same(first, spark_rows(batch), cols, f"{table} batch")
+        assert len(first) == len({r[cols[0]] for r in first})

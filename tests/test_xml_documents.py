@@ -112,3 +112,13 @@ def test_read_xml_files(spark, scratch_dir):
         "doc1.xml": (True, "first second & last "),
         "doc2.xml": (False, None),
     }
+
+
+def test_parsing_is_spread_only_over_an_under_partitioned_input(spark):
+    from lcdesk.sources.xml_documents import spread_for_parsing
+
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread_for_parsing(one).rdd.getNumPartitions() == cores
+    many = spark.range(100).repartition(cores + 3)
+    assert spread_for_parsing(many) is many
