@@ -47,34 +47,42 @@ class Inputs:
 # ---------------------------------------------------------------- the stores
 
 def advices(i: Inputs) -> DataFrame:
+    """The advice table built from the inbox."""
     return S.advice_store(i.edi_messages)
 
 
 def receipts(i: Inputs) -> DataFrame:
+    """The receipt table built from the inbox, known payers only, deletions applied."""
     return S.receipt_store(i.edi_messages, i.sender_map, i.counterparties, i.doc_deletions)
 
 
 def invoices(i: Inputs) -> DataFrame:
+    """The invoice table built from the ERP export lines and billing items."""
     return S.invoice_store(i.erp_invoice_rows, i.erp_billing_items, i.counterparties, i.doc_deletions)
 
 
 def registered_lcs(i: Inputs) -> DataFrame:
+    """The registered L/C table built from the ERP extractions."""
     return S.registered_lc_store(i.erp_lcs)
 
 
 def negotiations(i: Inputs) -> DataFrame:
+    """The negotiation dates replayed from typed entries and deletions."""
     return S.negotiation_store(i.negotiation_entries, i.doc_deletions)
 
 
 def counterparties(i: Inputs) -> DataFrame:
+    """The buyer master after its edits and deletions."""
     return S.counterparty_store(i.counterparties, i.counterparty_edits, i.doc_deletions)
 
 
 def reconciliation(i: Inputs, as_of: str = AS_OF) -> DataFrame:
+    """The invoice reconciliation for one report date."""
     return R.reconcile(invoices(i), receipts(i), registered_lcs(i), negotiations(i), as_of)
 
 
 def balances(i: Inputs, as_of: str = AS_OF) -> DataFrame:
+    """The L/C balances for one report date."""
     return R.lc_balances(registered_lcs(i), reconciliation(i, as_of))
 
 
@@ -208,47 +216,57 @@ def missing_receipts(spark: SparkSession, root: str, as_of: str = AS_OF) -> Data
 # ------------------------------------------------------ reconciliation reports
 
 def status_counts(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Invoices and invoice amounts per reconciliation status and currency."""
     return P.status_counts(reconciliation(Inputs(spark, root), as_of))
 
 
 def lc_status_summary(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Invoices and invoice amounts per L/C number and status."""
     return P.lc_status_summary(reconciliation(Inputs(spark, root), as_of))
 
 
 def due_soon_worklist(spark: SparkSession, root: str, as_of: str = AS_OF, business_days: int = 3) -> DataFrame:
+    """Invoices to negotiate within the next few business days, with the days left."""
     return P.due_soon_worklist(reconciliation(Inputs(spark, root), as_of), as_of, business_days)
 
 
 def applicant_worklist(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Per buyer and open status: invoices, amount and the earliest due date."""
     i = Inputs(spark, root)
     return P.applicant_worklist(reconciliation(i, as_of), registered_lcs(i))
 
 
 def receipt_mismatches(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Invoices whose current receipt disagrees on date, currency, amount or number."""
     return P.receipt_mismatches(reconciliation(Inputs(spark, root), as_of))
 
 
 def orphan_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Receipts whose invoice number matches no invoice."""
     i = Inputs(spark, root)
     return P.orphan_receipts(receipts(i), invoices(i))
 
 
 def orphan_negotiations(spark: SparkSession, root: str) -> DataFrame:
+    """Negotiation dates whose billing number belongs to no invoice."""
     i = Inputs(spark, root)
     return P.orphan_negotiations(negotiations(i), invoices(i))
 
 
 def receipt_lc_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices whose current receipt names another L/C number."""
     i = Inputs(spark, root)
     return P.receipt_lc_mismatch(invoices(i), receipts(i))
 
 
 def status_transitions(spark: SparkSession, root: str, before: str = "2024-09-30", after: str = AS_OF) -> DataFrame:
+    """Invoices whose status changed between two report dates."""
     i = Inputs(spark, root)
     return P.status_transitions(invoices(i), receipts(i), registered_lcs(i), negotiations(i), before, after)
 
 
 def receipt_turnaround(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Per buyer: days from tax invoice to goods receipt."""
     i = Inputs(spark, root)
     return P.receipt_turnaround(reconciliation(i, as_of), registered_lcs(i))
 
@@ -260,60 +278,73 @@ def invoice_receipt_amount_drift(spark: SparkSession, root: str, as_of: str = AS
 
 
 def monthly_negotiated_volume(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Negotiated invoices and amounts per negotiation month and receipt currency."""
     return P.monthly_negotiated_volume(reconciliation(Inputs(spark, root), as_of))
 
 
 # ------------------------------------------------------------ balance reports
 
 def applicant_exposure(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Per buyer and currency: opened, negotiated and outstanding L/C amounts."""
     return P.applicant_exposure(balances(Inputs(spark, root), as_of))
 
 
 def currency_outstanding(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Per currency: outstanding L/C amounts and counts of open and overdrawn L/Cs."""
     return P.currency_outstanding(balances(Inputs(spark, root), as_of))
 
 
 def expiring_lcs(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 30) -> DataFrame:
+    """L/Cs expiring soon that still have an amount left to negotiate."""
     return P.expiring_lcs(balances(Inputs(spark, root), as_of), as_of, days)
 
 
 def overdrawn_lcs(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """L/Cs whose negotiated receipts exceed the opened amount."""
     return P.overdrawn_lcs(balances(Inputs(spark, root), as_of))
 
 
 def erp_balance_drift(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """L/Cs whose ERP balance differs from the computed balance."""
     return P.erp_balance_drift(balances(Inputs(spark, root), as_of))
 
 
 def expiry_aging(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Outstanding L/C amounts bucketed by time to expiry, per currency."""
     return P.expiry_aging(balances(Inputs(spark, root), as_of), as_of)
 
 
 # ------------------------------------------------------------- document lists
 
 def advice_amendments(spark: SparkSession, root: str) -> DataFrame:
+    """L/Cs advised more than once, with first and latest amounts and expiry."""
     return P.advice_amendments(advices(Inputs(spark, root)))
 
 
 def invoices_without_billing(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices the ERP gave no billing or L/C number."""
     return P.invoices_without_billing(invoices(Inputs(spark, root)))
 
 
 def advice_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """Advices with their buyer's ERP codes and sales rep, flagging unknown buyers."""
     i = Inputs(spark, root)
     return P.enrich_advices(advices(i), counterparties(i))
 
 
 def unmatched_counterparty_advices(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers named on advices that the buyer master lacks."""
     i = Inputs(spark, root)
     return P.unmatched_counterparty_advices(advices(i), counterparties(i))
 
 
 def negotiation_entry_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Billing numbers entered more than once with different dates."""
     return P.negotiation_entry_conflicts(Inputs(spark, root).negotiation_entries)
 
 
 def first_billing_item(spark: SparkSession, root: str) -> DataFrame:
+    """Billing and L/C number of each invoice's first billing item."""
     return S.first_billing_items(Inputs(spark, root).erp_billing_items)
 
 
@@ -323,10 +354,12 @@ def message_selection(
     spark: SparkSession, root: str, company: str = S.COMPANY, msg_type: str = S.RECEIPT_TYPE,
     start: str = "2024-10-01", end: str = "2024-10-31",
 ) -> DataFrame:
+    """Distinct inbox messages of one company, type and state in a date range."""
     return I.message_selection(Inputs(spark, root).edi_messages, company, msg_type, start, end)
 
 
 def invoice_row_selection(spark: SparkSession, root: str, period: str = "202410", sales_org: str = S.SALES_ORG) -> DataFrame:
+    """One period's invoice lines of a sales organisation for known payers, as exported."""
     i = Inputs(spark, root)
     return S.select_invoice_rows(i.erp_invoice_rows, i.counterparties, period, sales_org).select(
         "row_seq", "payer_code", "invoice_no", "issue_date_text", "currency", "amount_text", "exported_at"
@@ -334,46 +367,56 @@ def invoice_row_selection(spark: SparkSession, root: str, period: str = "202410"
 
 
 def payer_receipt_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Receipt messages from known payers' sender ids, with the payer code."""
     i = Inputs(spark, root)
     return I.payer_receipt_messages(i.edi_messages, i.sender_map, i.counterparties)
 
 
 def unknown_payer_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Receipt senders that map to no known payer, with counts and dates."""
     i = Inputs(spark, root)
     return I.unknown_payer_receipts(i.edi_messages, i.sender_map, i.counterparties)
 
 
 def invoice_export_total_check(spark: SparkSession, root: str) -> DataFrame:
+    """Export subtotals that disagree with the sum of their detail lines."""
     return I.invoice_export_total_check(Inputs(spark, root).erp_invoice_rows)
 
 
 def inbox_state_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Inbox messages per company, type and state."""
     return I.inbox_state_summary(Inputs(spark, root).edi_messages)
 
 
 def sender_daily_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Inbox messages per sender, day and type."""
     return I.sender_daily_volume(Inputs(spark, root).edi_messages)
 
 
 def late_messages(spark: SparkSession, root: str, min_days: int = 5) -> DataFrame:
+    """Messages that reached the inbox days after their inbox date."""
     return I.late_messages(Inputs(spark, root).edi_messages, min_days)
 
 
 def redelivered_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages delivered more than once."""
     return I.redelivered_messages(Inputs(spark, root).edi_messages)
 
 
 def approx_distinct_invoices_by_sender(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct tax invoices per receipt sender."""
     return I.approx_distinct_invoices_by_sender(Inputs(spark, root).edi_messages)
 
 
 def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile invoice amounts per currency."""
     return I.approx_amount_quantiles(invoices(Inputs(spark, root)))
 
 
 # -------------------------------------------------------------- registration
 
 def port_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Every port request checked: accepted or rejected, with the second pair when complete."""
     return G.validate_ports(Inputs(spark, root).port_requests)
 
 
@@ -384,11 +427,13 @@ def registration_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def registration_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Latest port requests rejected for an invalid first port pair."""
     i = Inputs(spark, root)
     return G.registration_requests(advices(i), counterparties(i), i.port_requests)[1]
 
 
 def registered_lc_sync(spark: SparkSession, root: str, cutoff: str = "2024-07-01") -> DataFrame:
+    """The registered table as extracted before a cutoff, plus advised L/Cs it lacks."""
     i = Inputs(spark, root)
     return G.sync_registered_lcs(G.registered_before(i.erp_lcs, cutoff), advices(i), i.erp_lcs)
 
@@ -396,6 +441,7 @@ def registered_lc_sync(spark: SparkSession, root: str, cutoff: str = "2024-07-01
 def registered_lc_refresh(
     spark: SparkSession, root: str, cutoff: str = "2024-07-01", month: str = "2024-10"
 ) -> DataFrame:
+    """The registered table as extracted before a cutoff, with one month's L/Cs refreshed."""
     i = Inputs(spark, root)
     lo, hi = month_bounds(*[int(p) for p in month.split("-")])
     named = advices(i).where((F.col("notification_date") >= lo) & (F.col("notification_date") <= hi))
@@ -403,6 +449,7 @@ def registered_lc_refresh(
 
 
 def buyer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Business numbers, ERP codes and sender ids linked into identity groups."""
     i = Inputs(spark, root)
     return IG.buyer_identity_groups(advices(i), counterparties(i), i.sender_map, registered_lcs(i))
 
