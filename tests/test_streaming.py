@@ -67,3 +67,15 @@ def test_hourly_counts_stream_equals_batch(spark, scratch_dir):
     assert sum(r["messages"] for r in got.collect()) == total
     again = SC.run_inbox_hourly_counts(spark, scratch_dir, table, max_files_per_trigger=1)
     assert_same(spark_rows(again), spark_rows(batch), cols, "restart")
+
+
+def test_stream_sets_rejected_receipts_aside(spark, scratch_dir):
+    from lcdesk.sources.tables import read_table
+
+    src = f"{data_root()}/sf0.01"
+    _split_copy(src, scratch_dir, ["edi_messages", "doc_deletions"] + list(STATIC), parts=2, seed=8)
+    state = f"{scratch_dir}/state"
+    SD.run_receipt_stream_store(spark, scratch_dir, state)
+    got = spark_rows(read_table(spark, f"{state}/quarantine"))
+    want = [r for r in spark_rows(jobs.message_quarantine(spark, src)) if r["msg_type"] == "LOCRCT"]
+    assert_same(got, want, ["message_seq", "msg_type", "sender_id", "reason"], "stream rejects")
