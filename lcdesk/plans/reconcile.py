@@ -155,12 +155,17 @@ def reconcile(
     registered_lcs: DataFrame,
     negotiations: DataFrame,
     as_of: str | _dt.date,
+    with_label: bool = False,
 ) -> DataFrame:
-    """One row per invoice with match checks, negotiation due date and status."""
+    """One row per invoice with match checks, negotiation due date and status.
+
+    With ``with_label`` a last column ``status_text`` carries the display
+    text of the status for the work lists.
+    """
     j = join_documents(invoices, receipts, registered_lcs, negotiations)
     today = as_of_literal(as_of)
     exp, rdate = F.col("lc_expiry_date"), F.col("receipt_issue_date")
-    return j.select(
+    out = j.select(
         negotiation_status(F.col("negotiation_date"), exp, F.col("receipt_invoice_no"), rdate, today).alias("status"),
         "negotiation_date",
         due_date(exp, rdate).alias("due_date"),
@@ -186,6 +191,7 @@ def reconcile(
         F.col("reg_lc_no").isNull().alias("lc_missing"),
         F.coalesce(is_weekend(rdate), F.lit(False)).alias("receipt_on_weekend"),
     )
+    return out.withColumn("status_text", status_label(F.col("status"))) if with_label else out
 
 
 def negotiated_totals(recon: DataFrame) -> DataFrame:

@@ -1,8 +1,6 @@
 import datetime as dt
 from decimal import Decimal
 
-import pytest
-
 from lcdesk.plans import reconcile as R
 from lcdesk.plans.views import open_lc_balances
 from lcdesk.schemas import INVOICES, NEGOTIATIONS, RECEIPTS, REGISTERED_LCS
@@ -119,8 +117,9 @@ def test_balances(spark):
         assert r["opened_amount"] == r["negotiated_amount"] + r["outstanding_amount"]
 
 
-@pytest.mark.parametrize("amounts, kept", [(["1000.00", "1001.00", "999.99"], ["LC2"])])
-def test_open_balances_are_strictly_positive(spark, amounts, kept):
+def test_open_balances_are_strictly_positive(spark):
+    # Outstanding amounts of 0, 1 and -0.01 after each L/C negotiates 1,000.
+    amounts = ["1000.00", "1001.00", "999.99"]
     lcs = spark.createDataFrame([_lc(f"LC{i}", "2024-12-31", a) for i, a in enumerate(amounts)], REGISTERED_LCS)
     inv = spark.createDataFrame([(f"TI{i}", D("2024-02-01"), "KRW", Decimal("1000.00"), f"B{i}", f"LC{i}") for i in range(3)], INVOICES)
     rct = spark.createDataFrame(
@@ -132,3 +131,13 @@ def test_open_balances_are_strictly_positive(spark, amounts, kept):
     outstanding = {r["lc_no"]: r["outstanding_amount"] for r in bal.collect()}
     assert outstanding == {"LC0": Decimal("0.00"), "LC1": Decimal("1.00"), "LC2": Decimal("-0.01")}
     assert [r["lc_no"] for r in open_lc_balances(bal).collect()] == ["LC1"]
+
+
+def test_status_text_is_optional(spark):
+    frames = _frames(spark, CASES[:2])
+    plain = R.reconcile(*frames, AS_OF)
+    labelled = R.reconcile(*frames, AS_OF, with_label=True)
+    assert plain.columns == R.RECONCILIATION_COLUMNS
+    assert labelled.columns == R.RECONCILIATION_COLUMNS + ["status_text"]
+    texts = {r["status"]: r["status_text"] for r in labelled.collect()}
+    assert texts == {s: R.STATUS_LABELS[s] for s in texts}
