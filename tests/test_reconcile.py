@@ -141,3 +141,35 @@ def test_status_text_is_optional(spark):
     assert labelled.columns == R.RECONCILIATION_COLUMNS + ["status_text"]
     texts = {r["status"]: r["status_text"] for r in labelled.collect()}
     assert texts == {s: R.STATUS_LABELS[s] for s in texts}
+
+
+def _receipt(doc, lc, inv, day):
+    return (doc, lc, inv, D(day), D(day), Decimal("1.00"), "KRW", "")
+
+
+def test_duplicates_are_counted_after_the_search(spark):
+    from lcdesk.plans.views import duplicate_receipts
+
+    rct = spark.createDataFrame([_receipt("RC1", "L12410", "TI1", "2024-10-01"), _receipt("RC2", "L99999", "TI1", "2024-10-02")], RECEIPTS)
+    assert duplicate_receipts(rct, "").count() == 2
+    assert duplicate_receipts(rct, "2410").count() == 0
+
+
+def test_deleting_the_current_receipt_makes_the_previous_one_current(spark):
+    from lcdesk.operators.keyed import apply_deletions
+    from lcdesk.schemas import DOC_DELETIONS
+
+    rows = spark.createDataFrame(
+        [
+            ("RC1", "LC1", "TI1", D("2024-10-01"), D("2024-10-01"), Decimal("1.00"), "KRW", "", dt.datetime(2024, 10, 1)),
+            ("RC2", "LC1", "TI1", D("2024-10-02"), D("2024-10-02"), Decimal("1.00"), "KRW", "", dt.datetime(2024, 10, 2)),
+        ],
+        "doc_no string, lc_no string, invoice_no string, issue_date date, acceptance_date date, "
+        "amount decimal(18,2), currency string, remarks string, received_at timestamp_ntz",
+    )
+    dels = spark.createDataFrame([(1, "RECEIPT", "RC2", dt.datetime(2024, 10, 3))], DOC_DELETIONS)
+    kept = apply_deletions(rows, "doc_no", "received_at", dels, "RECEIPT").drop("received_at")
+    assert [r["doc_no"] for r in R.latest_receipts(kept).collect()] == ["RC1"]
+    early = spark.createDataFrame([(1, "RECEIPT", "RC2", dt.datetime(2024, 10, 1, 12))], DOC_DELETIONS)
+    kept = apply_deletions(rows, "doc_no", "received_at", early, "RECEIPT").drop("received_at")
+    assert [r["doc_no"] for r in R.latest_receipts(kept).collect()] == ["RC2"]
