@@ -16,6 +16,7 @@ same code works on a local disk and on the shared storage of a cluster.
 from __future__ import annotations
 
 import re
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,11 +44,17 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``."""
+    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
+
+    A local session without the setting gets a new temporary folder; on a
+    cluster, where such a folder is not shared, the setting is required.
+    """
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
+        if not d and sc.master.split("[")[0] == "local":
+            d = tempfile.mkdtemp(prefix="lcdesk-checkpoints-")
         if not d:
             raise RuntimeError("spark.checkpoint.dir is not set")
         sc.setCheckpointDir(d)
