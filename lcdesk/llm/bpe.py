@@ -24,6 +24,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lcdesk.llm.common import in_parts
+
 #: Rank of two parts that do not merge.
 NEVER = 1 << 40
 #: Fills the rows of shorter words; no pair with it merges.
@@ -33,9 +35,9 @@ SHORT = 64
 #: str.split() splits at these too, which the pattern may take as part of a word.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: Words merged at once, and characters of text encoded at once.
-ROWS, CHARS = 20_000, 2_000_000
+ROWS, CHARS = 20_000, 1_000_000
 #: Distinct pieces of text a task remembers before it starts over, which bounds its memory.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def byte_letters() -> list[str]:
@@ -204,8 +206,9 @@ def encode_decode(text: str | Column, tokenizer_file: str) -> Column:
     @F.pandas_udf("struct<ids binary, decoded string>")
     def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codec(definition)
-        for texts in batches:
+        for texts in in_parts(batches):
             ids = list(codec.encode(t or "" for t in texts))
             yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) for i in ids]})
+        codec.known.clear()
 
     return coded.asNondeterministic()(text)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def in_parts(batches: Iterator[pd.Series], rows: int = 500) -> Iterator[pd.Series]:
+    """Smaller parts of each batch of texts, so that a task never holds the results of a whole one."""
+    for batch in batches:
+        for start in range(0, max(1, len(batch)), rows):
+            yield batch.iloc[start : start + rows]
+
+
 def join_small(df: DataFrame, side: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Join with a side that is expected to be small, broadcasting it only if it is.
 

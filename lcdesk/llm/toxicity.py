@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lcdesk.llm.common import in_parts
+
 _WORD = re.compile(r"[^\W_]+(?:[*@$!'][^\W_]+)*")
 _QUOTED = re.compile(r"[\"“„«][^\"”“»\n]{1,300}[\"”“»]")
 #: Words that report speech, and words that address the reader.
@@ -32,7 +34,7 @@ REPORTING = frozenset("said says wrote called calls quoted quote term word dit 
 ADDRESSING = frozenset("you your you're yourself toi vous votre du dich dein ihr tú usted tu".split())
 STEM_LENGTHS = range(4, 8)
 #: New words a task remembers before it starts over, which bounds its memory.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def allowed_edits(length: int, stem: bool) -> int:
@@ -191,28 +193,30 @@ def score(text: str | Column, model: ToxicityModel) -> Column:
     @F.pandas_udf("struct<score double, terms array<string>>")
     def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         matcher = Matcher(model.precision, model.near_misses)
-        for texts in batches:
+        for texts in in_parts(batches):
             yield pd.DataFrame([score_text(t, matcher, model) for t in texts], columns=["score", "terms"])
 
     return toxicity.asNondeterministic()(text)
 
 
+def signed_terms(text: str) -> tuple[int, list[str]]:
+    """Distinct words, each as ``w:word``, and their stems, each as ``s:stem``, with a signature.
+
+    The signature is the smallest hash of any three words in a row, which most
+    near copies of a text share.
+    """
+    every = words_of(text)
+    words = {w for w in every if len(w) <= 40}
+    stems = {w[:n] for w in words for n in STEM_LENGTHS if len(w) > n}
+    signature = min((zlib.crc32(" ".join(x).encode()) for x in zip(every, every[1:], every[2:])), default=0)
+    return signature, [f"w:{w}" for w in words if len(w) > 3] + [f"s:{s}" for s in stems]
+
+
 def _term_udf():
     @F.pandas_udf("struct<signature bigint, terms array<string>>")
-    def terms(texts: pd.Series) -> pd.DataFrame:
-        """Distinct words, each as ``w:word``, and their stems, each as ``s:stem``.
-
-        The signature is the smallest hash of any three words in a row, which
-        most near copies of a text share.
-        """
-        out = []
-        for t in texts:
-            every = words_of(t or "")
-            words = {w for w in every if len(w) <= 40}
-            stems = {w[:n] for w in words for n in STEM_LENGTHS if len(w) > n}
-            signature = min((zlib.crc32(" ".join(x).encode()) for x in zip(every, every[1:], every[2:])), default=0)
-            out.append((signature, [f"w:{w}" for w in words if len(w) > 3] + [f"s:{s}" for s in stems]))
-        return pd.DataFrame(out, columns=["signature", "terms"])
+    def terms(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in in_parts(batches):
+            yield pd.DataFrame([signed_terms(t or "") for t in texts], columns=["signature", "terms"])
 
     return terms
 
