@@ -22,7 +22,7 @@ from lcdesk.plans import risk as RISK
 from lcdesk.plans import runs as RUN
 from lcdesk.plans import stores as S
 from lcdesk.plans import views as V
-from lcdesk.sources.tables import read_input, warehouse_root
+from lcdesk.sources.tables import read_input, warehouse_root, written
 from lcdesk.streaming import documents as ST_DOCS
 from lcdesk.streaming import inbox_counts as ST_COUNTS
 
@@ -86,34 +86,43 @@ def balances(i: Inputs, as_of: str = AS_OF) -> DataFrame:
     return R.lc_balances(registered_lcs(i), reconciliation(i, as_of))
 
 
+def written_reconciliation(i: Inputs, as_of: str = AS_OF) -> DataFrame:
+    """Commit the four document tables, reconcile them as committed, and commit and return the result."""
+    spark, root, wh = i.spark, i.root, warehouse_root(i.spark)
+    tables = (invoice_store(spark, root), receipt_store(spark, root), registered_lc_store(spark, root), negotiation_store(spark, root))
+    return written(R.reconcile(*tables, as_of, unique_keys=True), f"{wh}/reconciliation")
+
+
 def advice_store(spark: SparkSession, root: str) -> DataFrame:
-    """Typed advice table, one row per advice document."""
-    return advices(Inputs(spark, root))
+    """Write the typed advice table, one row per advice document, and its rejected messages."""
+    return RUN.write_advices(Inputs(spark, root).edi_messages, warehouse_root(spark))
 
 
 def receipt_store(spark: SparkSession, root: str) -> DataFrame:
-    """Typed receipt table of known payers, corrections and deletions applied."""
-    return receipts(Inputs(spark, root))
+    """Write the receipt table of known payers, corrections and deletions applied, and its rejected messages."""
+    i = Inputs(spark, root)
+    return RUN.write_receipts(i.edi_messages, i.sender_map, i.counterparties, i.doc_deletions, warehouse_root(spark))
 
 
 def invoice_store(spark: SparkSession, root: str) -> DataFrame:
-    """Invoice table from the ERP exports, with billing and L/C numbers."""
-    return invoices(Inputs(spark, root))
+    """Write the invoice table from the ERP exports, with billing and L/C numbers, and its rejected lines."""
+    i = Inputs(spark, root)
+    return RUN.write_invoices(i.erp_invoice_rows, i.erp_billing_items, i.counterparties, i.doc_deletions, warehouse_root(spark))
 
 
 def registered_lc_store(spark: SparkSession, root: str) -> DataFrame:
-    """Registered L/C table, latest ERP extraction per L/C number."""
-    return registered_lcs(Inputs(spark, root))
+    """Write the registered L/C table, latest ERP extraction per L/C number."""
+    return written(registered_lcs(Inputs(spark, root)), f"{warehouse_root(spark)}/registered_lcs")
 
 
 def negotiation_store(spark: SparkSession, root: str) -> DataFrame:
-    """Negotiation date per billing number."""
-    return negotiations(Inputs(spark, root))
+    """Write the table of negotiation dates per billing number."""
+    return written(negotiations(Inputs(spark, root)), f"{warehouse_root(spark)}/negotiations")
 
 
 def counterparty_store(spark: SparkSession, root: str) -> DataFrame:
-    """Current buyer master."""
-    return counterparties(Inputs(spark, root))
+    """Write the current buyer master."""
+    return written(counterparties(Inputs(spark, root)), f"{warehouse_root(spark)}/counterparties")
 
 
 def message_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -135,13 +144,14 @@ def quarantine_trend(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ reconciliation
 
 def invoice_reconciliation(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """Per invoice: current receipt, registered L/C, negotiation, checks, due date, status."""
-    return reconciliation(Inputs(spark, root), as_of)
+    """Write, per invoice: current receipt, registered L/C, negotiation, checks, due date, status."""
+    return written_reconciliation(Inputs(spark, root), as_of)
 
 
 def lc_balances(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """Per registered L/C: opened, negotiated and outstanding amounts."""
-    return balances(Inputs(spark, root), as_of)
+    """Write, per registered L/C: opened, negotiated and outstanding amounts."""
+    i = Inputs(spark, root)
+    return written(R.lc_balances(registered_lcs(i), written_reconciliation(i, as_of)), f"{warehouse_root(spark)}/lc_balances")
 
 
 def latest_receipts(spark: SparkSession, root: str) -> DataFrame:
@@ -220,6 +230,13 @@ def status_counts(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFra
     return P.status_counts(reconciliation(Inputs(spark, root), as_of))
 
 
+def lc_drawdown_ledger(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Every negotiated invoice of each L/C in date order, with the amount outstanding after it."""
+    i = Inputs(spark, root)
+    recon = written_reconciliation(i, as_of)
+    return P.drawdown_ledger(recon, R.lc_balances(registered_lcs(i), recon))
+
+
 def lc_status_summary(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Invoices and invoice amounts per L/C number and status."""
     return P.lc_status_summary(reconciliation(Inputs(spark, root), as_of))
@@ -423,7 +440,7 @@ def port_validation(spark: SparkSession, root: str) -> DataFrame:
 def registration_requests(spark: SparkSession, root: str) -> DataFrame:
     """Write the accepted registration records and, apart, the rejected requests; return the accepted ones."""
     i = Inputs(spark, root)
-    return RUN.write_registration_requests(advices(i), counterparties(i), i.port_requests, warehouse_root(spark))[0]
+    return RUN.write_registration_requests(advice_store(spark, root), counterparties(i), i.port_requests, warehouse_root(spark))[0]
 
 
 def registration_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -435,7 +452,8 @@ def registration_rejects(spark: SparkSession, root: str) -> DataFrame:
 def registered_lc_sync(spark: SparkSession, root: str, cutoff: str = "2024-07-01") -> DataFrame:
     """The registered table as extracted before a cutoff, plus advised L/Cs it lacks."""
     i = Inputs(spark, root)
-    return G.sync_registered_lcs(G.registered_before(i.erp_lcs, cutoff), advices(i), i.erp_lcs)
+    synced = G.sync_registered_lcs(G.registered_before(i.erp_lcs, cutoff), advices(i), i.erp_lcs)
+    return written(synced, f"{warehouse_root(spark)}/registered_lcs_since_{cutoff}")
 
 
 def registered_lc_refresh(
@@ -445,7 +463,8 @@ def registered_lc_refresh(
     i = Inputs(spark, root)
     lo, hi = month_bounds(*[int(p) for p in month.split("-")])
     named = advices(i).where((F.col("notification_date") >= lo) & (F.col("notification_date") <= hi))
-    return G.refresh_registered_lcs(G.registered_before(i.erp_lcs, cutoff), named, i.erp_lcs)
+    refreshed = G.refresh_registered_lcs(G.registered_before(i.erp_lcs, cutoff), named, i.erp_lcs)
+    return written(refreshed, f"{warehouse_root(spark)}/registered_lcs_refreshed_{month}")
 
 
 def buyer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -478,7 +497,12 @@ def table_snapshot(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFr
 
 def missing_receipt_export(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Write the invoices lacking a receipt as tab-separated text; returns those rows."""
-    return RUN.export_missing_receipts(reconciliation(Inputs(spark, root), as_of), warehouse_root(spark))[1]
+    return RUN.export_missing_receipts(written_reconciliation(Inputs(spark, root), as_of), warehouse_root(spark))[1]
+
+
+def searched_missing_receipts(spark: SparkSession, root: str, pattern: str = "^202409", as_of: str = AS_OF) -> DataFrame:
+    """Write the invoices of a search that lack a receipt as tab-separated text; returns those rows."""
+    return RUN.export_missing_receipts(written_reconciliation(Inputs(spark, root), as_of), warehouse_root(spark), pattern)[1]
 
 
 def daily_reconciliation_run(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -506,4 +530,4 @@ def reconciliation_stream(spark: SparkSession, root: str, as_of: str = AS_OF) ->
 def late_negotiation_risk(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Open invoices scored by their learned risk of missing the negotiation due date."""
     i = Inputs(spark, root)
-    return RISK.late_negotiation_risk(reconciliation(i, as_of), registered_lcs(i), as_of)
+    return RISK.late_negotiation_risk(written_reconciliation(i, as_of), registered_lcs(i), as_of)

@@ -70,11 +70,6 @@ def upsert(
     return merged.drop(phase)
 
 
-def delete_keys(target: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Remove the target rows whose key equals one of ``keys`` exactly."""
-    return target.join(keys.select(F.col(key)).where(F.col(key).isNotNull()), key, "left_anti")
-
-
 def replay_last_event(
     events: DataFrame,
     key: str,
@@ -90,19 +85,6 @@ def replay_last_event(
     return last.where(~F.col(is_delete))
 
 
-def deletion_times(deletions: DataFrame, kind: str) -> DataFrame:
-    """Latest request time per key among deletion requests of one document kind.
-
-    The kind is compared case-insensitively. Result columns: ``doc_key``,
-    ``deleted_at``.
-    """
-    return (
-        deletions.where(F.upper(F.col("doc_kind")) == F.lit(kind.upper()))
-        .groupBy("doc_key")
-        .agg(F.max("requested_at").alias("deleted_at"))
-    )
-
-
 def apply_deletions(rows: DataFrame, key: str, written_at: str, deletions: DataFrame, kind: str) -> DataFrame:
     """Drop rows that a deletion request of ``kind`` for their key, at or after ``written_at``, removes.
 

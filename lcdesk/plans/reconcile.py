@@ -69,7 +69,11 @@ def latest_receipts(receipts: DataFrame) -> DataFrame:
 
 
 def join_documents(
-    invoices: DataFrame, receipts: DataFrame, registered_lcs: DataFrame, negotiations: DataFrame
+    invoices: DataFrame,
+    receipts: DataFrame,
+    registered_lcs: DataFrame,
+    negotiations: DataFrame,
+    unique_keys: bool = False,
 ) -> DataFrame:
     """Invoices with their current receipt, registered L/C and negotiation (left joins).
 
@@ -93,18 +97,20 @@ def join_documents(
         F.col("currency").alias("receipt_currency"),
         F.col("remarks").alias("receipt_remarks"),
     )
-    lcs = latest_per_key(
-        registered_lcs.select("lc_no", "expiry_date", "delivery_date"), "lc_no", ["expiry_date", "delivery_date"]
-    ).select(
+    # Stored tables hold one row per key. Joined as they are, adaptive execution
+    # can split an L/C with very many invoices; it cannot behind an aggregate.
+    lcs = registered_lcs.select("lc_no", "expiry_date", "delivery_date")
+    if not unique_keys:
+        lcs = latest_per_key(lcs, "lc_no", ["expiry_date", "delivery_date"])
+    lcs = lcs.select(
         F.col("lc_no").alias("reg_lc_no"),
         F.col("expiry_date").alias("lc_expiry_date"),
         F.col("delivery_date").alias("lc_delivery_date"),
     )
-    neg = (
-        negotiations.groupBy("billing_no")
-        .agg(F.max("negotiation_date").alias("negotiation_date"))
-        .withColumnRenamed("billing_no", "neg_billing_no")
-    )
+    neg = negotiations.select("billing_no", "negotiation_date")
+    if not unique_keys:
+        neg = neg.groupBy("billing_no").agg(F.max("negotiation_date").alias("negotiation_date"))
+    neg = neg.withColumnRenamed("billing_no", "neg_billing_no")
     j = inv.join(rc, inv["invoice_no"] == rc["receipt_invoice_no"], "left")
     # Invoices without an L/C or billing number match nothing; their join keys
     # are spread so that they do not all land in one partition.
@@ -156,13 +162,15 @@ def reconcile(
     negotiations: DataFrame,
     as_of: str | _dt.date,
     with_label: bool = False,
+    unique_keys: bool = False,
 ) -> DataFrame:
     """One row per invoice with match checks, negotiation due date and status.
 
     With ``with_label`` a last column ``status_text`` carries the display
-    text of the status for the work lists.
+    text of the status for the work lists. ``unique_keys`` says that the L/C and
+    negotiation tables hold one row per key, as the stored ones do.
     """
-    j = join_documents(invoices, receipts, registered_lcs, negotiations)
+    j = join_documents(invoices, receipts, registered_lcs, negotiations, unique_keys)
     today = as_of_literal(as_of)
     exp, rdate = F.col("lc_expiry_date"), F.col("receipt_issue_date")
     out = j.select(

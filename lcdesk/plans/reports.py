@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lcdesk.functions.columns import add_business_days, business_days_between
@@ -352,6 +352,25 @@ def negotiation_entry_conflicts(entries: DataFrame) -> DataFrame:
     )
 
 
-def latest_advice_per_lc(advices: DataFrame) -> DataFrame:
-    """The latest advice of each L/C by (notification date, doc no)."""
-    return latest_per_key(advices, "lc_no", ["notification_date", "doc_no"])
+def drawdown_ledger(recon: DataFrame, balances: DataFrame) -> DataFrame:
+    """Negotiated invoices per L/C in date order, numbered, with the amount still outstanding after each.
+
+    Currencies are never converted. The outstanding amount may be negative and is
+    null when the opened amount is null; after the last invoice it equals the L/C's balance.
+    """
+    drawn = F.coalesce("receipt_amount", F.lit(0)).cast(MONEY)
+    opened = balances.select("lc_no", "opened_amount")
+    rows = recon.where(F.col("status") == F.lit(NEGOTIATED)).withColumn("drawn_amount", drawn).join(opened, "lc_no")
+    order = Window.partitionBy("lc_no").orderBy("negotiation_date", "invoice_no")
+    so_far = F.sum("drawn_amount").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.select(
+        "lc_no",
+        F.row_number().over(order).cast("bigint").alias("draw_no"),
+        "negotiation_date",
+        "billing_no",
+        "invoice_no",
+        "receipt_currency",
+        "drawn_amount",
+        "opened_amount",
+        (F.col("opened_amount") - so_far).cast(MONEY).alias("outstanding_after"),
+    )

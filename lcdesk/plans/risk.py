@@ -94,13 +94,13 @@ def train_late_model(known: DataFrame, base_rate: float):
 
 def late_negotiation_risk(recon: DataFrame, registered_lcs: DataFrame, as_of: str) -> DataFrame:
     """Open invoices with the predicted probability of missing their negotiation due date."""
-    rows = invoice_outcomes(recon, registered_lcs, as_of).persist()
+    rows = invoice_outcomes(recon, registered_lcs, as_of)
     known = rows.where(F.col("known"))
     stats = known.agg(F.count(F.lit(1)).alias("n"), F.sum("late").alias("l")).first()
     n, late = int(stats["n"] or 0), float(stats["l"] or 0.0)
     today = as_of_literal(as_of)
     open_rows = rows.where(
-        F.col("negotiation_date").isNull() & (F.col("due_date").isNull() | (F.col("due_date") >= today))
+        F.col("negotiation_date").isNull() & (F.col("due_date") >= today)
     )
     cols = ["invoice_no", "lc_no", "applicant_code", "status", "due_date", "invoice_currency", "invoice_amount"]
     base = late / n if n else 0.0

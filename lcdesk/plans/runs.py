@@ -13,8 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lcdesk.functions.columns import month_bounds
-from lcdesk.operators.keyed import upsert
+from lcdesk.functions.columns import month_bounds, regex_match
+from lcdesk.operators.keyed import apply_deletions, latest_per_key
 from lcdesk.plans import reconcile as R
 from lcdesk.plans import registration as G
 from lcdesk.plans import stores as S
@@ -27,8 +27,10 @@ from lcdesk.streaming.documents import (
     PARSED_RECEIPTS,
     ingest,
     intake_folder,
+    invoice_rejects,
     stores_from_logs,
 )
+from lcdesk.streaming.sources import state_generation
 from lcdesk.sources.tables import (
     commit_table,
     current_version_path,
@@ -37,6 +39,7 @@ from lcdesk.sources.tables import (
     read_input,
     read_table,
     snapshot_table,
+    written,
 )
 
 
@@ -45,13 +48,45 @@ def _month(month: str) -> tuple[int, int]:
     return int(year), int(mon)
 
 
+# -------------------------------------------------------------- stored tables
+
+def write_advices(messages: DataFrame, warehouse: str) -> DataFrame:
+    """Parse the advices once; commit the rejected messages and the advice table; return the table."""
+    parsed = S.parse_advice_messages(S.advice_messages(messages)).persist(StorageLevel.MEMORY_AND_DISK)
+    commit_table(S.rejected_messages(parsed), f"{warehouse}/quarantine/advices")
+    out = written(S.advices_from_parsed(parsed, versions=True), f"{warehouse}/lc_advices")
+    parsed.unpersist()
+    return out.select(*column_names(LC_ADVICES))
+
+
+def write_receipts(
+    messages: DataFrame, sender_map: DataFrame, counterparties: DataFrame, deletions: DataFrame, warehouse: str
+) -> DataFrame:
+    """Parse known payers' receipts once; commit the rejected ones and the receipt table; return the table."""
+    parsed = S.parse_receipt_messages(S.receipt_messages(messages, sender_map, counterparties)).persist(StorageLevel.MEMORY_AND_DISK)
+    commit_table(S.rejected_messages(parsed), f"{warehouse}/quarantine/receipts")
+    out = written(S.receipts_from_parsed(parsed, deletions, versions=True), f"{warehouse}/receipts")
+    parsed.unpersist()
+    return out.select(*column_names(RECEIPTS))
+
+
+def write_invoices(
+    rows: DataFrame, billing_items: DataFrame, counterparties: DataFrame, deletions: DataFrame, warehouse: str
+) -> DataFrame:
+    """Commit the rejected export lines and the invoice table; return the table."""
+    lines = S.type_invoice_rows(S.select_invoice_rows(rows, counterparties))
+    commit_table(lines.where(~F.col("accepted")).drop("accepted"), f"{warehouse}/quarantine/invoices")
+    out = written(S.invoice_store(rows, billing_items, counterparties, deletions, versions=True), f"{warehouse}/invoices")
+    return out.select(*column_names(INVOICES))
+
+
 # -------------------------------------------------------------- monthly loads
 
 def advice_month_batch(messages: DataFrame, month: str, company: str = S.COMPANY) -> tuple[DataFrame, DataFrame]:
     """(batch, parsed) for one month's advice messages; the batch has one row per doc_no."""
     lo, hi = month_bounds(*_month(month))
     parsed = S.parse_advice_messages(spread_for_parsing(S.select_messages(messages, company, S.ADVICE_TYPE, lo, hi)))
-    return S.advices_from_parsed(parsed), parsed
+    return S.advices_from_parsed(parsed, versions=True), parsed
 
 
 def receipt_month_batch(
@@ -64,8 +99,7 @@ def receipt_month_batch(
         S.known_payer_sender_ids(sender_map, counterparties),
     )
     parsed = S.parse_receipt_messages(sel)
-    latest = S.accepted_versions(parsed, column_names(RECEIPTS))
-    return latest.select(*column_names(RECEIPTS)), parsed
+    return S.accepted_versions(parsed, column_names(RECEIPTS)), parsed
 
 
 def invoice_period_batch(
@@ -73,51 +107,57 @@ def invoice_period_batch(
 ) -> tuple[DataFrame, DataFrame]:
     """(batch, typed lines) for one export period; rejected lines have ``accepted`` false."""
     typed = S.type_invoice_rows(S.select_invoice_rows(rows, counterparties, period, sales_org))
-    batch = S.invoice_batch(typed, billing_items).select(*column_names(INVOICES))
-    return batch, typed
+    return S.invoice_batch(typed, billing_items), typed
 
 
-def upsert_into_table(spark: SparkSession, table_path: str, batch: DataFrame, key: str, schema) -> str:
+def upsert_into_table(batch: DataFrame, table_path: str, key: str, version: list[str], deletions: DataFrame | None = None, kind: str = "") -> str:
     """Upsert a batch into the current version of a table and commit the result as the next version.
 
-    The batch replaces target rows of the same key (last write wins);
-    loading the same batch again commits an identical version.
+    Of two rows with the same key the one with the greater ``version`` columns
+    stays, whichever was loaded first, so loading an earlier month again undoes no
+    correction. Deletion requests of ``kind`` are then applied to the whole table.
     """
-    current = read_table(spark, table_path, schema)
-    merged = batch if current is None else upsert(current, batch, key)
-    return commit_table(merged.select(*column_names(schema)), table_path)
+    current = read_table(batch.sparkSession, table_path)
+    both = batch if current is None else current.unionByName(batch, allowMissingColumns=True)
+    merged = latest_per_key(both, key, version).select(*batch.columns)
+    if deletions is not None:
+        merged = apply_deletions(merged, key, version[0], deletions, kind)
+    return commit_table(merged, table_path)
 
 
 def load_advice_month(spark: SparkSession, root: str, warehouse: str, month: str, company: str = S.COMPANY) -> DataFrame:
-    """Monthly advice load: parse the month, set rejects aside, upsert into the advice table."""
+    """Monthly advice load: parse the month, set rejects aside, upsert into the advice table; returns the batch."""
     batch, parsed = advice_month_batch(read_input(spark, root, "edi_messages"), month, company)
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    parsed.persist(StorageLevel.MEMORY_AND_DISK)
     commit_table(S.rejected_messages(parsed), f"{warehouse}/quarantine/advices_{month}")
-    upsert_into_table(spark, f"{warehouse}/lc_advices", batch, "doc_no", LC_ADVICES)
+    batch = written(batch, f"{warehouse}/batches/advices_{month}")
     parsed.unpersist()
-    return batch
+    upsert_into_table(batch, f"{warehouse}/lc_advices", "doc_no", S.MESSAGE_VERSION)
+    return batch.select(*column_names(LC_ADVICES))
 
 
 def load_receipt_month(spark: SparkSession, root: str, warehouse: str, month: str, company: str = S.COMPANY) -> DataFrame:
-    """Monthly receipt load: known payers only, rejects set aside, upsert into the receipt table."""
-    i = {n: read_input(spark, root, n) for n in ("edi_messages", "sender_map", "counterparties")}
+    """Monthly receipt load: known payers only, rejects set aside, upsert into the receipt table; returns the batch."""
+    i = {n: read_input(spark, root, n) for n in ("edi_messages", "sender_map", "counterparties", "doc_deletions")}
     batch, parsed = receipt_month_batch(i["edi_messages"], i["sender_map"], i["counterparties"], month, company)
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    parsed.persist(StorageLevel.MEMORY_AND_DISK)
     commit_table(S.rejected_messages(parsed), f"{warehouse}/quarantine/receipts_{month}")
-    upsert_into_table(spark, f"{warehouse}/receipts", batch, "doc_no", RECEIPTS)
+    batch = written(batch, f"{warehouse}/batches/receipts_{month}")
     parsed.unpersist()
-    return batch
+    upsert_into_table(batch, f"{warehouse}/receipts", "doc_no", S.MESSAGE_VERSION, i["doc_deletions"], "RECEIPT")
+    return batch.select(*column_names(RECEIPTS))
 
 
 def load_invoice_period(
     spark: SparkSession, root: str, warehouse: str, period: str, sales_org: str = S.SALES_ORG
 ) -> DataFrame:
-    """Monthly invoice load: the period's detail lines of known payers, upserted into the invoice table."""
-    i = {n: read_input(spark, root, n) for n in ("erp_invoice_rows", "erp_billing_items", "counterparties")}
+    """Monthly invoice load: the period's detail lines of known payers, upserted into the invoice table; returns the batch."""
+    i = {n: read_input(spark, root, n) for n in ("erp_invoice_rows", "erp_billing_items", "counterparties", "doc_deletions")}
     batch, typed = invoice_period_batch(i["erp_invoice_rows"], i["erp_billing_items"], i["counterparties"], period, sales_org)
     commit_table(typed.where(~F.col("accepted")).drop("accepted"), f"{warehouse}/quarantine/invoices_{period}")
-    upsert_into_table(spark, f"{warehouse}/invoices", batch, "invoice_no", INVOICES)
-    return batch
+    batch = written(batch, f"{warehouse}/batches/invoices_{period}")
+    upsert_into_table(batch, f"{warehouse}/invoices", "invoice_no", S.EXPORT_VERSION, i["doc_deletions"], "INVOICE")
+    return batch.select(*column_names(INVOICES))
 
 
 # ------------------------------------------------ registration and L/C upkeep
@@ -164,47 +204,20 @@ def save_snapshot(df: DataFrame, warehouse: str, name: str, as_of: str) -> DataF
     return written
 
 
-def export_missing_receipts(recon: DataFrame, warehouse: str) -> tuple[str, DataFrame]:
-    """Write the missing-receipt list as tab-separated text (a new version per run)."""
-    rows = missing_receipts(recon)
-    spark = recon.sparkSession
-    path = next_version_path(spark, f"{warehouse}/missing_receipts")
+def export_missing_receipts(recon: DataFrame, warehouse: str, pattern: str = "") -> tuple[str, DataFrame]:
+    """Write the invoices that lack a receipt as tab-separated text (a new version per run).
+
+    ``pattern`` limits the export to invoice numbers found by a search; an
+    empty one keeps all.
+    """
+    rows = missing_receipts(recon.where(regex_match("invoice_no", pattern)))
+    path = next_version_path(recon.sparkSession, f"{warehouse}/missing_receipts")
     export_tsv(rows, path)
     return path, rows
 
 
 # ------------------------------------------------------------------ daily run
 
-def build_stores(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], DataFrame]:
-    """All six stores and the quarantine, recomputed from the raw tables under ``root``.
-
-    A full rebuild that parses every message again, for when the intake logs
-    are not available; the daily run takes in only new files instead.
-    """
-    raw = {
-        n: read_input(spark, root, n)
-        for n in (
-            "edi_messages", "sender_map", "counterparties", "doc_deletions", "erp_invoice_rows",
-            "erp_billing_items", "erp_lcs", "negotiation_entries", "counterparty_edits",
-        )
-    }
-    # Each message is parsed once; the parsed rows feed both the store and the quarantine.
-    adv_parsed = S.parse_advice_messages(S.advice_messages(raw["edi_messages"])).persist(StorageLevel.MEMORY_AND_DISK)
-    rct_parsed = S.parse_receipt_messages(
-        S.receipt_messages(raw["edi_messages"], raw["sender_map"], raw["counterparties"])
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    stores = {
-        "lc_advices": S.advices_from_parsed(adv_parsed),
-        "receipts": S.receipts_from_parsed(rct_parsed, raw["doc_deletions"]),
-        "invoices": S.invoice_store(raw["erp_invoice_rows"], raw["erp_billing_items"], raw["counterparties"], raw["doc_deletions"]),
-        "registered_lcs": S.registered_lc_store(raw["erp_lcs"]),
-        "negotiations": S.negotiation_store(raw["negotiation_entries"], raw["doc_deletions"]),
-        "counterparties": S.counterparty_store(raw["counterparties"], raw["counterparty_edits"], raw["doc_deletions"]),
-    }
-    rejects = S.quarantine(adv_parsed, rct_parsed)
-    return stores, rejects
-
-
 def daily_reconciliation_run(spark: SparkSession, root: str, warehouse: str, as_of: str) -> DataFrame:
     """Bring every store up to date, rebuild reconciliation, balances and the export, save snapshots.
 
@@ -215,7 +228,7 @@ def daily_reconciliation_run(spark: SparkSession, root: str, warehouse: str, as_
     takes in nothing new and commits tables equal to the last ones. Returns
     the reconciliation as committed.
     """
-    intake = f"{warehouse}/intake/{intake_folder(root)}"
+    intake = state_generation(spark, root, ("edi_messages", *LOGGED_INPUTS), f"{warehouse}/intake/{intake_folder(root)}")
     ingest(spark, root, intake, (PARSED_ADVICES, PARSED_RECEIPTS, *LOGGED_INPUTS))
     stores, rejects = stores_from_logs(spark, root, intake)
     committed: dict[str, DataFrame] = {}
@@ -223,8 +236,10 @@ def daily_reconciliation_run(spark: SparkSession, root: str, warehouse: str, as_
         commit_table(df, f"{warehouse}/{name}")
         committed[name] = read_table(spark, f"{warehouse}/{name}", STORE_TABLES[name])
     commit_table(rejects, f"{warehouse}/quarantine/daily")
+    commit_table(invoice_rejects(spark, root, intake), f"{warehouse}/quarantine/daily_invoices")
     recon = R.reconcile(
-        committed["invoices"], committed["receipts"], committed["registered_lcs"], committed["negotiations"], as_of
+        committed["invoices"], committed["receipts"], committed["registered_lcs"], committed["negotiations"], as_of,
+        unique_keys=True,
     )
     commit_table(recon, f"{warehouse}/reconciliation")
     recon = read_table(spark, f"{warehouse}/reconciliation")

@@ -190,6 +190,10 @@ def rejected_messages(parsed: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------- stores
 
+# Columns that tell which version of a document is newer; written tables keep them.
+MESSAGE_VERSION = ["received_at", "message_seq"]
+EXPORT_VERSION = ["exported_at", "row_seq"]
+
 def advice_messages(messages: DataFrame, company: str = COMPANY) -> DataFrame:
     return spread_for_parsing(select_messages(messages, company, ADVICE_TYPE))
 
@@ -203,8 +207,10 @@ def receipt_messages(
     )
 
 
-def advices_from_parsed(parsed: DataFrame) -> DataFrame:
-    return accepted_versions(parsed, column_names(LC_ADVICES)).select(*column_names(LC_ADVICES))
+def advices_from_parsed(parsed: DataFrame, versions: bool = False) -> DataFrame:
+    """Latest accepted version per advice; ``versions`` keeps the columns that order them."""
+    more = MESSAGE_VERSION if versions else []
+    return accepted_versions(parsed, column_names(LC_ADVICES)).select(*column_names(LC_ADVICES), *more)
 
 
 def advice_store(messages: DataFrame, company: str = COMPANY) -> DataFrame:
@@ -212,10 +218,10 @@ def advice_store(messages: DataFrame, company: str = COMPANY) -> DataFrame:
     return advices_from_parsed(parse_advice_messages(advice_messages(messages, company)))
 
 
-def receipts_from_parsed(parsed: DataFrame, deletions: DataFrame) -> DataFrame:
+def receipts_from_parsed(parsed: DataFrame, deletions: DataFrame, versions: bool = False) -> DataFrame:
     latest = accepted_versions(parsed, column_names(RECEIPTS))
     kept = apply_deletions(latest, "doc_no", "received_at", deletions, "RECEIPT")
-    return kept.select(*column_names(RECEIPTS))
+    return kept.select(*column_names(RECEIPTS), *(MESSAGE_VERSION if versions else []))
 
 
 def receipt_store(
@@ -297,7 +303,7 @@ def invoice_batch(typed_rows: DataFrame, billing_items: DataFrame) -> DataFrame:
     )
     latest = latest_per_key(ok, "invoice_no", ["exported_at", "row_seq"])
     return latest.join(first_billing_items(billing_items), "invoice_no", "left").select(
-        *column_names(INVOICES), "exported_at"
+        *column_names(INVOICES), *EXPORT_VERSION
     )
 
 
@@ -307,11 +313,12 @@ def invoice_store(
     counterparties: DataFrame,
     deletions: DataFrame,
     sales_org: str = SALES_ORG,
+    versions: bool = False,
 ) -> DataFrame:
     """The invoice table: latest export per invoice, billing data attached, deletions applied."""
     batch = invoice_batch(type_invoice_rows(select_invoice_rows(rows, counterparties, None, sales_org)), billing_items)
     kept = apply_deletions(batch, "invoice_no", "exported_at", deletions, "INVOICE")
-    return kept.select(*column_names(INVOICES))
+    return kept.select(*column_names(INVOICES), *(EXPORT_VERSION if versions else []))
 
 
 def type_erp_lcs(erp_lcs: DataFrame) -> DataFrame:

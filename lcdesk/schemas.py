@@ -119,7 +119,6 @@ REGISTERED_LCS = _struct(
 
 NEGOTIATIONS = _struct(("billing_no", S), ("negotiation_date", D))
 
-QUARANTINE = _struct(("message_seq", L), ("msg_type", S), ("sender_id", S), ("reason", S))
 
 STORE_TABLES: dict[str, StructType] = {
     "lc_advices": LC_ADVICES,
@@ -131,14 +130,6 @@ STORE_TABLES: dict[str, StructType] = {
 }
 
 # Primary key of each document table.
-KEYS: dict[str, str] = {
-    "lc_advices": "doc_no",
-    "receipts": "doc_no",
-    "invoices": "invoice_no",
-    "registered_lcs": "lc_no",
-    "negotiations": "billing_no",
-    "counterparties": "biz_no",
-}
 
 
 def column_names(schema: StructType) -> list[str]:

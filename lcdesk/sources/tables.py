@@ -18,12 +18,14 @@ from __future__ import annotations
 import re
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lcdesk.schemas import RAW_TABLES
 
 WAREHOUSE_CONF = "spark.lcdesk.warehouse"
-_VERSION = re.compile(r"^v(\d{6})$")
+_VERSION = re.compile(r"^v(\d+)$")
 
 
 def input_path(root: str, name: str) -> str:
@@ -116,6 +118,11 @@ def next_version_path(spark: SparkSession, table_path: str) -> str:
     return f"{table_path}/v{n:06d}"
 
 
+def written(df: DataFrame, table_path: str) -> DataFrame:
+    """Commit ``df`` as the table's next version and return the rows as read back from it."""
+    return df.sparkSession.read.schema(df.schema).parquet(commit_table(df, table_path))
+
+
 def commit_table(df: DataFrame, table_path: str) -> str:
     """Write ``df`` as the next version of the table and return its path.
 
@@ -151,31 +158,29 @@ def snapshot_table(df: DataFrame, snapshot_root: str, name: str, as_of: str) ->
             continue
         try:
             df.write.mode("errorifexists").parquet(path)
-        except Exception:
-            if path_exists(spark, path):
-                used.add(n)
-                continue
-            raise
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+            used.add(n)  # another writer was faster
+            continue
         return path, spark.read.schema(df.schema).parquet(path)
 
 
 def export_tsv(df: DataFrame, path: str) -> str:
-    """Write UTF-8 tab-separated text with one header row.
+    """Write UTF-8 tab-separated text with one header row in total.
 
     Dates are written ``yyyy-MM-dd`` and nulls as empty fields. The export is
-    a folder written by all tasks in parallel; every part file is a complete
-    tab-separated file with its own header row, so the parts can be handed
-    over one by one or read back together with ``header=True``.
+    a folder written by all tasks in parallel. Its first part holds the header
+    alone, so the parts joined in name order form one file.
     """
+    header = df.sparkSession.createDataFrame([tuple(df.columns)], ", ".join(f"`{c}` string" for c in df.columns)).coalesce(1)
     (
-        df.write.mode("errorifexists")
+        header.union(df.select(*[F.col(f"`{c}`").cast("string") for c in df.columns]))
+        .write.mode("errorifexists")
         .option("sep", "\t")
-        .option("header", True)
         .option("encoding", "UTF-8")
-        .option("dateFormat", "yyyy-MM-dd")
         .option("nullValue", "")
         .option("emptyValue", "")
-        .option("quoteAll", False)
         .csv(path)
     )
     return path

@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from lcdesk.operators.keyed import upsert
 from lcdesk.sources.tables import commit_table, read_table, warehouse_root
-from lcdesk.streaming.sources import stream_checkpoint, stream_id, stream_input
+from lcdesk.streaming.sources import state_generation, stream_checkpoint, stream_id, stream_input
 
 COUNTS = StructType(
     [
@@ -60,6 +60,7 @@ def run_inbox_hourly_counts(
     """
     use_rocksdb_state(spark)
     state = state_root or f"{warehouse_root(spark)}/streams/inbox_hourly_counts/{stream_id(root)}"
+    state = state_generation(spark, root, ["edi_messages"], state)
     table_path = f"{state}/counts"
 
     def merge(batch: DataFrame, batch_id: int) -> None:

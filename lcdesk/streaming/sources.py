@@ -15,21 +15,27 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lcdesk.schemas import RAW_TABLES
-from lcdesk.sources.tables import _fs, input_path, list_names, path_exists
+from lcdesk.sources.tables import _fs, commit_table, input_path, list_names, path_exists, read_table
 
-_BATCH = re.compile(r"^b(\d{9})_(\d{3})$")
+_BATCH = re.compile(r"^b(\d+)_(\d+)$")
+# The file source forgets, and then ignores, files that are this much older than
+# the newest one. Late and re-dated files must count, so it is a century.
+MAX_FILE_AGE = "36500d"
+
+SEEN_FILES = "path string, modified long, size long, generation int"
 
 
 def stream_input(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one raw table as a stream of its Parquet files."""
     path = input_path(root, name)
     fs, p = _fs(spark, path)
-    reader = spark.readStream.schema(RAW_TABLES[name])
+    reader = spark.readStream.schema(RAW_TABLES[name]).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if fs.exists(p) and fs.getFileStatus(p).isFile():
@@ -37,6 +43,38 @@ def stream_input(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.parquet(path)
 
 
+def input_files(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, tuple[int, int]]:
+    """Modification time and size of every file of the named inputs."""
+    found = {}
+    for name in names:
+        fs, p = _fs(spark, input_path(root, name))
+        if fs.exists(p):
+            files = fs.listFiles(p, True)
+            while files.hasNext():
+                f = files.next()
+                found[f.getPath().toString()] = (f.getModificationTime(), f.getLen())
+    return found
+
+
+def state_generation(spark: SparkSession, root: str, names: Iterable[str], state: str) -> str:
+    """Folder for the logs and checkpoints that fit the input files as they are now.
+
+    A file stream knows files by their path and never reads a replaced one
+    again. So the files' times and sizes are recorded with the state; when a known file has
+    changed, the stream starts over in a new folder and reads all files once more. New files alone keep the folder.
+    """
+    now = input_files(spark, root, names)
+    before = read_table(spark, f"{state}/_files")
+    known = {r["path"]: (r["modified"], r["size"], r["generation"]) for r in before.collect()} if before is not None else {}
+    generation = max((g for _, _, g in known.values()), default=0)
+    if not known or any(path in known and known[path][:2] != seen for path, seen in now.items()):
+        generation += 1
+    if not known or any(path not in known or known[path] != (*seen, generation) for path, seen in now.items()):
+        rows = [(path, *seen, generation) for path, seen in now.items()] or [("", 0, 0, generation)]
+        commit_table(spark.createDataFrame(rows, SEEN_FILES).coalesce(1), f"{state}/_files")
+    return f"{state}/g{generation:04d}"
+
+
 def stream_id(*parts: str) -> str:
     """Stable short id for a stream's checkpoint and state folders."""
     return hashlib.sha1("\x00".join(parts).encode("utf-8")).hexdigest()[:16]
@@ -63,10 +101,11 @@ def _batches(spark: SparkSession, log_path: str) -> dict[int, str]:
 def append_batch(df: DataFrame, log_path: str, batch_id: int) -> bool:
     """Write one micro-batch to the log unless it is already there; True when written."""
     spark = df.sparkSession
-    if int(batch_id) in _batches(spark, log_path):
-        return False
     attempt = 0
+    # Only this batch's own folders are looked at, however long the log is.
     while path_exists(spark, f"{log_path}/b{int(batch_id):09d}_{attempt:03d}"):
+        if path_exists(spark, f"{log_path}/b{int(batch_id):09d}_{attempt:03d}/_SUCCESS"):
+            return False
         attempt += 1
     df.write.mode("errorifexists").parquet(f"{log_path}/b{int(batch_id):09d}_{attempt:03d}")
     return True

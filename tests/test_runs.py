@@ -1,11 +1,18 @@
 """Jobs that write: snapshots, monthly loads, the export and the daily run."""
 
 import datetime as dt
+import itertools
+
+import pytest
+from pyspark.sql import functions as F
 
 from lcdesk import jobs
+from lcdesk.plans import reconcile as R
+from lcdesk.plans import reports as P
 from lcdesk.plans import runs as RUN
+from lcdesk.plans import stores as S
 from lcdesk.schemas import INVOICES, STORE_TABLES
-from lcdesk.sources.tables import list_names, read_table
+from lcdesk.sources.tables import list_names, read_table, snapshot_table
 from tests.conftest import data_root
 from tests.frames import assert_same, spark_rows
 
@@ -42,26 +49,85 @@ def test_missing_receipt_export_reads_back(spark, scratch_dir):
     root = f"{data_root()}/sf0.001"
     recon = jobs.reconciliation(jobs.Inputs(spark, root))
     path, rows = RUN.export_missing_receipts(recon, scratch_dir)
-    back = spark.read.option("sep", "\t").option("header", True).csv(path)
-    assert back.columns == ["billing_no", "lc_no", "lc_expiry_date", "invoice_issue_date", "invoice_no"]
-    assert back.count() == rows.count()
+    parts = sorted(n for n in list_names(spark, path) if n.startswith("part-"))
+    lines = [line for n in parts for line in open(f"{path}/{n}", encoding="utf-8").read().splitlines()]
+    names = ["billing_no", "lc_no", "lc_expiry_date", "invoice_issue_date", "invoice_no"]
+    assert lines[0].split("\t") == names and lines.count(lines[0]) == 1
+    back = spark.createDataFrame([tuple(x or None for x in line.split("\t")) for line in lines[1:]], ", ".join(f"{n} string" for n in names))
+    assert back.count() == rows.count() > 0
     expected = {
         r["invoice_no"]: (r["lc_expiry_date"].isoformat() if r["lc_expiry_date"] else None) for r in rows.collect()
     }
     assert {r["invoice_no"]: r["lc_expiry_date"] for r in back.collect()} == expected
 
 
-def test_monthly_reload_changes_nothing(spark, scratch_dir):
+def test_reloading_an_earlier_month_keeps_corrections_and_deletions(spark, scratch_dir):
+    """Messages made up for the test: A is corrected in October, B is deleted by a user."""
+    root = f"{scratch_dir}/raw"
+    source = jobs.Inputs(spark, f"{data_root()}/sf0.01")
+    payers = S.known_payer_sender_ids(source.sender_map, source.counterparties)
+    good = S.parse_receipt_messages(S.messages_for_payers(S.select_messages(source.edi_messages, S.COMPANY, S.RECEIPT_TYPE), payers))
+    seq = good.where("reason is null").orderBy("message_seq").select("message_seq", "doc_no").limit(2).collect()
+    kept = source.edi_messages.where(F.col("message_seq").isin([r["message_seq"] for r in seq])).dropDuplicates(["message_seq"])
+    first = kept.withColumn("message_date", F.to_date(F.lit("2024-09-10"))).withColumn("received_at", F.lit("2024-09-10 08:00:00").cast("timestamp_ntz"))
+    fixed = (
+        first.where(F.col("message_seq") == seq[0]["message_seq"])
+        .withColumn("message_seq", F.lit(10**9).cast("long"))
+        .withColumn("message_date", F.to_date(F.lit("2024-10-10")))
+        .withColumn("received_at", F.lit("2024-10-10 08:00:00").cast("timestamp_ntz"))
+        .withColumn("xml", F.regexp_replace("xml", r"(currency=\"[A-Z]*\"[^>]*>)[^<]*<", "$17<"))
+    )
+    first.unionByName(fixed).coalesce(1).write.parquet(f"{root}/edi_messages.parquet")
+    source.sender_map.write.parquet(f"{root}/sender_map.parquet")
+    source.counterparties.write.parquet(f"{root}/counterparties.parquet")
+    source.doc_deletions.limit(1).select(
+        F.lit(1).cast("long").alias("deletion_seq"), F.lit("receipt").alias("doc_kind"), F.lit(seq[1]["doc_no"]).alias("doc_key"),
+        F.lit("2024-09-20 08:00:00").cast("timestamp_ntz").alias("requested_at"),
+    ).write.parquet(f"{root}/doc_deletions.parquet")
+    wh = f"{scratch_dir}/warehouse"
+    sizes = [RUN.load_receipt_month(spark, root, wh, month).count() for month in ("2024-09", "2024-10", "2024-09")]
+    assert sizes == [2, 1, 2]
+    table = read_table(spark, f"{wh}/receipts").collect()
+    assert [(r["doc_no"], r["message_seq"], str(r["amount"])) for r in table] == [(seq[0]["doc_no"], 10**9, "7.00")]
+
+
+def test_monthly_batches_hold_the_months_latest_versions(spark, scratch_dir):
     root = f"{data_root()}/sf0.01"
-    batch = RUN.load_advice_month(spark, root, scratch_dir, "2024-10")
-    first = spark_rows(read_table(spark, f"{scratch_dir}/lc_advices"))
-    RUN.load_advice_month(spark, root, scratch_dir, "2024-10")
-    second = spark_rows(read_table(spark, f"{scratch_dir}/lc_advices"))
-    cols = list(first[0].keys())
-    assert_same(first, second, cols, "reload")
-    assert_same(first, spark_rows(batch), cols, "batch")
-    months = {r["notification_date"].month for r in first}
-    assert batch.count() == len(first) and months <= {9, 10, 11}
+    i = jobs.Inputs(spark, root)
+    month = F.date_format("message_date", "yyyy-MM") == "2024-10"
+    got = spark_rows(RUN.load_advice_month(spark, root, scratch_dir, "2024-10"))
+    want = spark_rows(S.advice_store(i.edi_messages.where(month)))
+    assert_same(got, want, list(want[0]), "advices")
+    got = spark_rows(RUN.load_receipt_month(spark, root, scratch_dir, "2024-10"))
+    want = spark_rows(S.receipt_store(i.edi_messages.where(month), i.sender_map, i.counterparties, i.doc_deletions.limit(0)))
+    assert_same(got, want, list(want[0]), "receipts")
+
+
+def test_a_failing_snapshot_raises_its_own_error_at_once(spark, scratch_dir):
+    broken = spark.range(1).select(F.raise_error(F.lit("broken row")).alias("x"))
+    with pytest.raises(Exception, match="broken row"):
+        snapshot_table(broken.select(F.col("x").cast("string")), scratch_dir, "t", "2024-10-31")
+    assert len(list_names(spark, scratch_dir)) <= 1
+
+
+def test_the_searched_export_follows_the_pattern(spark, scratch_dir):
+    recon = jobs.reconciliation(jobs.Inputs(spark, f"{data_root()}/sf0.01"))
+    every = {r["invoice_no"] for r in RUN.export_missing_receipts(recon, scratch_dir)[1].collect()}
+    found = {r["invoice_no"] for r in RUN.export_missing_receipts(recon, scratch_dir, "^202409")[1].collect()}
+    assert found == {n for n in every if n.startswith("202409")} and found
+
+
+def test_the_ledger_ends_at_each_balance(spark):
+    i = jobs.Inputs(spark, f"{data_root()}/sf0.01")
+    recon = jobs.reconciliation(i)
+    balances = R.lc_balances(jobs.registered_lcs(i), recon)
+    left = {r["lc_no"]: r["outstanding_amount"] for r in balances.collect()}
+    rows = sorted(P.drawdown_ledger(recon, balances).collect(), key=lambda r: (r["lc_no"], r["draw_no"]))
+    assert rows
+    for lc, group in itertools.groupby(rows, key=lambda r: r["lc_no"]):
+        group = list(group)
+        assert [r["draw_no"] for r in group] == list(range(1, len(group) + 1))
+        assert group[-1]["outstanding_after"] == left[lc]
 
 
 def test_invoice_period_batch_is_a_subset_of_the_store_keys(spark):
@@ -138,15 +204,16 @@ def test_sync_and_refresh_the_stored_registered_table(spark, scratch_dir):
     assert sorted(list_names(spark, f"{scratch_dir}/registered_lcs")) == ["v000001", "v000002", "v000003"]
 
 
-def test_receipt_and_invoice_reloads_change_nothing(spark, scratch_dir):
+def test_invoice_reload_changes_nothing_and_rejects_are_kept(spark, scratch_dir):
     root = f"{data_root()}/sf0.01"
-    for load, table in ((RUN.load_receipt_month, "receipts"), (RUN.load_invoice_period, "invoices")):
-        arg = "2024-10" if table == "receipts" else "202410"
-        batch = load(spark, root, scratch_dir, arg)
-        first = spark_rows(read_table(spark, f"{scratch_dir}/{table}"))
-        load(spark, root, scratch_dir, arg)
-        second = spark_rows(read_table(spark, f"{scratch_dir}/{table}"))
-        cols = list(first[0].keys())
-        assert_same(first, second, cols, table)
-        assert_same(first, spark_rows(batch), cols, f"{table} batch")
-        assert len(first) == len({r[cols[0]] for r in first})
+    RUN.load_invoice_period(spark, root, scratch_dir, "202410")
+    first = spark_rows(read_table(spark, f"{scratch_dir}/invoices"))
+    RUN.load_invoice_period(spark, root, scratch_dir, "202410")
+    second = spark_rows(read_table(spark, f"{scratch_dir}/invoices"))
+    assert_same(first, second, list(first[0]), "invoices")
+    i = jobs.Inputs(spark, root)
+    jobs_rows = RUN.write_invoices(i.erp_invoice_rows, i.erp_billing_items, i.counterparties, i.doc_deletions, scratch_dir)
+    assert_same(spark_rows(jobs_rows), spark_rows(jobs.invoices(i)), jobs_rows.columns, "store")
+    lines = S.select_invoice_rows(i.erp_invoice_rows, i.counterparties).where("trim(issue_date_text) = ''")
+    set_aside = {r["row_seq"] for r in read_table(spark, f"{scratch_dir}/quarantine/invoices").collect()}
+    assert {r["row_seq"] for r in lines.collect()} <= set_aside

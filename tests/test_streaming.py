@@ -79,3 +79,25 @@ def test_stream_sets_rejected_receipts_aside(spark, scratch_dir):
     got = spark_rows(read_table(spark, f"{state}/quarantine"))
     want = [r for r in spark_rows(jobs.message_quarantine(spark, src)) if r["msg_type"] == "LOCRCT"]
     assert_same(got, want, ["message_seq", "msg_type", "sender_id", "reason"], "stream rejects")
+
+
+def test_old_dated_and_replaced_files_count(spark, scratch_dir):
+    src = f"{data_root()}/sf0.001"
+    _split_copy(src, f"{scratch_dir}/staged", ["edi_messages"], parts=3, seed=2)
+    live = f"{scratch_dir}/live/edi_messages.parquet"
+    os.makedirs(live)
+    names = sorted(os.listdir(f"{scratch_dir}/staged/edi_messages.parquet"))
+    tables = [pq.read_table(f"{scratch_dir}/staged/edi_messages.parquet/{n}") for n in names]
+
+    def counts():
+        got = SC.run_inbox_hourly_counts(spark, f"{scratch_dir}/live", f"{scratch_dir}/state")
+        want = SC.hourly_counts(spark.read.schema(RAW_TABLES["edi_messages"]).parquet(live))
+        assert_same(spark_rows(got), spark_rows(want), ["msg_type", "window_start", "messages"])
+
+    pq.write_table(tables[0].slice(0, 5), f"{live}/a.parquet")
+    counts()
+    pq.write_table(tables[1], f"{live}/b.parquet")
+    os.utime(f"{live}/b.parquet", (1_600_000_000, 1_600_000_000))
+    counts()
+    pq.write_table(tables[0], f"{live}/a.parquet")  # a fuller export under the same name
+    counts()
