@@ -55,13 +55,14 @@ def leaf_budgets(leaves: DataFrame, depth: int, weights: Mapping[tuple[str, ...]
     """
     pairs = [F.lit(x) for path, w in weights.items() for x in (_SEPARATOR.join(path), float(w))]
     held = leaves.withColumn("capacity", F.col("tokens").cast("double") * epochs)
-    level = held.agg(F.least(F.sum("capacity"), F.lit(float(tokens))).alias("budget")).select(F.lit("").alias("p0"), "budget")
-    held = held.withColumn("p0", F.lit(""))
+    root = min(float(tokens), held.agg(F.sum("capacity")).first()[0] or 0.0)
+    held, level = held.withColumn("p0", F.lit("")), None
     for d in range(1, depth + 1):
         node, parent = f"p{d}", f"p{d - 1}"
         weight = F.coalesce(F.create_map(*pairs)[F.col(node)], F.lit(1.0)) if pairs else F.lit(1.0)
         children = held.groupBy(parent, node).agg(F.sum("capacity").alias("capacity")).withColumn("weight", weight)
-        divided = divide(children.join(level.withColumnRenamed("budget", "given"), parent), parent, "given", "capacity", "weight", node)
+        given = children.join(level.withColumnRenamed("budget", "given"), parent) if level else children.withColumn("given", F.lit(root))
+        divided = divide(given, parent, "given", "capacity", "weight", node)
         level = divided.select(node, "budget")
     return leaves.join(level, f"p{depth}")
 
