@@ -30,7 +30,7 @@ def test_no_cross_products(spark, no_broadcast, name):
 
 
 def test_each_receipt_is_parsed_once(spark, no_broadcast):
-    plan = _plan(jobs.invoice_reconciliation(spark, f"{data_root()}/sf0.001"))
+    plan = _plan(jobs.reconciliation(jobs.Inputs(spark, f"{data_root()}/sf0.001")))
     assert plan.count("ArrowEvalPython") == 1
 
 
