@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lcdesk.functions.columns import month_bounds
+from lcdesk.plans import followup as FU
 from lcdesk.plans import identity as IG
 from lcdesk.plans import inbox as I
 from lcdesk.plans import reconcile as R
@@ -299,6 +300,38 @@ def monthly_negotiated_volume(spark: SparkSession, root: str, as_of: str = AS_OF
     return P.monthly_negotiated_volume(reconciliation(Inputs(spark, root), as_of))
 
 
+# ------------------------------------------------------------------ follow-up
+
+def action_requests(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Write, per sales representative, which L/Cs buyers must extend and which receipts they must issue."""
+    i = Inputs(spark, root)
+    buyers = FU.lc_buyers(advice_store(spark, root), counterparty_store(spark, root))
+    return FU.write_action_requests(written_reconciliation(i, as_of), buyers, warehouse_root(spark))
+
+
+def orphan_receipt_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The invoice that each receipt with an empty or mistyped invoice number may belong to."""
+    rct, inv = receipt_store(spark, root), invoice_store(spark, root)
+    return FU.orphan_receipt_matches(P.orphan_receipts(rct, inv), rct, inv)
+
+
+def holiday_due_dates(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Negotiation due dates and statuses with bank holidays, beside those of the Monday-Friday rule."""
+    i = Inputs(spark, root)
+    return FU.holiday_due_dates(written_reconciliation(i, as_of), i.business_calendar, as_of)
+
+
+def reconciliation_history(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    """Write the reconciliation as it stood at each month end of a year, to show how the backlog developed."""
+    i, wh = Inputs(spark, root), warehouse_root(spark)
+    parsed = S.parse_receipt_messages(S.receipt_messages(i.edi_messages, i.sender_map, i.counterparties))
+    history = FU.reconciliation_history(
+        written(parsed, f"{wh}/parsed_receipts"), i.erp_invoice_rows, i.erp_billing_items, i.erp_lcs,
+        i.negotiation_entries, i.doc_deletions, i.counterparties, FU.month_ends(year),
+    )
+    return written(history, f"{wh}/reconciliation_history")
+
+
 # ------------------------------------------------------------ balance reports
 
 def applicant_exposure(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -449,6 +482,12 @@ def registration_rejects(spark: SparkSession, root: str) -> DataFrame:
     return G.registration_requests(advices(i), counterparties(i), i.port_requests)[1]
 
 
+def registration_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Registered L/Cs that disagree with the bank's latest advice, to correct the ERP record."""
+    i = Inputs(spark, root)
+    return G.audit_registrations(advices(i), registered_lcs(i))
+
+
 def registered_lc_sync(spark: SparkSession, root: str, cutoff: str = "2024-07-01") -> DataFrame:
     """The registered table as extracted before a cutoff, plus advised L/Cs it lacks."""
     i = Inputs(spark, root)

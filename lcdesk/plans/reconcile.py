@@ -119,12 +119,16 @@ def join_documents(
     return j
 
 
-def due_date(expiry: Column, receipt_date: Column) -> Column:
-    """Earlier of L/C expiry and the receipt deadline; expiry alone without a receipt; null without an L/C."""
+def due_date(expiry: Column, receipt_date: Column, deadline: Column | None = None) -> Column:
+    """Earlier of L/C expiry and the receipt deadline; expiry alone without a receipt; null without an L/C.
+
+    Without ``deadline`` it is the fifth Monday-Friday day after the receipt date.
+    """
+    deadline = negotiation_deadline(receipt_date) if deadline is None else deadline
     return (
         F.when(expiry.isNull(), F.lit(None).cast("date"))
         .when(receipt_date.isNull(), expiry)
-        .otherwise(F.least(expiry, negotiation_deadline(receipt_date)))
+        .otherwise(F.least(expiry, deadline))
     )
 
 
@@ -134,9 +138,10 @@ def negotiation_status(
     receipt_invoice_no: Column,
     receipt_date: Column,
     as_of: Column,
+    deadline: Column | None = None,
 ) -> Column:
-    """The first of the six ordered status codes that applies."""
-    deadline = negotiation_deadline(receipt_date)
+    """The first of the six ordered status codes that applies; ``deadline`` as in :func:`due_date`."""
+    deadline = negotiation_deadline(receipt_date) if deadline is None else deadline
     return (
         F.when(negotiation_date.isNotNull(), F.lit(NEGOTIATED))
         .when(expiry.isNull() | (expiry < as_of), F.lit(LC_EXPIRED))

@@ -128,3 +128,20 @@ def refresh_registered_lcs(target: DataFrame, lc_nos: DataFrame, erp_lcs: DataFr
     """Add or replace the named L/Cs from their latest extraction; absent ones leave the target as is."""
     fresh = latest_erp_lcs(erp_lcs.join(lc_nos.select("lc_no").distinct(), "lc_no", "left_semi"))
     return upsert(target.select(*column_names(REGISTERED_LCS)), fresh, "lc_no")
+
+
+def audit_registrations(advices: DataFrame, registered_lcs: DataFrame) -> DataFrame:
+    """Registered L/Cs that differ from their latest advice in currency, amount, a date or the partial-shipment rule.
+
+    A null differs from any value but not from another null. L/Cs found on one side only are left out.
+    """
+    compared = ["currency", "amount", "open_date", "delivery_date", "expiry_date", "partial_prohibited"]
+    versions = advices.where(F.col("lc_no").isNotNull()).withColumn("partial_prohibited", partial_prohibited("partial_code"))
+    latest = latest_per_key(versions.select("lc_no", "doc_no", "notification_date", *compared), "lc_no", ["notification_date", "doc_no"])
+    advised = latest.select("lc_no", F.col("doc_no").alias("advice_doc_no"), *[F.col(c).alias(f"advised_{c}") for c in compared])
+    registered = registered_lcs.select("lc_no", *[F.col(c).alias(f"registered_{c}") for c in compared])
+    differs = F.lit(False)
+    for c in compared:
+        differs = differs | ~F.col(f"advised_{c}").eqNullSafe(F.col(f"registered_{c}"))
+    pairs = [f"{side}_{c}" for c in compared for side in ("advised", "registered")]
+    return advised.join(registered, "lc_no").where(differs).select("lc_no", "advice_doc_no", *pairs)

@@ -77,6 +77,8 @@ COUNTERPARTY_EDITS = _struct(
 
 SENDER_MAP = _struct(("applicant_code", S), ("sender_id", S))
 
+BUSINESS_CALENDAR = _struct(("date", D), ("is_business_day", B))
+
 RAW_TABLES: dict[str, StructType] = {
     "edi_messages": EDI_MESSAGES,
     "erp_invoice_rows": ERP_INVOICE_ROWS,
@@ -88,6 +90,7 @@ RAW_TABLES: dict[str, StructType] = {
     "counterparties": COUNTERPARTIES,
     "counterparty_edits": COUNTERPARTY_EDITS,
     "sender_map": SENDER_MAP,
+    "business_calendar": BUSINESS_CALENDAR,
 }
 
 # ------------------------------------------------------------ document tables

@@ -123,14 +123,16 @@ def written(df: DataFrame, table_path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(commit_table(df, table_path))
 
 
-def commit_table(df: DataFrame, table_path: str) -> str:
+def commit_table(df: DataFrame, table_path: str, partition_by: str | None = None) -> str:
     """Write ``df`` as the next version of the table and return its path.
 
+    With ``partition_by`` each value of that column gets a folder of its own.
+
     The write is a single Spark job: tasks retry on lost executors, and a job
     that dies leaves no ``_SUCCESS`` marker, so readers keep the old version.
     """
     path = next_version_path(df.sparkSession, table_path)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
     return path
 
 
