@@ -47,7 +47,7 @@ def test_each_representative_gets_a_list(spark):
     apart = read_table(spark, f"{folder}/unassigned")
     assert lists.count() + apart.count() == requests.count()
     assert apart.where("sales_rep is not null").count() == 0
-    # A representative whose name is spelled in two ways has one id and gets one list.
+    # The id names the list, also where two names share it.
     assert lists.where("representative <> coalesce(nullif(sales_rep_id, ''), sales_rep)").count() == 0
     assert lists.select("representative").distinct().count() > 1
 
