@@ -10,7 +10,8 @@ invoice before its due date:
 * whether a receipt exists, days from tax invoice to receipt, receipt on a weekend,
 * the four receipt match checks,
 * days from invoice issue to L/C expiry,
-* the buyer's share of late invoices among past invoices (smoothed toward the overall rate).
+* the buyer's share of late invoices among past invoices (smoothed toward the overall rate). In
+  training, an invoice's own outcome is left out of it, as it is unknown when an invoice is scored.
 
 Open invoices (not negotiated, due date not yet passed) get ``risk_score``,
 the predicted probability of being late.
@@ -48,8 +49,12 @@ def invoice_outcomes(recon: DataFrame, registered_lcs: DataFrame, as_of: str) ->
     return r.withColumn("known", known).withColumn("late", F.when(known, late.cast("double")))
 
 
-def _features(rows: DataFrame, buyer_rates: DataFrame, base_rate: F.Column) -> DataFrame:
-    j = rows.join(buyer_rates, rows["applicant_code"].eqNullSafe(buyer_rates["__app"]), "left")
+def _features(rows: DataFrame, outcomes: DataFrame, base_rate: float, counted: bool = False) -> DataFrame:
+    """Rows with the model's features; ``counted`` says that ``outcomes`` count these rows too."""
+    j = rows.join(outcomes, rows["applicant_code"].eqNullSafe(outcomes["__app"]), "left")
+    others_late = F.col("__late") - (F.col("late") if counted else F.lit(0.0))
+    others = F.col("__n") - F.lit(int(counted))
+    buyer_rate = (others_late + F.lit(SMOOTHING * base_rate)) / (others + F.lit(SMOOTHING))
 
     def f(c):
         return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
@@ -68,20 +73,19 @@ def _features(rows: DataFrame, buyer_rates: DataFrame, base_rate: F.Column) -> D
         f("amount_match").alias("amount_match_f"),
         f("invoice_no_match").alias("invoice_no_match_f"),
         F.coalesce(F.datediff("lc_expiry_date", "invoice_issue_date"), F.lit(0)).cast("double").alias("days_to_expiry"),
-        F.coalesce(F.col("__rate"), base_rate).alias("buyer_late_rate"),
-    ).drop("__app", "__rate")
+        F.coalesce(buyer_rate, F.lit(base_rate)).alias("buyer_late_rate"),
+    ).drop("__app", "__late", "__n")
 
 
-def buyer_late_rates(known: DataFrame, base_rate: float) -> DataFrame:
-    return known.groupBy(F.col("applicant_code").alias("__app")).agg(
-        ((F.sum("late") + F.lit(SMOOTHING * base_rate)) / (F.count(F.lit(1)) + F.lit(SMOOTHING))).alias("__rate")
-    )
+def buyer_outcomes(known: DataFrame) -> DataFrame:
+    """Past invoices of each buyer, and how many of them were late."""
+    return known.groupBy(F.col("applicant_code").alias("__app")).agg(F.sum("late").alias("__late"), F.count(F.lit(1)).alias("__n"))
 
 
 def train_late_model(known: DataFrame, base_rate: float):
-    """Fit the pipeline on past invoices (``late`` label)."""
-    rates = buyer_late_rates(known, base_rate)
-    data = _features(known, rates, F.lit(base_rate))
+    """Fit the pipeline on past invoices (``late`` label); also returns the buyers' outcomes."""
+    outcomes = buyer_outcomes(known)
+    data = _features(known, outcomes, base_rate, counted=True)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw_features", handleInvalid="keep"),
@@ -89,7 +93,7 @@ def train_late_model(known: DataFrame, base_rate: float):
             LogisticRegression(featuresCol="features", labelCol="late", maxIter=50, regParam=0.01),
         ]
     )
-    return pipeline.fit(data), rates
+    return pipeline.fit(data), outcomes
 
 
 def late_negotiation_risk(recon: DataFrame, registered_lcs: DataFrame, as_of: str) -> DataFrame:
@@ -107,6 +111,6 @@ def late_negotiation_risk(recon: DataFrame, registered_lcs: DataFrame, as_of: st
     if n == 0 or late in (0.0, float(n)):
         # One outcome only: nothing to learn, every open invoice carries the observed rate.
         return open_rows.select(*cols, F.lit(base).alias("risk_score"))
-    model, rates = train_late_model(known, base)
-    scored = model.transform(_features(open_rows, rates, F.lit(base)))
+    model, outcomes = train_late_model(known, base)
+    scored = model.transform(_features(open_rows, outcomes, base))
     return scored.select(*cols, vector_to_array(F.col("probability"))[1].alias("risk_score"))

@@ -39,6 +39,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 WELL_FORMED = "well_formed"
+PARSE_PARTITIONS_CONF = "spark.lcdesk.parsePartitions"
 
 
 @dataclass(frozen=True)
@@ -170,19 +171,17 @@ def read_xml_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def spread_for_parsing(docs: DataFrame) -> DataFrame:
-    """Round-robin documents over all cores when the scan yields fewer partitions than cores.
+    """Deal the documents round-robin to as many partitions as ``spark.lcdesk.parsePartitions`` says.
 
-    Parsing is CPU-bound Python, so one large unsplittable file would
-    otherwise be parsed by a single task. Inputs that already arrive in at
-    least as many partitions as there are cores (the normal case for a large
-    table) are left as they are, with no shuffle. Streams are left alone.
+    Without the setting, documents are parsed in the partitions they are read
+    in, with no shuffle. That suits tables of many files. Set it where the inbox
+    arrives as one large file with few row groups, which would otherwise be
+    parsed by a few tasks. Streams are left alone.
     """
-    if docs.isStreaming:
+    partitions = docs.sparkSession.conf.get(PARSE_PARTITIONS_CONF, None)
+    if docs.isStreaming or not partitions:
         return docs
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < cores:
-        return docs.repartition(cores)
-    return docs
+    return docs.repartition(int(partitions))
 
 
 # Field locators of an L/C advice (LOCADV).

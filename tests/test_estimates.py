@@ -81,10 +81,14 @@ def test_risk_model_beats_chance_on_held_out_invoices(spark):
     )
     train, test = frame.randomSplit([0.7, 0.3], seed=3)
     base = train.agg(F.avg("late")).first()[0]
-    model, rates = risk.train_late_model(train, base)
-    scored = model.transform(risk._features(test, rates, F.lit(base)))
+    model, outcomes = risk.train_late_model(train, base)
+    scored = model.transform(risk._features(test, outcomes, base))
     auc = BinaryClassificationEvaluator(labelCol="late", rawPredictionCol="rawPrediction").evaluate(scored)
     assert auc > 0.75
+    # In training, an invoice's own outcome is no part of its buyer's rate.
+    one = frame.where("late = 1").limit(1).withColumn("applicant_code", F.lit("only once"))
+    rate = risk._features(one, risk.buyer_outcomes(one), base, counted=True).first()["buyer_late_rate"]
+    assert abs(rate - base) < 1e-9
 
 
 def test_risk_scores_open_invoices_only(spark):

@@ -1,9 +1,11 @@
 """Physical plans of the core jobs: no cross products, one parse per document, pruned scans."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from lcdesk import jobs
 from lcdesk.plans import reconcile as R
+from lcdesk.schemas import INVOICES, STORE_TABLES
 from tests.conftest import data_root
 
 
@@ -52,3 +54,34 @@ def test_inbox_counts_do_not_read_the_documents(spark):
     plan = _plan(jobs.inbox_state_summary(spark, f"{data_root()}/sf0.001"))
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "xml" not in scan[scan.find("ReadSchema"):]
+
+
+def test_an_lc_with_most_invoices_is_split_over_tasks(spark, scratch_dir):
+    # Invoices made up for the test: four in five name one L/C.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    n = F.col("id").cast("string")
+    made = {"invoice_no": n, "billing_no": n, "lc_no": F.when(F.col("id") % 5 > 0, F.lit("hot")).otherwise(n)}
+    columns = [made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in INVOICES.fields]
+    spark.range(20_000).select(*columns).write.parquet(f"{scratch_dir}/invoices")
+    lcs = [F.when(F.lit(f.name == "lc_no"), F.when(F.col("id") == 1, "hot").otherwise(n)).cast(f.dataType).alias(f.name) for f in STORE_TABLES["registered_lcs"].fields]
+    spark.range(2_000).select(*lcs).write.parquet(f"{scratch_dir}/lcs")
+    receipts, negotiations = (spark.createDataFrame([], STORE_TABLES[t]) for t in ("receipts", "negotiations"))
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        recon = R.reconcile(
+            spark.read.parquet(f"{scratch_dir}/invoices"), receipts, spark.read.parquet(f"{scratch_dir}/lcs"), negotiations, "2024-10-31", unique_keys=True
+        )
+        assert len(recon.collect()) == 20_000
+        assert "skew=true" in _plan(recon)
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

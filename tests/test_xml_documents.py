@@ -114,11 +114,13 @@ def test_read_xml_files(spark, scratch_dir):
     }
 
 
-def test_parsing_is_spread_only_over_an_under_partitioned_input(spark):
-    from lcdesk.sources.xml_documents import spread_for_parsing
-
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread_for_parsing(one).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores + 3)
-    assert spread_for_parsing(many) is many
+def test_documents_are_spread_for_parsing_only_on_request(spark):
+    from lcdesk.sources.xml_documents import PARSE_PARTITIONS_CONF, spread_for_parsing
+
+    docs = spark.range(100).coalesce(1)
+    assert spread_for_parsing(docs) is docs
+    spark.conf.set(PARSE_PARTITIONS_CONF, "5")
+    try:
+        assert spread_for_parsing(docs).rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.unset(PARSE_PARTITIONS_CONF)
