@@ -6,10 +6,11 @@ probably near each other. The first graph comes from random hyperplanes: vectors
 on the same sides of many of them are neighbours in sorted order. Rounds go on until hardly
 any list changes. Links are pairs with at least the wanted cosine.
 
-A list that is full of links may hide more of them. All links of a vector lie in its own
-connected component, so the lists are enlarged to the whole component: its vectors
-are compared tile by tile, and links are counted there instead of being written out. An audit compares a
-sample with all vectors; if too many links are missing, more hyperplanes are tried.
+A list that is full of links may hide more of them, in the vector's own connected component and in
+others. A link that no list shows has a full list at both ends. So each component gets a ball around its
+vectors with full lists, and components whose balls are near enough for a link share an area. The vectors of an
+area are compared tile by tile; links are counted there instead of being written out, and join components. An audit
+compares a sample with all vectors; if too many links are missing, more hyperplanes are tried.
 
 Equal vectors are compared once, however many rows share them.
 """
@@ -111,30 +112,78 @@ def descend(items: DataFrame, graph: DataFrame, k: int, floor: float) -> DataFra
     return nearest(graph.unionByName(found), k)
 
 
-def count_links(items: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
-    """For each ``node`` of a component: ``links``, how many rows of other vectors are linked with it."""
-    members = saved(items.join(roots, "node").select("root", "node", "copies", "vector"))
-    tiles = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))
+def in_tiles(members: DataFrame, group: str) -> DataFrame:
+    """Rows dealt by ``group``, ``low`` and ``high``, so that every two tiles of a group meet; ``tile`` is a row's own."""
+    tiles = members.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))
     tile = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
-    placed = join_small(members, saved(tiles), ["root"]).withColumn("tile", tile)
-    # A tile meets every tile of its component: as the row tile and as the column tile.
-    other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    spread = placed.select("root", "node", "copies", "vector", "tile", other.alias("other"))
+    placed = join_small(members, saved(tiles), [group]).withColumn("tile", tile)
+    # A tile meets every tile of its group: as the row tile and as the column tile.
+    spread = placed.select(*members.columns, "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
     pair = [F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")]
-    keys = ["root", "low", "high"]
+    keys = [group, "low", "high"]
+    return spread.select(*members.columns, "tile", *pair).repartition(*keys).sortWithinPartitions(*keys)
+
+
+def least_reached(linked: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix, the smallest ``root`` of the rows that it leads to."""
+    while len(root) and (root != root[0]).any():
+        least = np.minimum(root, np.where(linked, root, np.iinfo(np.int64).max).min(axis=1))
+        if (least == root).all():
+            break
+        root = least
+    return root
+
+
+def shared_areas(items: DataFrame, graph: DataFrame, roots: DataFrame, threshold: float, k: int) -> DataFrame:
+    """``node``, ``root`` and ``area``: components that hidden links may join are in one area."""
+    full = graph.where(F.col("cosine") >= threshold).groupBy(F.col("a").alias("node")).count().where(F.col("count") >= k)
+    members = saved(full.select("node").join(roots, "node").join(items.select("node", "label", "vector"), "node"))
+    centres = saved(members.groupBy("root").agg(F.min_by("vector", "node").alias("centre"), F.min("label").alias("label")))
+
+    @F.pandas_udf("double")
+    def angle(vectors: pd.Series, centres: pd.Series) -> pd.Series:
+        if not len(vectors):
+            return pd.Series([], dtype=float)
+        return pd.Series(np.arccos(np.clip((units(vectors) * units(centres)).sum(axis=1), -1, 1)))
+
+    radii = join_small(members.select("root", "vector"), centres, ["root"]).groupBy("root").agg(F.max(angle("vector", "centre")).alias("radius"))
+    balls = saved(centres.join(radii, "root").withColumnRenamed("root", "node"))
+    reach = np.arccos(threshold) + 1e-6  # more than rounding can take away
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_groups(batches, ["label", "low", "high"]):
+            x, node, radius = units(rows["centre"]), rows["node"].to_numpy(), rows["radius"].to_numpy()
+            near = np.arccos(np.clip(x @ x.T, -1, 1)) <= radius[:, None] + radius[None, :] + reach
+            yield pd.DataFrame({"a": node, "b": least_reached(near, node)})
+
+    areas = connected_components(in_tiles(balls, "label").mapInPandas(compare, "a bigint, b bigint"))
+    areas = saved(areas.select(F.col("node").alias("root"), F.col("root").alias("area")))
+    return join_small(roots, areas, ["root"], "left").select("node", "root", F.coalesce("area", "root").alias("area"))
+
+
+def count_links(items: DataFrame, placed: DataFrame, threshold: float) -> DataFrame:
+    """``node``, ``root`` and ``links`` of each linked vector: how many rows of other vectors of its area are linked with it.
+
+    Links between components join them; ``root`` is the smallest node of the joined one.
+    """
+    members = saved(items.join(placed, "node").select("area", "root", "node", "copies", "vector"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in whole_groups(batches, keys):
-            x, node, copies = units(rows["vector"]), rows["node"].to_numpy(), rows["copies"].to_numpy()
+        for rows in whole_groups(batches, ["area", "low", "high"]):
+            x, root, copies = units(rows["vector"]), rows["root"].to_numpy(), rows["copies"].to_numpy()
             linked = x @ x.T >= threshold
             np.fill_diagonal(linked, False)
             if rows["low"].iloc[0] != rows["high"].iloc[0]:  # pairs within a tile are counted in its own group
                 tiles = rows["tile"].to_numpy()
                 linked &= tiles[:, None] != tiles[None, :]
-            yield pd.DataFrame({"node": node, "links": linked @ copies})
+            yield pd.DataFrame({"node": rows["node"].to_numpy(), "root": root, "links": linked @ copies, "reached": least_reached(linked, root)})
 
-    dealt = spread.select("root", "node", "copies", "vector", "tile", *pair).repartition(*keys).sortWithinPartitions(*keys)
-    return dealt.mapInPandas(compare, "node bigint, links bigint").groupBy("node").agg(F.sum("links").alias("links"))
+    compared = in_tiles(members, "area").mapInPandas(compare, "node bigint, root bigint, links bigint, reached bigint")
+    reached = F.collect_set(F.when(F.col("reached") != F.col("root"), F.col("reached"))).alias("reached")
+    counted = saved(compared.groupBy("node", "root").agg(F.sum("links").alias("links"), reached).where("links > 0"))
+    joined = connected_components(counted.select(F.col("root").alias("a"), F.explode("reached").alias("b")))
+    joined = saved(joined.select(F.col("node").alias("root"), F.col("root").alias("joined")))
+    return join_small(counted, joined, ["root"], "left").select("node", F.coalesce("joined", "root").alias("root"), "links")
 
 
 def audit(items: DataFrame, counted: DataFrame, threshold: float, seed: int = 3) -> float:
@@ -187,10 +236,10 @@ def near_duplicates(
             if changed <= 0.001 * total:
                 break
         roots = saved(connected_components(graph.where(F.col("cosine") >= threshold).select("a", "b")))
-        counted = saved(count_links(items, roots, threshold))
+        counted = saved(count_links(items, shared_areas(items, graph, roots, threshold, k), threshold))
         if audit(items, counted, threshold) >= recall:
             break
-    named = saved(items.join(roots, "node", "left").join(counted, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    named = saved(items.join(counted, "node", "left").withColumn("root", F.coalesce("root", "node")))
     found = named.where((F.col("copies") > 1) | F.col("links").isNotNull())
     found = saved(found.select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), "root"))
     out = join_small(rows.withColumn("usable", usable), found, ["label", "vector"], "left")

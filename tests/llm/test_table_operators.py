@@ -194,6 +194,19 @@ def test_revisits_equal_a_plain_search(spark):
             assert got[i]["resolution"] == "unvalidated" and got[i]["payload_record_id"] == stored[0]
 
 
+def assert_all_pairs(got, good):
+    """Links and components in ``got`` equal those of a comparison of all ``good`` rows."""
+    unit = np.array([q[1] for q in good])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98) & np.equal.outer([q[2] for q in good], [q[2] for q in good])
+    np.fill_diagonal(links, False)
+    assert [got[q[0]]["n_links"] for q in good] == links.sum(axis=1).tolist()
+    root = np.arange(len(good))
+    for _ in range(len(good)):
+        root = np.minimum(root, np.where(links, root[None, :], len(good)).min(axis=1))
+    assert [got[q[0]]["component_id"] for q in good] == [good[i][0] for i in root]
+
+
 @pytest.mark.parametrize("tile", [256, 7])
 def test_neighbours_equal_all_pairs(spark, monkeypatch, tile):
     monkeypatch.setattr(neighbours, "TILE", tile)
@@ -205,15 +218,21 @@ def test_neighbours_equal_all_pairs(spark, monkeypatch, tile):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").withColumn("node", F.lit("x"))
     got = {g["vec_id"]: g for g in neighbours.near_duplicates(df).collect()}
     assert len(got) == len(rows)
-    good = [q for q in rows if q[0] < 202]
-    unit = np.array([q[1] for q in good])
-    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-    links = (unit @ unit.T >= 0.98) & np.equal.outer([q[2] for q in good], [q[2] for q in good])
-    np.fill_diagonal(links, False)
-    assert [got[q[0]]["n_links"] for q in good] == links.sum(axis=1).tolist()
-    root = np.arange(len(good))
-    for _ in range(len(good)):
-        root = np.minimum(root, np.where(links, root[None, :], len(good)).min(axis=1))
-    assert [got[q[0]]["component_id"] for q in good] == [good[i][0] for i in root]
+    assert_all_pairs(got, [q for q in rows if q[0] < 202])
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(202, 209))
     assert neighbours.near_duplicates(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("tile", [256, 7])
+def test_tight_groups_with_links_between_them_are_one_component(spark, monkeypatch, tile):
+    monkeypatch.setattr(neighbours, "TILE", tile)
+    r = np.random.default_rng(5)
+    turn = np.arccos(0.985)
+    centres = np.zeros((3, 16))
+    centres[0, 0], centres[1, :2], centres[2, 2] = 1, (np.cos(turn), np.sin(turn)), 1
+    x = np.repeat(centres, 30, axis=0) + 0.002 * r.standard_normal((90, 16))
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(x)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {g["vec_id"]: g for g in neighbours.near_duplicates(df).collect()}
+    assert_all_pairs(got, rows)
+    assert [i for i in got if got[i]["kept"]] == [0, 60]
