@@ -10,7 +10,8 @@ A list that is full of links may hide more of them, in the vector's own connecte
 others. A link that no list shows has a full list at both ends. So each component gets a ball around its
 vectors with full lists, and components whose balls are near enough for a link share an area. The vectors of an
 area are compared tile by tile; links are counted there instead of being written out, and join components. An audit
-compares a sample with all vectors; if too many links are missing, more hyperplanes are tried.
+compares a sample with all vectors; if too many links are missing, more hyperplanes are tried. If that does not
+help, or links are too rare for the audit to tell, all vectors with equal labels are compared.
 
 Equal vectors are compared once, however many rows share them.
 """
@@ -29,8 +30,10 @@ from lcdesk.llm.components import connected_components
 
 #: Vectors on one side of a tile.
 TILE = 256
-#: Vectors that the audit compares with all others.
-AUDIT = 1_000
+#: Vectors that the audit compares with all others at first, and at most.
+AUDIT, AUDIT_MOST = 1_000, 16_000
+#: Linked vectors that a sample must have to tell the recall, unless it holds all vectors.
+AUDIT_LINKED = 50
 
 
 def units(vectors: pd.Series) -> np.ndarray:
@@ -114,7 +117,10 @@ def descend(items: DataFrame, graph: DataFrame, k: int, floor: float) -> DataFra
 
 def in_tiles(members: DataFrame, group: str) -> DataFrame:
     """Rows dealt by ``group``, ``low`` and ``high``, so that every two tiles of a group meet; ``tile`` is a row's own."""
-    tiles = members.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))
+    # Every row is copied once for each tile, so groups of more than 16 tiles get tiles of up to four times the size.
+    count = F.count(F.lit(1))
+    tiles = F.greatest(F.least(F.ceil(count / TILE), F.lit(16)), F.ceil(count / (4 * TILE)))
+    tiles = members.groupBy(group).agg(tiles.cast("int").alias("tiles"))
     tile = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
     placed = join_small(members, saved(tiles), [group]).withColumn("tile", tile)
     # A tile meets every tile of its group: as the row tile and as the column tile.
@@ -186,25 +192,42 @@ def count_links(items: DataFrame, placed: DataFrame, threshold: float) -> DataFr
     return join_small(counted, joined, ["root"], "left").select("node", F.coalesce("joined", "root").alias("root"), "links")
 
 
-def audit(items: DataFrame, counted: DataFrame, threshold: float, seed: int = 3) -> float:
-    """Share of the true links that were found, over a sample of vectors compared with all vectors."""
-    chosen = items.orderBy(F.xxhash64(F.lit(seed), "node"), "node").limit(AUDIT).select("node", "label", "vector").toPandas()
-    if not len(chosen):
-        return 1.0
-    x, node, label = units(chosen["vector"]), chosen["node"].to_numpy(), chosen["label"].to_numpy()
+def audit(items: DataFrame, counted: DataFrame, threshold: float, seed: int = 3) -> float | None:
+    """Mean share of its true links that was found for a linked vector, over a sample compared with all vectors.
+
+    The sample grows until it has enough linked vectors. None if even the largest one has too few to tell.
+    """
+    size = AUDIT
+    while size <= AUDIT_MOST:
+        chosen = items.orderBy(F.xxhash64(F.lit(seed), "node"), "node").limit(size).select("node", "label", "vector").toPandas()
+        true = saved(true_links(items, chosen, threshold))
+        share = F.least(F.lit(1.0), F.coalesce("links", F.lit(0)) / F.col("true_links"))
+        linked, recall = true.join(counted, "node", "left").agg(F.count(F.lit(1)), F.avg(share)).first()
+        if linked >= AUDIT_LINKED or len(chosen) < size:
+            return recall if linked else 1.0
+        size *= 4
+    return None
+
+
+def true_links(items: DataFrame, chosen: pd.DataFrame, threshold: float) -> DataFrame:
+    """``node`` and ``true_links`` of the ``chosen`` vectors that are linked with any other."""
+    node, label = chosen["node"].to_numpy(), chosen["label"].to_numpy()
+    x = units(chosen["vector"]) if len(chosen) else np.zeros((0, 0))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         links = np.zeros(len(x), np.int64)
         for rows in batches:
-            if len(rows):
-                near = (x @ units(rows["vector"]).T >= threshold) & (label[:, None] == rows["label"].to_numpy()[None, :])
-                near &= node[:, None] != rows["node"].to_numpy()[None, :]
-                links += near @ rows["copies"].to_numpy()
+            if not len(rows):
+                continue
+            y, others, labels, copies = units(rows["vector"]), rows["node"].to_numpy(), rows["label"].to_numpy(), rows["copies"].to_numpy()
+            for start in range(0, len(x), AUDIT):
+                part = slice(start, start + AUDIT)
+                near = (x[part] @ y.T >= threshold) & (label[part, None] == labels[None, :]) & (node[part, None] != others[None, :])
+                links[part] += near @ copies
         yield pd.DataFrame({"node": node, "links": links})[links > 0]
 
-    true = items.select("node", "label", "vector", "copies").mapInPandas(compare, "node bigint, links bigint").groupBy("node").agg(F.sum("links").alias("true_links"))
-    both = saved(true).join(counted, "node", "left").agg(F.sum(F.coalesce("links", F.lit(0))), F.sum("true_links")).first()
-    return both[0] / both[1] if both[1] else 1.0
+    found = items.select("node", "label", "vector", "copies").mapInPandas(compare, "node bigint, links bigint")
+    return found.groupBy("node").agg(F.sum("links").alias("true_links"))
 
 
 def near_duplicates(
@@ -237,12 +260,16 @@ def near_duplicates(
                 break
         roots = saved(connected_components(graph.where(F.col("cosine") >= threshold).select("a", "b")))
         counted = saved(count_links(items, shared_areas(items, graph, roots, threshold, k), threshold))
-        if audit(items, counted, threshold) >= recall:
+        found = audit(items, counted, threshold)
+        if found is None or found >= recall:
             break
+    if found is None or found < recall:
+        everyone = items.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), F.col("label").alias("area"))
+        counted = saved(count_links(items, everyone, threshold))
     named = saved(items.join(counted, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    found = named.where((F.col("copies") > 1) | F.col("links").isNotNull())
-    found = saved(found.select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), "root"))
-    out = join_small(rows.withColumn("usable", usable), found, ["label", "vector"], "left")
+    linked = named.where((F.col("copies") > 1) | F.col("links").isNotNull())
+    linked = saved(linked.select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), "root"))
+    out = join_small(rows.withColumn("usable", usable), linked, ["label", "vector"], "left")
     root = F.when(F.col("usable"), F.col("root"))
     return out.select(
         "vec_id",

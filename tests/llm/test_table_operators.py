@@ -236,3 +236,27 @@ def test_tight_groups_with_links_between_them_are_one_component(spark, monkeypat
     got = {g["vec_id"]: g for g in neighbours.near_duplicates(df).collect()}
     assert_all_pairs(got, rows)
     assert [i for i in got if got[i]["kept"]] == [0, 60]
+
+
+def test_links_that_the_search_misses_are_found_by_comparing_all(spark):
+    r = np.random.default_rng(6)
+    x = r.standard_normal((40, 16))
+    x = np.concatenate([x, x[:15] + 0.01 * r.standard_normal((15, 16))])
+    rows = [(i, v.tolist(), i % 5 % 2) for i, v in enumerate(x)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    # No cosine reaches this floor, so the search itself finds nothing.
+    got = {g["vec_id"]: g for g in neighbours.near_duplicates(df, floor=1.1, attempts=1).collect()}
+    assert_all_pairs(got, rows)
+    assert sum(g["n_links"] for g in got.values()) == 30
+
+
+def test_audit_weighs_each_linked_vector_alike(spark, monkeypatch):
+    r = np.random.default_rng(7)
+    pairs = np.repeat(r.standard_normal((30, 16)), 2, axis=0)
+    x = np.concatenate([np.repeat(r.standard_normal((1, 16)), 60, axis=0), pairs]) + 0.001 * r.standard_normal((120, 16))
+    items = spark.createDataFrame([(i, 0, 1, v.tolist()) for i, v in enumerate(x)], "node long, label long, copies long, vector array<double>")
+    hot = spark.createDataFrame([(i, 59) for i in range(60)], "node long, links long")
+    assert neighbours.audit(items, hot, 0.98) == 0.5
+    monkeypatch.setattr(neighbours, "AUDIT", 4)
+    monkeypatch.setattr(neighbours, "AUDIT_MOST", 16)
+    assert neighbours.audit(items, hot, 0.98) is None
