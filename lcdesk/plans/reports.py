@@ -22,6 +22,7 @@ from lcdesk.plans.reconcile import (
     negotiation_status,
 )
 from lcdesk.schemas import INVOICES, MONEY, RECEIPTS, column_names
+from lcdesk.sources.tables import checkpoint_root
 
 
 def _money_sum(col: str) -> F.Column:
@@ -357,15 +358,34 @@ def drawdown_ledger(recon: DataFrame, balances: DataFrame) -> DataFrame:
 
     Currencies are never converted. The outstanding amount may be negative and is
     null when the opened amount is null; after the last invoice it equals the L/C's balance.
+
+    Running totals are taken over one row per L/C and date first, so that the invoices of a
+    busy L/C are sorted and summed day by day in several tasks. The rows are written once to the
+    checkpoint folder, because both steps read them.
     """
     drawn = F.coalesce("receipt_amount", F.lit(0)).cast(MONEY)
     opened = balances.select("lc_no", "opened_amount")
     rows = recon.where(F.col("status") == F.lit(NEGOTIATED)).withColumn("drawn_amount", drawn).join(opened, "lc_no")
-    order = Window.partitionBy("lc_no").orderBy("negotiation_date", "invoice_no")
-    so_far = F.sum("drawn_amount").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    checkpoint_root(recon.sparkSession)
+    rows = rows.select("lc_no", "negotiation_date", "billing_no", "invoice_no", "receipt_currency", "drawn_amount", "opened_amount").checkpoint()
+    days = rows.groupBy(F.col("lc_no").alias("__lc"), F.col("negotiation_date").alias("__day")).agg(
+        F.count(F.lit(1)).alias("__n"), F.sum("drawn_amount").alias("__drawn")
+    )
+    earlier = Window.partitionBy("__lc").orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(
+        "__lc",
+        "__day",
+        F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__draws_before"),
+        F.coalesce(F.sum("__drawn").over(earlier), F.lit(0)).alias("__drawn_before"),
+    )
+    rows = rows.join(days, (F.col("lc_no") == F.col("__lc")) & F.col("negotiation_date").eqNullSafe(F.col("__day")))
+    # Rows that are already dealt by L/C would stay so.
+    rows = rows.repartition("lc_no", "negotiation_date")
+    order = Window.partitionBy("lc_no", "negotiation_date").orderBy("invoice_no")
+    so_far = F.col("__drawn_before") + F.sum("drawn_amount").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return rows.select(
         "lc_no",
-        F.row_number().over(order).cast("bigint").alias("draw_no"),
+        (F.col("__draws_before") + F.row_number().over(order)).cast("bigint").alias("draw_no"),
         "negotiation_date",
         "billing_no",
         "invoice_no",

@@ -130,6 +130,21 @@ def test_the_ledger_ends_at_each_balance(spark):
         assert group[-1]["outstanding_after"] == left[lc]
 
 
+def test_the_ledger_of_a_busy_lc_is_spread_over_tasks(spark):
+    invoices = [("L1", None if d == 0 else dt.date(2024, 1, d), f"B{d}", f"I{n}", "USD", d + n) for d in range(21) for n in range(3)]
+    recon = spark.createDataFrame(invoices, "lc_no string, negotiation_date date, billing_no string, invoice_no string, receipt_currency string, receipt_amount int")
+    balances = spark.createDataFrame([("L1", 5000)], "lc_no string, opened_amount int")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ledger = P.drawdown_ledger(recon.withColumn("status", F.lit(R.NEGOTIATED)), balances)
+        rows = ledger.withColumn("task", F.spark_partition_id()).orderBy("draw_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [(r["draw_no"], r["billing_no"], r["invoice_no"]) for r in rows] == [(k, x[2], x[3]) for k, x in enumerate(invoices, 1)]
+    assert [5000 - r["outstanding_after"] for r in rows] == list(itertools.accumulate(x[5] for x in invoices))
+    assert len({r["task"] for r in rows}) > 1
+
+
 def test_invoice_period_batch_is_a_subset_of_the_store_keys(spark):
     root = f"{data_root()}/sf0.01"
     i = jobs.Inputs(spark, root)
