@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lcdesk.llm import bpe, mixing, neighbours, quality, shards, simhash, toxicity, url_rules
-from lcdesk.llm.common import labelled_sample, read
+from lcdesk.llm import bpe, infilling, kernel_quality, mixing, neighbours, quality, shards, simhash, toxicity, url_rules, vector_codes
+from lcdesk.llm.common import labelled_sample, read, saved
 
 #: Labelled documents that a model is fitted on, about.
 TOXICITY_ROWS, QUALITY_ROWS = 12_000, 8_000
@@ -107,3 +107,38 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every vector's number of near-duplicates with its label, and the smallest id of its group."""
     return neighbours.near_duplicates(read(spark, root, "embeddings"), threshold=0.98)
+
+
+def infilled_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's fill-in-the-middle form, with digests of the output and of the text rebuilt from it."""
+    moved = infilling.fill_in_middle(read(spark, root, "documents"))
+    return moved.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's 16-byte code, its squared error, the error of its label, and a digest of the codebooks."""
+    codes, books = vector_codes.compress(read(spark, root, "embeddings"), parts=16, entries=64, rounds=2)
+    digest = None if books is None else vector_codes.books_digest(books)
+    return vector_codes.with_label_error(codes).select("vec_id", "code", "error", "label_error", F.lit(digest).cast("string").alias("codebooks_sha256"))
+
+
+def quality_held_out() -> Column:
+    """A third of the documents, by their id, whose labels the quality classifier never sees."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document: ``doc_id``, ``held_out``, ``score`` and ``predicted``."""
+    docs = saved(read(spark, root, "documents").select("doc_id", kernel_quality.statistics("text").alias("statistics")))
+    labels = read(spark, root, "labels").where(~quality_held_out())
+    model = kernel_quality.fit(kernel_quality.labelled(docs, labels, "quality"))
+    scored = docs.select("doc_id", quality_held_out().alias("held_out"), kernel_quality.score("statistics", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
