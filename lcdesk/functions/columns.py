@@ -6,6 +6,8 @@ whole-stage code generation; none of them evaluates Python per row.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -126,15 +128,27 @@ def has_length(text: Column | str, n: int) -> Column:
     return F.coalesce(F.length(_col(text)) == n, F.lit(False))
 
 
+def literal_prefix(pattern: str) -> str:
+    """What every match of a pattern that is anchored at the start begins with, as far as it is plain to see."""
+    if not pattern.startswith("^") or "|" in pattern or "(?" in pattern:
+        return ""
+    plain = re.match(r"[\w -]*", pattern[1:]).group()
+    # A repeated or optional character is not certain to be there.
+    return plain[:-1] if pattern[1 + len(plain) :][:1] in ("*", "?", "{") and plain else plain
+
+
 def regex_match(value: Column | str, pattern: str) -> Column:
     """Java regular-expression search anywhere in the value.
 
     An empty pattern keeps every row, nulls included; with a non-empty
-    pattern a null value never matches.
+    pattern a null value never matches. The literal beginning of an anchored pattern is a
+    condition of its own, which Spark pushes down to the scan.
     """
     if pattern == "":
         return F.lit(True)
-    return F.coalesce(_col(value).rlike(pattern), F.lit(False))
+    found = F.coalesce(_col(value).rlike(pattern), F.lit(False))
+    prefix = literal_prefix(pattern)
+    return F.startswith(_col(value), F.lit(prefix)) & found if prefix else found
 
 
 def translate_labels(text: Column | str, labels=DOCUMENT_LABELS) -> Column:

@@ -9,10 +9,12 @@ report settings (company KR10, sales organisation S110, report date
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lcdesk.functions.columns import month_bounds
+from lcdesk.functions.columns import literal_prefix, month_bounds
 from lcdesk.plans import followup as FU
 from lcdesk.plans import identity as IG
 from lcdesk.plans import inbox as I
@@ -23,19 +25,36 @@ from lcdesk.plans import risk as RISK
 from lcdesk.plans import runs as RUN
 from lcdesk.plans import stores as S
 from lcdesk.plans import views as V
-from lcdesk.sources.tables import read_input, warehouse_root, written
+from lcdesk.schemas import RAW_TABLES, RECONCILIATION_SOURCES, STORE_INPUTS, STORE_KEYS, STORE_TABLES
+from lcdesk.sources.tables import (
+    Version,
+    current_version,
+    input_states,
+    read_input,
+    read_prefix,
+    read_version,
+    warehouse_root,
+    written,
+)
 from lcdesk.streaming import documents as ST_DOCS
 from lcdesk.streaming import inbox_counts as ST_COUNTS
+from lcdesk.streaming import upkeep as UPKEEP
+from lcdesk.streaming.sources import stream_id
 
 AS_OF = "2024-10-31"
 
 
 class Inputs:
-    """Lazily read raw tables of one root folder."""
+    """Lazily read raw tables of one root folder, and the tables written from them.
+
+    Written tables are kept apart for each root. One is used as it is while the files of its inputs are the same;
+    otherwise it is built and written first.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self._cache: dict[str, DataFrame] = {}
+        self._states: dict[str, str] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
@@ -44,42 +63,78 @@ class Inputs:
             self._cache[name] = read_input(self.spark, self.root, name)
         return self._cache[name]
 
+    def tables(self) -> str:
+        """Folder of the tables written from this root."""
+        return tables_folder(self.spark, self.root)
+
+    def notes(self, names: Iterable[str]) -> dict:
+        """What a table built from the named inputs notes about them."""
+        self._states = self._states or input_states(self.spark, self.root, RAW_TABLES)
+        return {"inputs": {n: self._states[n] for n in names}}
+
+    def written(self, name: str) -> Version | None:
+        """The current version of a written table, if it was built from the inputs as they are now."""
+        version = current_version(self.spark, f"{self.tables()}/{name}")
+        names = STORE_INPUTS.get(name, RECONCILIATION_SOURCES)
+        return version if version and version.notes.get("inputs") == self.notes(names)["inputs"] else None
+
+    def store(self, name: str, pattern: str = "") -> DataFrame:
+        """One document table; with ``pattern``, an anchored search on its key, files that cannot match are left out."""
+        version, schema = self.written(name), STORE_TABLES[name]
+        if version is None:
+            return WRITERS[name](self.spark, self.root)
+        prefix = literal_prefix(pattern)
+        return read_prefix(self.spark, version, STORE_KEYS[name], prefix, schema) if prefix else read_version(self.spark, version, schema)
+
+
+def tables_folder(spark: SparkSession, root: str) -> str:
+    """Folder in the warehouse for the tables written from one root."""
+    return f"{warehouse_root(spark)}/{stream_id(root.rstrip('/'))}"
+
 
 # ---------------------------------------------------------------- the stores
 
 def advices(i: Inputs) -> DataFrame:
-    """The advice table built from the inbox."""
-    return S.advice_store(i.edi_messages)
+    """The advice table."""
+    return i.store("lc_advices")
 
 
 def receipts(i: Inputs) -> DataFrame:
-    """The receipt table built from the inbox, known payers only, deletions applied."""
-    return S.receipt_store(i.edi_messages, i.sender_map, i.counterparties, i.doc_deletions)
+    """The receipt table: known payers only, deletions applied."""
+    return i.store("receipts")
 
 
 def invoices(i: Inputs) -> DataFrame:
-    """The invoice table built from the ERP export lines and billing items."""
-    return S.invoice_store(i.erp_invoice_rows, i.erp_billing_items, i.counterparties, i.doc_deletions)
+    """The invoice table."""
+    return i.store("invoices")
 
 
 def registered_lcs(i: Inputs) -> DataFrame:
-    """The registered L/C table built from the ERP extractions."""
-    return S.registered_lc_store(i.erp_lcs)
+    """The registered L/C table."""
+    return i.store("registered_lcs")
 
 
 def negotiations(i: Inputs) -> DataFrame:
-    """The negotiation dates replayed from typed entries and deletions."""
-    return S.negotiation_store(i.negotiation_entries, i.doc_deletions)
+    """The negotiation dates after typed entries and deletions."""
+    return i.store("negotiations")
 
 
 def counterparties(i: Inputs) -> DataFrame:
     """The buyer master after its edits and deletions."""
-    return S.counterparty_store(i.counterparties, i.counterparty_edits, i.doc_deletions)
+    return i.store("counterparties")
+
 
+def reconciliation(i: Inputs, as_of: str = AS_OF, pattern: str = "") -> DataFrame:
+    """The reconciliation for one report date, as written for the inputs as they are now.
 
-def reconciliation(i: Inputs, as_of: str = AS_OF) -> DataFrame:
-    """The invoice reconciliation for one report date."""
-    return R.reconcile(invoices(i), receipts(i), registered_lcs(i), negotiations(i), as_of)
+    For another date than it was written for, only the statuses are worked out again. ``pattern`` is an anchored search on the
+    invoice number; files that cannot match it are left out.
+    """
+    version, prefix = i.written("reconciliation"), literal_prefix(pattern)
+    if version is None:
+        return written_reconciliation(i, as_of)
+    recon = read_prefix(i.spark, version, "invoice_no", prefix) if prefix else read_version(i.spark, version)
+    return recon if version.notes["as_of"] == str(as_of) else R.at_date(recon, as_of)
 
 
 def balances(i: Inputs, as_of: str = AS_OF) -> DataFrame:
@@ -88,42 +143,63 @@ def balances(i: Inputs, as_of: str = AS_OF) -> DataFrame:
 
 
 def written_reconciliation(i: Inputs, as_of: str = AS_OF) -> DataFrame:
-    """Commit the four document tables, reconcile them as committed, and commit and return the result."""
-    spark, root, wh = i.spark, i.root, warehouse_root(i.spark)
-    tables = (invoice_store(spark, root), receipt_store(spark, root), registered_lc_store(spark, root), negotiation_store(spark, root))
-    return written(R.reconcile(*tables, as_of, unique_keys=True), f"{wh}/reconciliation")
+    """Reconcile the written document tables, and commit and return the result."""
+    notes = i.notes(RECONCILIATION_SOURCES) | {"as_of": str(as_of)}
+    recon = R.reconcile(invoices(i), receipts(i), registered_lcs(i), negotiations(i), as_of, unique_keys=True)
+    return written(recon, f"{i.tables()}/reconciliation", "invoice_no", notes)
 
 
 def advice_store(spark: SparkSession, root: str) -> DataFrame:
     """Write the typed advice table, one row per advice document, and its rejected messages."""
-    return RUN.write_advices(Inputs(spark, root).edi_messages, warehouse_root(spark))
+    i = Inputs(spark, root)
+    return RUN.write_advices(i.edi_messages, i.tables(), i.notes(STORE_INPUTS["lc_advices"]))
 
 
 def receipt_store(spark: SparkSession, root: str) -> DataFrame:
     """Write the receipt table of known payers, corrections and deletions applied, and its rejected messages."""
     i = Inputs(spark, root)
-    return RUN.write_receipts(i.edi_messages, i.sender_map, i.counterparties, i.doc_deletions, warehouse_root(spark))
+    notes = i.notes(STORE_INPUTS["receipts"])
+    return RUN.write_receipts(i.edi_messages, i.sender_map, i.counterparties, i.doc_deletions, i.tables(), notes)
 
 
 def invoice_store(spark: SparkSession, root: str) -> DataFrame:
     """Write the invoice table from the ERP exports, with billing and L/C numbers, and its rejected lines."""
     i = Inputs(spark, root)
-    return RUN.write_invoices(i.erp_invoice_rows, i.erp_billing_items, i.counterparties, i.doc_deletions, warehouse_root(spark))
+    notes = i.notes(STORE_INPUTS["invoices"])
+    return RUN.write_invoices(i.erp_invoice_rows, i.erp_billing_items, i.counterparties, i.doc_deletions, i.tables(), notes)
+
+
+def _write_store(i: Inputs, name: str, rows: DataFrame) -> DataFrame:
+    return written(rows, f"{i.tables()}/{name}", STORE_KEYS[name], i.notes(STORE_INPUTS[name]))
 
 
 def registered_lc_store(spark: SparkSession, root: str) -> DataFrame:
     """Write the registered L/C table, latest ERP extraction per L/C number."""
-    return written(registered_lcs(Inputs(spark, root)), f"{warehouse_root(spark)}/registered_lcs")
+    i = Inputs(spark, root)
+    return _write_store(i, "registered_lcs", S.registered_lc_store(i.erp_lcs))
 
 
 def negotiation_store(spark: SparkSession, root: str) -> DataFrame:
     """Write the table of negotiation dates per billing number."""
-    return written(negotiations(Inputs(spark, root)), f"{warehouse_root(spark)}/negotiations")
+    i = Inputs(spark, root)
+    return _write_store(i, "negotiations", S.negotiation_store(i.negotiation_entries, i.doc_deletions))
 
 
 def counterparty_store(spark: SparkSession, root: str) -> DataFrame:
     """Write the current buyer master."""
-    return written(counterparties(Inputs(spark, root)), f"{warehouse_root(spark)}/counterparties")
+    i = Inputs(spark, root)
+    return _write_store(i, "counterparties", S.counterparty_store(i.counterparties, i.counterparty_edits, i.doc_deletions))
+
+
+# The job that writes each document table.
+WRITERS = {
+    "lc_advices": advice_store,
+    "receipts": receipt_store,
+    "invoices": invoice_store,
+    "registered_lcs": registered_lc_store,
+    "negotiations": negotiation_store,
+    "counterparties": counterparty_store,
+}
 
 
 def message_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -152,7 +228,7 @@ def invoice_reconciliation(spark: SparkSession, root: str, as_of: str = AS_OF) -
 def lc_balances(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Write, per registered L/C: opened, negotiated and outstanding amounts."""
     i = Inputs(spark, root)
-    return written(R.lc_balances(registered_lcs(i), written_reconciliation(i, as_of)), f"{warehouse_root(spark)}/lc_balances")
+    return written(balances(i, as_of), f"{i.tables()}/lc_balances", "lc_no")
 
 
 def latest_receipts(spark: SparkSession, root: str) -> DataFrame:
@@ -174,7 +250,7 @@ def advice_search(spark: SparkSession, root: str, pattern: str = r"^L\d{3}2409")
 
 def advice_lookup(spark: SparkSession, root: str, pattern: str = r"^LA\d{2}2410") -> DataFrame:
     """First advice whose document number matches, to start a registration."""
-    return V.find_advice(advices(Inputs(spark, root)), pattern)
+    return V.find_advice(Inputs(spark, root).store("lc_advices", pattern), pattern)
 
 
 def lc_balance_search(spark: SparkSession, root: str, pattern: str = "2408", as_of: str = AS_OF) -> DataFrame:
@@ -189,12 +265,12 @@ def open_lc_balances(spark: SparkSession, root: str, as_of: str = AS_OF) -> Data
 
 def reconciliation_search(spark: SparkSession, root: str, pattern: str = "^202409", as_of: str = AS_OF) -> DataFrame:
     """Reconciliation rows whose tax invoice number matches."""
-    return V.search_reconciliation(reconciliation(Inputs(spark, root), as_of), pattern)
+    return V.search_reconciliation(reconciliation(Inputs(spark, root), as_of, pattern), pattern)
 
 
 def counterparty_lookup(spark: SparkSession, root: str, pattern: str = "^9") -> DataFrame:
     """First counterparty whose business number matches, for editing."""
-    return V.find_counterparty(counterparties(Inputs(spark, root)), pattern)
+    return V.find_counterparty(Inputs(spark, root).store("counterparties", pattern), pattern)
 
 
 def receipt_search(spark: SparkSession, root: str, pattern: str = "2410") -> DataFrame:
@@ -234,8 +310,7 @@ def status_counts(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFra
 def lc_drawdown_ledger(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Every negotiated invoice of each L/C in date order, with the amount outstanding after it."""
     i = Inputs(spark, root)
-    recon = written_reconciliation(i, as_of)
-    return P.drawdown_ledger(recon, R.lc_balances(registered_lcs(i), recon))
+    return P.drawdown_ledger(reconciliation(i, as_of), registered_lcs(i).withColumnRenamed("amount", "opened_amount"))
 
 
 def lc_status_summary(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -279,8 +354,7 @@ def receipt_lc_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, root: str, before: str = "2024-09-30", after: str = AS_OF) -> DataFrame:
     """Invoices whose status changed between two report dates."""
-    i = Inputs(spark, root)
-    return P.status_transitions(invoices(i), receipts(i), registered_lcs(i), negotiations(i), before, after)
+    return P.status_transitions(reconciliation(Inputs(spark, root), after), before, after)
 
 
 def receipt_turnaround(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -305,25 +379,26 @@ def monthly_negotiated_volume(spark: SparkSession, root: str, as_of: str = AS_OF
 def action_requests(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Write, per sales representative, which L/Cs buyers must extend and which receipts they must issue."""
     i = Inputs(spark, root)
-    buyers = FU.lc_buyers(advice_store(spark, root), counterparty_store(spark, root))
-    return FU.write_action_requests(written_reconciliation(i, as_of), buyers, warehouse_root(spark))
+    return FU.write_action_requests(reconciliation(i, as_of), FU.lc_buyers(advices(i), counterparties(i)), i.tables())
 
 
 def orphan_receipt_matches(spark: SparkSession, root: str) -> DataFrame:
     """The invoice that each receipt with an empty or mistyped invoice number may belong to."""
-    rct, inv = receipt_store(spark, root), invoice_store(spark, root)
+    i = Inputs(spark, root)
+    rct, inv = receipts(i), invoices(i)
     return FU.orphan_receipt_matches(P.orphan_receipts(rct, inv), rct, inv)
 
 
 def holiday_due_dates(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Negotiation due dates and statuses with bank holidays, beside those of the Monday-Friday rule."""
     i = Inputs(spark, root)
-    return FU.holiday_due_dates(written_reconciliation(i, as_of), i.business_calendar, as_of)
+    return FU.holiday_due_dates(reconciliation(i, as_of), i.business_calendar, as_of)
 
 
 def reconciliation_history(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
     """Write the reconciliation as it stood at each month end of a year, to show how the backlog developed."""
-    i, wh = Inputs(spark, root), warehouse_root(spark)
+    i = Inputs(spark, root)
+    wh = i.tables()
     parsed = S.parse_receipt_messages(S.receipt_messages(i.edi_messages, i.sender_map, i.counterparties))
     history = FU.reconciliation_history(
         written(parsed, f"{wh}/parsed_receipts"), i.erp_invoice_rows, i.erp_billing_items, i.erp_lcs,
@@ -473,7 +548,7 @@ def port_validation(spark: SparkSession, root: str) -> DataFrame:
 def registration_requests(spark: SparkSession, root: str) -> DataFrame:
     """Write the accepted registration records and, apart, the rejected requests; return the accepted ones."""
     i = Inputs(spark, root)
-    return RUN.write_registration_requests(advice_store(spark, root), counterparties(i), i.port_requests, warehouse_root(spark))[0]
+    return RUN.write_registration_requests(advices(i), counterparties(i), i.port_requests, i.tables())[0]
 
 
 def registration_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -492,7 +567,7 @@ def registered_lc_sync(spark: SparkSession, root: str, cutoff: str = "2024-07-01
     """The registered table as extracted before a cutoff, plus advised L/Cs it lacks."""
     i = Inputs(spark, root)
     synced = G.sync_registered_lcs(G.registered_before(i.erp_lcs, cutoff), advices(i), i.erp_lcs)
-    return written(synced, f"{warehouse_root(spark)}/registered_lcs_since_{cutoff}")
+    return written(synced, f"{i.tables()}/registered_lcs_since_{cutoff}")
 
 
 def registered_lc_refresh(
@@ -503,7 +578,7 @@ def registered_lc_refresh(
     lo, hi = month_bounds(*[int(p) for p in month.split("-")])
     named = advices(i).where((F.col("notification_date") >= lo) & (F.col("notification_date") <= hi))
     refreshed = G.refresh_registered_lcs(G.registered_before(i.erp_lcs, cutoff), named, i.erp_lcs)
-    return written(refreshed, f"{warehouse_root(spark)}/registered_lcs_refreshed_{month}")
+    return written(refreshed, f"{i.tables()}/registered_lcs_refreshed_{month}")
 
 
 def buyer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -516,37 +591,40 @@ def buyer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def advice_monthly_load(spark: SparkSession, root: str, month: str = "2024-10", company: str = S.COMPANY) -> DataFrame:
     """Load one month of advices into the advice table; returns the batch."""
-    return RUN.load_advice_month(spark, root, warehouse_root(spark), month, company)
+    return RUN.load_advice_month(spark, root, tables_folder(spark, root), month, company)
 
 
 def receipt_monthly_load(spark: SparkSession, root: str, month: str = "2024-10", company: str = S.COMPANY) -> DataFrame:
     """Load one month of known payers' receipts into the receipt table; returns the batch."""
-    return RUN.load_receipt_month(spark, root, warehouse_root(spark), month, company)
+    return RUN.load_receipt_month(spark, root, tables_folder(spark, root), month, company)
 
 
 def invoice_monthly_load(spark: SparkSession, root: str, period: str = "202410", sales_org: str = S.SALES_ORG) -> DataFrame:
     """Load one export period into the invoice table; returns the batch."""
-    return RUN.load_invoice_period(spark, root, warehouse_root(spark), period, sales_org)
+    return RUN.load_invoice_period(spark, root, tables_folder(spark, root), period, sales_org)
 
 
 def table_snapshot(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Save a dated, numbered copy of the invoice table; returns the rows written."""
-    return RUN.save_snapshot(invoices(Inputs(spark, root)), warehouse_root(spark), "invoices", as_of)
+    i = Inputs(spark, root)
+    return RUN.save_snapshot(invoices(i), i.tables(), "invoices", as_of)
 
 
 def missing_receipt_export(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Write the invoices lacking a receipt as tab-separated text; returns those rows."""
-    return RUN.export_missing_receipts(written_reconciliation(Inputs(spark, root), as_of), warehouse_root(spark))[1]
+    i = Inputs(spark, root)
+    return RUN.export_missing_receipts(reconciliation(i, as_of), i.tables())[1]
 
 
 def searched_missing_receipts(spark: SparkSession, root: str, pattern: str = "^202409", as_of: str = AS_OF) -> DataFrame:
     """Write the invoices of a search that lack a receipt as tab-separated text; returns those rows."""
-    return RUN.export_missing_receipts(written_reconciliation(Inputs(spark, root), as_of), warehouse_root(spark), pattern)[1]
+    i = Inputs(spark, root)
+    return RUN.export_missing_receipts(reconciliation(i, as_of, pattern), i.tables(), pattern)[1]
 
 
 def daily_reconciliation_run(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Update all stores, rebuild reconciliation, balances, export and snapshots; returns the reconciliation."""
-    return RUN.daily_reconciliation_run(spark, root, warehouse_root(spark), as_of)
+    return RUN.daily_reconciliation_run(spark, root, tables_folder(spark, root), as_of)
 
 
 # ----------------------------------------------------------------- streaming
@@ -563,10 +641,10 @@ def receipt_stream_store(spark: SparkSession, root: str) -> DataFrame:
 
 def reconciliation_stream(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Reconciliation maintained from streams of messages, exports and typed entries."""
-    return ST_DOCS.run_reconciliation_stream(spark, root, as_of)
+    return UPKEEP.run_reconciliation_stream(spark, root, as_of)
 
 
 def late_negotiation_risk(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Open invoices scored by their learned risk of missing the negotiation due date."""
     i = Inputs(spark, root)
-    return RISK.late_negotiation_risk(written_reconciliation(i, as_of), registered_lcs(i), as_of)
+    return RISK.late_negotiation_risk(reconciliation(i, as_of), registered_lcs(i), as_of)

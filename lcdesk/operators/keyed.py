@@ -85,17 +85,18 @@ def replay_last_event(
     return last.where(~F.col(is_delete))
 
 
-def apply_deletions(rows: DataFrame, key: str, written_at: str, deletions: DataFrame, kind: str) -> DataFrame:
+def apply_deletions(rows: DataFrame, key: str, written_at: str, deletions: DataFrame, kind: str, how: str = "left_anti") -> DataFrame:
     """Drop rows that a deletion request of ``kind`` for their key, at or after ``written_at``, removes.
 
     An anti join on the key with the time condition attached: no aggregate
-    over the requests is needed, and a repeated request changes nothing.
+    over the requests is needed, and a repeated request changes nothing. With ``how="left_semi"`` the removed
+    rows are returned instead.
     """
     dels = deletions.where(F.upper(F.col("doc_kind")) == F.lit(kind.upper())).select(
         F.col("doc_key").alias("__del_key"), F.col("requested_at").alias("__del_at")
     )
     cond = (rows[key] == dels["__del_key"]) & (dels["__del_at"] >= rows[written_at])
-    return rows.join(dels, cond, "left_anti")
+    return rows.join(dels, cond, how)
 
 
 def spread_unmatched(key: Column | str, row_id: Column | str, unmatched: Column | None = None) -> Column:

@@ -207,6 +207,12 @@ def reconcile(
     return out.withColumn("status_text", status_label(F.col("status"))) if with_label else out
 
 
+def at_date(recon: DataFrame, as_of: str | _dt.date) -> DataFrame:
+    """The reconciliation as it reads on another report date: only the status depends on it."""
+    args = (F.col("negotiation_date"), F.col("lc_expiry_date"), F.col("receipt_invoice_no"), F.col("receipt_issue_date"))
+    return recon.withColumn("status", negotiation_status(*args, as_of_literal(as_of)))
+
+
 def negotiated_totals(recon: DataFrame) -> DataFrame:
     """Per non-null L/C number: summed receipt amount of negotiated invoices (0 when all null) and their count."""
     return (
@@ -220,12 +226,17 @@ def negotiated_totals(recon: DataFrame) -> DataFrame:
 
 
 def lc_balances(registered_lcs: DataFrame, recon: DataFrame) -> DataFrame:
-    """Per registered L/C: opened, negotiated and outstanding amounts, other columns passed through.
+    """Per registered L/C: opened, negotiated and outstanding amounts, other columns passed through."""
+    return balances_from_totals(registered_lcs, negotiated_totals(recon))
+
+
+def balances_from_totals(registered_lcs: DataFrame, totals: DataFrame) -> DataFrame:
+    """:func:`lc_balances` from the result of :func:`negotiated_totals`.
 
     Currencies are never converted. Outstanding may be negative and is null
     when the opened amount is null.
     """
-    totals = negotiated_totals(recon).select(F.col("lc_no").alias("t_lc_no"), "negotiated_amount")
+    totals = totals.select(F.col("lc_no").alias("t_lc_no"), "negotiated_amount")
     lcs = registered_lcs.select(*column_names(REGISTERED_LCS))
     j = lcs.join(totals, lcs["lc_no"] == totals["t_lc_no"], "left")
     negotiated = F.coalesce(F.col("negotiated_amount"), F.lit(0).cast(MONEY)).cast(MONEY)

@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lcdesk.functions.columns import add_business_days, business_days_between
-from lcdesk.operators.keyed import latest_per_key, spread_unmatched
+from lcdesk.operators.keyed import spread_unmatched
 from lcdesk.plans.reconcile import (
-    NEGOTIATE_BY_DUE_DATE,
     NEGOTIATED,
+    NEGOTIATE_BY_DUE_DATE,
     as_of_literal,
-    join_documents,
+    at_date,
     latest_receipts,
-    negotiation_status,
 )
 from lcdesk.schemas import INVOICES, MONEY, RECEIPTS, column_names
 from lcdesk.sources.tables import checkpoint_root
@@ -120,27 +119,13 @@ def receipt_lc_mismatch(invoices: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
-def status_transitions(
-    invoices: DataFrame,
-    receipts: DataFrame,
-    registered_lcs: DataFrame,
-    negotiations: DataFrame,
-    before: str,
-    after: str,
-) -> DataFrame:
+def status_transitions(recon: DataFrame, before: str, after: str) -> DataFrame:
     """Invoices whose status differs between two report dates.
 
-    The documents are joined once; both statuses are computed from the same
-    joined rows.
+    Both statuses are computed from the same rows; nothing is joined again.
     """
-    j = join_documents(invoices, receipts, registered_lcs, negotiations)
-    args = (F.col("negotiation_date"), F.col("lc_expiry_date"), F.col("receipt_invoice_no"), F.col("receipt_issue_date"))
-    s = j.select(
-        "invoice_no",
-        negotiation_status(*args, as_of_literal(before)).alias("status_before"),
-        negotiation_status(*args, as_of_literal(after)).alias("status_after"),
-    )
-    return s.where(F.col("status_before") != F.col("status_after"))
+    s = at_date(at_date(recon, before).withColumnRenamed("status", "status_before"), after)
+    return s.where(F.col("status_before") != F.col("status")).select("invoice_no", "status_before", F.col("status").alias("status_after"))
 
 
 def receipt_turnaround(recon: DataFrame, registered_lcs: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ executor never forces a recomputation from the raw messages.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,28 +21,40 @@ from lcdesk.plans import reconcile as R
 from lcdesk.plans import registration as G
 from lcdesk.plans import stores as S
 from lcdesk.plans.views import missing_receipts
-from lcdesk.schemas import INVOICES, LC_ADVICES, RECEIPTS, REGISTERED_LCS, STORE_TABLES, column_names
+from lcdesk.schemas import (
+    INVOICES,
+    LC_ADVICES,
+    RAW_TABLES,
+    RECEIPTS,
+    RECONCILIATION_SOURCES,
+    REGISTERED_LCS,
+    STORE_KEYS,
+    column_names,
+)
+from lcdesk.sources.tables import (
+    commit_table,
+    export_tsv,
+    input_states,
+    merge_table,
+    read_input,
+    read_table,
+    snapshot_table,
+    written,
+)
 from lcdesk.sources.xml_documents import spread_for_parsing
 from lcdesk.streaming.documents import (
     LOGGED_INPUTS,
     PARSED_ADVICES,
     PARSED_RECEIPTS,
+    compact_logs,
     ingest,
     intake_folder,
     invoice_rejects,
-    stores_from_logs,
+    log,
+    payer_receipts,
 )
 from lcdesk.streaming.sources import state_generation
-from lcdesk.sources.tables import (
-    commit_table,
-    current_version_path,
-    export_tsv,
-    next_version_path,
-    read_input,
-    read_table,
-    snapshot_table,
-    written,
-)
+from lcdesk.streaming.upkeep import coverage, refresh_reconciliation, refresh_store, refresh_totals
 
 
 def _month(month: str) -> tuple[int, int]:
@@ -50,33 +64,33 @@ def _month(month: str) -> tuple[int, int]:
 
 # -------------------------------------------------------------- stored tables
 
-def write_advices(messages: DataFrame, warehouse: str) -> DataFrame:
+def write_advices(messages: DataFrame, warehouse: str, notes: dict | None = None) -> DataFrame:
     """Parse the advices once; commit the rejected messages and the advice table; return the table."""
     parsed = S.parse_advice_messages(S.advice_messages(messages)).persist(StorageLevel.MEMORY_AND_DISK)
     commit_table(S.rejected_messages(parsed), f"{warehouse}/quarantine/advices")
-    out = written(S.advices_from_parsed(parsed, versions=True), f"{warehouse}/lc_advices")
+    out = written(S.advices_from_parsed(parsed, versions=True), f"{warehouse}/lc_advices", "doc_no", notes)
     parsed.unpersist()
     return out.select(*column_names(LC_ADVICES))
 
 
 def write_receipts(
-    messages: DataFrame, sender_map: DataFrame, counterparties: DataFrame, deletions: DataFrame, warehouse: str
+    messages: DataFrame, sender_map: DataFrame, counterparties: DataFrame, deletions: DataFrame, warehouse: str, notes: dict | None = None
 ) -> DataFrame:
     """Parse known payers' receipts once; commit the rejected ones and the receipt table; return the table."""
     parsed = S.parse_receipt_messages(S.receipt_messages(messages, sender_map, counterparties)).persist(StorageLevel.MEMORY_AND_DISK)
     commit_table(S.rejected_messages(parsed), f"{warehouse}/quarantine/receipts")
-    out = written(S.receipts_from_parsed(parsed, deletions, versions=True), f"{warehouse}/receipts")
+    out = written(S.receipts_from_parsed(parsed, deletions, versions=True), f"{warehouse}/receipts", "doc_no", notes)
     parsed.unpersist()
     return out.select(*column_names(RECEIPTS))
 
 
 def write_invoices(
-    rows: DataFrame, billing_items: DataFrame, counterparties: DataFrame, deletions: DataFrame, warehouse: str
+    rows: DataFrame, billing_items: DataFrame, counterparties: DataFrame, deletions: DataFrame, warehouse: str, notes: dict | None = None
 ) -> DataFrame:
     """Commit the rejected export lines and the invoice table; return the table."""
     lines = S.type_invoice_rows(S.select_invoice_rows(rows, counterparties))
     commit_table(lines.where(~F.col("accepted")).drop("accepted"), f"{warehouse}/quarantine/invoices")
-    out = written(S.invoice_store(rows, billing_items, counterparties, deletions, versions=True), f"{warehouse}/invoices")
+    out = written(S.invoice_store(rows, billing_items, counterparties, deletions, versions=True), f"{warehouse}/invoices", "invoice_no", notes)
     return out.select(*column_names(INVOICES))
 
 
@@ -115,14 +129,22 @@ def upsert_into_table(batch: DataFrame, table_path: str, key: str, version: list
 
     Of two rows with the same key the one with the greater ``version`` columns
     stays, whichever was loaded first, so loading an earlier month again undoes no
-    correction. Deletion requests of ``kind`` are then applied to the whole table.
+    correction. Deletion requests of ``kind`` are then applied to the whole table. Only files that hold a
+    document of the batch or a deleted one are written anew.
     """
-    current = read_table(batch.sparkSession, table_path)
-    both = batch if current is None else current.unionByName(batch, allowMissingColumns=True)
-    merged = latest_per_key(both, key, version).select(*batch.columns)
-    if deletions is not None:
-        merged = apply_deletions(merged, key, version[0], deletions, kind)
-    return commit_table(merged, table_path)
+
+    def touched(rows: DataFrame) -> DataFrame:
+        hit = rows.join(batch.select(key), key, "left_semi").select("__file")
+        if deletions is None:
+            return hit
+        return hit.unionByName(apply_deletions(rows, key, version[0], deletions, kind, "left_semi").select("__file"))
+
+    def merge(old: DataFrame | None) -> DataFrame:
+        both = batch if old is None else old.unionByName(batch, allowMissingColumns=True)
+        merged = latest_per_key(both, key, version).select(*batch.columns)
+        return merged if deletions is None else apply_deletions(merged, key, version[0], deletions, kind)
+
+    return merge_table(batch.sparkSession, table_path, key, touched, merge)
 
 
 def load_advice_month(spark: SparkSession, root: str, warehouse: str, month: str, company: str = S.COMPANY) -> DataFrame:
@@ -175,24 +197,24 @@ def write_registration_requests(
 
 def sync_registered_table(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
     """Add advised L/Cs that the stored registered table lacks and the ERP has; commit the new version."""
-    path = f"{warehouse}/registered_lcs"
-    target = read_table(spark, path, REGISTERED_LCS)
-    if target is None:
-        target = spark.createDataFrame([], REGISTERED_LCS)
     advices = read_table(spark, f"{warehouse}/lc_advices", LC_ADVICES)
     if advices is None:
         advices = S.advice_store(read_input(spark, root, "edi_messages"))
-    commit_table(G.sync_registered_lcs(target, advices, read_input(spark, root, "erp_lcs")), path)
-    return read_table(spark, path, REGISTERED_LCS)
+    # Whether an L/C is missing takes the whole table, so all of it is merged.
+    return _merge_registered(spark, warehouse, lambda rows: rows, lambda old: G.sync_registered_lcs(old, advices, read_input(spark, root, "erp_lcs")))
 
 
 def refresh_registered_table(spark: SparkSession, root: str, warehouse: str, lc_nos: DataFrame) -> DataFrame:
     """Add or replace the named L/Cs in the stored registered table from their latest extraction."""
-    path = f"{warehouse}/registered_lcs"
-    target = read_table(spark, path, REGISTERED_LCS)
-    if target is None:
-        target = spark.createDataFrame([], REGISTERED_LCS)
-    commit_table(G.refresh_registered_lcs(target, lc_nos, read_input(spark, root, "erp_lcs")), path)
+    return _merge_registered(
+        spark, warehouse, lambda rows: rows.join(lc_nos.select("lc_no"), "lc_no", "left_semi"),
+        lambda old: G.refresh_registered_lcs(old, lc_nos, read_input(spark, root, "erp_lcs")),
+    )
+
+
+def _merge_registered(spark: SparkSession, warehouse: str, touched: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    path, none = f"{warehouse}/registered_lcs", spark.createDataFrame([], REGISTERED_LCS)
+    merge_table(spark, path, "lc_no", touched, lambda old: merge(none if old is None else old.select(*none.columns)))
     return read_table(spark, path, REGISTERED_LCS)
 
 
@@ -211,46 +233,33 @@ def export_missing_receipts(recon: DataFrame, warehouse: str, pattern: str = "")
     empty one keeps all.
     """
     rows = missing_receipts(recon.where(regex_match("invoice_no", pattern)))
-    path = next_version_path(recon.sparkSession, f"{warehouse}/missing_receipts")
-    export_tsv(rows, path)
-    return path, rows
+    return export_tsv(rows, f"{warehouse}/missing_receipts"), rows
 
 
 # ------------------------------------------------------------------ daily run
 
 def daily_reconciliation_run(spark: SparkSession, root: str, warehouse: str, as_of: str) -> DataFrame:
-    """Bring every store up to date, rebuild reconciliation, balances and the export, save snapshots.
+    """Bring every store, the reconciliation and the balances up to date; write the export; save snapshots.
 
     New input files are first taken in through the exactly-once intake logs
     (:mod:`lcdesk.streaming.documents`), so each XML message is parsed once,
-    on the first run that sees it. The stores are then built from the logs,
-    committed and read back, so the reconciliation runs from Parquet. A rerun
-    takes in nothing new and commits tables equal to the last ones. Returns
+    on the first run that sees it. Then only what the new input can have changed is built again
+    (:mod:`lcdesk.streaming.upkeep`). A rerun takes in nothing new and leaves the tables as they are. Returns
     the reconciliation as committed.
     """
+    inputs = input_states(spark, root, RAW_TABLES)
+    logs = (PARSED_ADVICES, PARSED_RECEIPTS, *LOGGED_INPUTS)
     intake = state_generation(spark, root, ("edi_messages", *LOGGED_INPUTS), f"{warehouse}/intake/{intake_folder(root)}")
-    ingest(spark, root, intake, (PARSED_ADVICES, PARSED_RECEIPTS, *LOGGED_INPUTS))
-    stores, rejects = stores_from_logs(spark, root, intake)
-    committed: dict[str, DataFrame] = {}
-    for name, df in stores.items():
-        commit_table(df, f"{warehouse}/{name}")
-        committed[name] = read_table(spark, f"{warehouse}/{name}", STORE_TABLES[name])
+    ingest(spark, root, intake, logs)
+    compact_logs(spark, intake, logs)
+    now = coverage(spark, root, intake, STORE_KEYS)
+    stores = {table: refresh_store(spark, root, warehouse, table, now, inputs) for table in STORE_KEYS}
+    rejects = S.quarantine(log(spark, intake, PARSED_ADVICES), payer_receipts(spark, root, intake))
     commit_table(rejects, f"{warehouse}/quarantine/daily")
     commit_table(invoice_rejects(spark, root, intake), f"{warehouse}/quarantine/daily_invoices")
-    recon = R.reconcile(
-        committed["invoices"], committed["receipts"], committed["registered_lcs"], committed["negotiations"], as_of,
-        unique_keys=True,
-    )
-    commit_table(recon, f"{warehouse}/reconciliation")
-    recon = read_table(spark, f"{warehouse}/reconciliation")
-    commit_table(R.lc_balances(committed["registered_lcs"], recon), f"{warehouse}/lc_balances")
+    recon = refresh_reconciliation(spark, warehouse, stores, now, as_of, {n: inputs[n] for n in RECONCILIATION_SOURCES})
+    commit_table(R.balances_from_totals(stores["registered_lcs"], refresh_totals(spark, warehouse)), f"{warehouse}/lc_balances", key="lc_no")
     export_missing_receipts(recon, warehouse)
-    for name, df in committed.items():
+    for name, df in stores.items():
         snapshot_table(df, f"{warehouse}/snapshots", name, as_of)
     return recon
-
-
-def current(spark: SparkSession, warehouse: str, name: str) -> str | None:
-    """Path of a written table's current version."""
-    return current_version_path(spark, f"{warehouse}/{name}")
-

@@ -133,6 +133,28 @@ STORE_TABLES: dict[str, StructType] = {
 }
 
 # Primary key of each document table.
+STORE_KEYS: dict[str, str] = {
+    "lc_advices": "doc_no",
+    "receipts": "doc_no",
+    "invoices": "invoice_no",
+    "registered_lcs": "lc_no",
+    "negotiations": "billing_no",
+    "counterparties": "biz_no",
+}
+
+# Raw inputs that each document table is built from.
+STORE_INPUTS: dict[str, tuple[str, ...]] = {
+    "lc_advices": ("edi_messages",),
+    "receipts": ("edi_messages", "sender_map", "counterparties", "doc_deletions"),
+    "invoices": ("erp_invoice_rows", "erp_billing_items", "counterparties", "doc_deletions"),
+    "registered_lcs": ("erp_lcs",),
+    "negotiations": ("negotiation_entries", "doc_deletions"),
+    "counterparties": ("counterparties", "counterparty_edits", "doc_deletions"),
+}
+# Raw inputs behind the reconciliation.
+RECONCILIATION_SOURCES: tuple[str, ...] = tuple(
+    sorted({name for table in ("invoices", "receipts", "registered_lcs", "negotiations") for name in STORE_INPUTS[table]})
+)
 
 
 def column_names(schema: StructType) -> list[str]:

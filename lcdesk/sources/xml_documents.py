@@ -204,7 +204,7 @@ ADVICE_FIELDS: tuple[XmlField, ...] = (
     XmlField("open_sequence", ("LocalLetterOfCreditOpenDegreeNumber",)),
     XmlField("amount", ("LocalLetterOfCreditOpenAmount", "AmountConvertedAmount"), "path", required=True),
     XmlField("currency", ("LocalLetterOfCreditOpenAmount", "AmountConvertedAmount"), "attribute", "currency", required=True),
-    XmlField("required_documents", ("RequiredDocuments",), "listing"),
+    XmlField("required_documents", ("RequiredDocuments",), "listing", required=True),
     XmlField("remarks", ("AdditionalInformationDescriptionText",)),
 )
 

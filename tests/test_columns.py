@@ -133,3 +133,16 @@ def test_partial_flags(spark):
     rows = df.select(C.partial_prohibited("c").alias("p"), C.partial_display("c").alias("d")).collect()
     assert [r["p"] for r in rows] == [False, True, True, True]
     assert [r["d"] for r in rows] == ["허용", "10", "", None]
+
+
+def test_a_search_with_its_literal_beginning_finds_the_same(spark):
+    values = [None, "", "ab", "abc", "abbb", "xab", "a", "AB12", "ab\nc", "a-b c"]
+    rows = spark.createDataFrame([(v,) for v in values], "v string")
+    wanted = {
+        "^ab": "ab", "^ab*": "a", "^ab+": "ab", "^ab?c": "a", "^a|b": "", "^(a)": "", "^ab$": "ab", "^ab{0}": "a", "ab": "", "^": "", "^a-b c": "a-b c",
+        "^(?i)ab": "", r"^AB\d{2}": "AB", "^.b": "", "^ab[c]": "ab",
+    }
+    for pattern, prefix in wanted.items():
+        assert C.literal_prefix(pattern) == prefix
+        plain = [r["v"] for r in rows.where(F.col("v").rlike(pattern)).collect()]
+        assert [r["v"] for r in rows.where(C.regex_match("v", pattern)).collect()] == plain

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from lcdesk import jobs
 from lcdesk.plans.followup import calendar_deadlines
 from lcdesk.schemas import RAW_TABLES
-from lcdesk.sources.tables import read_table, warehouse_root
+from lcdesk.sources.tables import read_table
 from tests.conftest import data_root
 from tests.frames import assert_same, spark_rows
 
@@ -41,8 +41,9 @@ def test_history_equals_a_reconciliation_of_what_had_arrived(spark, scratch_dir)
 
 
 def test_each_representative_gets_a_list(spark):
-    requests = jobs.action_requests(spark, f"{data_root()}/sf0.01")
-    folder = f"{warehouse_root(spark)}/action_requests"
+    root = f"{data_root()}/sf0.01"
+    requests = jobs.action_requests(spark, root)
+    folder = f"{jobs.tables_folder(spark, root)}/action_requests"
     lists = read_table(spark, f"{folder}/by_representative")
     apart = read_table(spark, f"{folder}/unassigned")
     assert lists.count() + apart.count() == requests.count()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lcdesk import jobs
 from lcdesk.plans import reconcile as R
+from lcdesk.plans import stores as S
 from lcdesk.schemas import INVOICES, STORE_TABLES
 from tests.conftest import data_root
 
@@ -32,10 +33,18 @@ def test_no_cross_products(spark, no_broadcast, name):
 
 
 def test_each_receipt_is_parsed_once(spark, no_broadcast):
-    plan = _plan(jobs.reconciliation(jobs.Inputs(spark, f"{data_root()}/sf0.001")))
+    i = jobs.Inputs(spark, f"{data_root()}/sf0.001")
+    receipts = S.receipt_store(i.edi_messages, i.sender_map, i.counterparties, i.doc_deletions)
+    plan = _plan(R.latest_receipts(receipts))
     assert plan.count("ArrowEvalPython") == 1
 
 
+def test_the_beginning_of_an_anchored_search_reaches_the_scan(spark):
+    found = jobs.reconciliation_search(spark, f"{data_root()}/sf0.001", "^202409.*1$")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "StringStartsWith(invoice_no,202409)" in plan
+
+
 def test_reconciling_stored_tables_runs_no_python(spark, no_broadcast, scratch_dir):
     root = f"{data_root()}/sf0.001"
     i = jobs.Inputs(spark, root)

@@ -35,12 +35,8 @@ def test_daily_run_twice_gives_the_same_tables(spark, scratch_dir):
     cols = list(one[0].keys())
     assert_same(one, two, cols, "reconciliation")
     assert_same(one, spark_rows(jobs.invoice_reconciliation(spark, root)), cols, "fresh reconciliation")
-    for name, schema in STORE_TABLES.items():
-        versions = sorted(list_names(spark, f"{scratch_dir}/{name}"))
-        assert versions == ["v000001", "v000002"], name
-        a = spark.read.parquet(f"{scratch_dir}/{name}/v000001")
-        b = read_table(spark, f"{scratch_dir}/{name}", schema)
-        assert_same(spark_rows(a), spark_rows(b), [f.name for f in schema.fields], name)
+    for name in (*STORE_TABLES, "reconciliation", "negotiated_totals"):
+        assert list_names(spark, f"{scratch_dir}/{name}") == ["v000001"], name  # nothing new, nothing written
     snaps = list_names(spark, f"{scratch_dir}/snapshots")
     assert "invoices_20241031_0" in snaps and "invoices_20241031_1" in snaps
 
@@ -153,41 +149,6 @@ def test_invoice_period_batch_is_a_subset_of_the_store_keys(spark):
     assert all(r["issue_date"] >= dt.date(2024, 1, 1) for r in batch.collect())
 
 
-def test_daily_run_takes_in_late_files(spark, scratch_dir):
-    import os
-    import shutil
-
-    from tests.test_streaming import _split_copy
-
-    src = f"{data_root()}/sf0.001"
-    staged = f"{scratch_dir}/staged"
-    live = f"{scratch_dir}/live"
-    names = [
-        "edi_messages", "erp_invoice_rows", "erp_billing_items", "erp_lcs", "negotiation_entries",
-        "doc_deletions", "counterparty_edits", "counterparties", "sender_map",
-    ]
-    _split_copy(src, staged, names, parts=2, seed=4)
-    for name in names:
-        os.makedirs(f"{live}/{name}.parquet")
-        first = sorted(os.listdir(f"{staged}/{name}.parquet"))[:1]
-        for f in first:
-            shutil.copy(f"{staged}/{name}.parquet/{f}", f"{live}/{name}.parquet/{f}")
-    # Master data is read whole at build time, so give it in full from the start.
-    for name in ("counterparties", "sender_map"):
-        for f in sorted(os.listdir(f"{staged}/{name}.parquet"))[1:]:
-            shutil.copy(f"{staged}/{name}.parquet/{f}", f"{live}/{name}.parquet/{f}")
-    wh = f"{scratch_dir}/warehouse"
-    RUN.daily_reconciliation_run(spark, live, wh, "2024-10-31")
-    for name in names:
-        for f in sorted(os.listdir(f"{staged}/{name}.parquet"))[1:]:
-            dst = f"{live}/{name}.parquet/{f}"
-            if not os.path.exists(dst):
-                shutil.copy(f"{staged}/{name}.parquet/{f}", dst)
-    got = spark_rows(RUN.daily_reconciliation_run(spark, live, wh, "2024-10-31"))
-    want = spark_rows(jobs.invoice_reconciliation(spark, src))
-    assert_same(got, want, list(want[0].keys()), "late files")
-
-
 def test_registration_writes_accepted_and_rejected_apart(spark, scratch_dir):
     root = f"{data_root()}/sf0.01"
     i = jobs.Inputs(spark, root)

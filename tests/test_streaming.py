@@ -10,6 +10,7 @@ from lcdesk.plans.inbox import distinct_messages
 from lcdesk.schemas import RAW_TABLES, RECEIPTS
 from lcdesk.streaming import documents as SD
 from lcdesk.streaming import inbox_counts as SC
+from lcdesk.streaming import upkeep
 from tests.conftest import data_root
 from tests.frames import assert_same, spark_rows
 
@@ -50,7 +51,7 @@ def test_reconciliation_stream_equals_batch(spark, scratch_dir):
     src = f"{data_root()}/sf0.001"
     names = ["edi_messages", *SD.RECONCILIATION_INPUTS, *STATIC]
     _split_copy(src, scratch_dir, names, parts=3, seed=5)
-    got = SD.run_reconciliation_stream(spark, scratch_dir, "2024-10-31", f"{scratch_dir}/state", max_files_per_trigger=2)
+    got = upkeep.run_reconciliation_stream(spark, scratch_dir, "2024-10-31", f"{scratch_dir}/state", max_files_per_trigger=2)
     want = jobs.invoice_reconciliation(spark, src)
     assert_same(spark_rows(got), spark_rows(want), want.columns, "reconciliation stream")
 

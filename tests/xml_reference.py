@@ -110,7 +110,10 @@ def parse(xml: str, spec):
             raw[name] = _text(hits[0]) if len(hits) == 1 else "".join(_text(h) + " " for h in hits)
         elif kind == "listing":
             hits = _all(doc, tags[0])
-            raw[name] = "".join(f"{d.localName}({_text(d)}) " for d in _all(hits[0], "*")) if hits else ""
+            if not hits:
+                missing = True
+                continue
+            raw[name] = "".join(f"{d.localName}({_text(d)}) " for d in _all(hits[0], "*"))
         else:
             hits = _all(doc, tags[0])
             el = hits[0] if hits else None
