@@ -18,6 +18,7 @@ from lcdesk.functions.columns import literal_prefix, month_bounds
 from lcdesk.plans import followup as FU
 from lcdesk.plans import identity as IG
 from lcdesk.plans import inbox as I
+from lcdesk.plans import presentation as B
 from lcdesk.plans import reconcile as R
 from lcdesk.plans import registration as G
 from lcdesk.plans import reports as P
@@ -32,6 +33,7 @@ from lcdesk.sources.tables import (
     input_states,
     read_input,
     read_prefix,
+    read_table,
     read_version,
     warehouse_root,
     written,
@@ -407,6 +409,25 @@ def reconciliation_history(spark: SparkSession, root: str, year: int = 2024) ->
     return written(history, f"{wh}/reconciliation_history")
 
 
+# ------------------------------------------------------ presentation to the bank
+
+def status_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """From which to which report date each invoice has each status."""
+    return B.status_intervals(reconciliation(Inputs(spark, root)))
+
+
+def bank_presentations(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Billings not yet negotiated: the documents the bank wants and what keeps them from being presented."""
+    i = Inputs(spark, root)
+    return B.bank_presentations(reconciliation(i, as_of), balances(i, as_of), advices(i))
+
+
+def lc_number_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """The L/C that an invoice without a registered L/C probably belongs to."""
+    i = Inputs(spark, root)
+    return B.lc_number_repairs(invoices(i), receipts(i), registered_lcs(i), advices(i))
+
+
 # ------------------------------------------------------------ balance reports
 
 def applicant_exposure(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -528,6 +549,16 @@ def redelivered_messages(spark: SparkSession, root: str) -> DataFrame:
     return I.redelivered_messages(Inputs(spark, root).edi_messages)
 
 
+def message_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every inbox message: stored, replaced, deleted, rejected or not for us."""
+    i = Inputs(spark, root)
+    cols = ["message_seq", "msg_type", "doc_no", "received_at", "reason"]
+    parsed = S.parse_advice_messages(S.advice_messages(i.edi_messages)).select(*cols).unionByName(
+        S.parse_receipt_messages(S.receipt_messages(i.edi_messages, i.sender_map, i.counterparties)).select(*cols)
+    )
+    return I.message_outcomes(i.edi_messages, written(parsed, f"{i.tables()}/parsed_messages"), i.doc_deletions)
+
+
 def approx_distinct_invoices_by_sender(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct tax invoices per receipt sender."""
     return I.approx_distinct_invoices_by_sender(Inputs(spark, root).edi_messages)
@@ -563,6 +594,20 @@ def registration_audit(spark: SparkSession, root: str) -> DataFrame:
     return G.audit_registrations(advices(i), registered_lcs(i))
 
 
+def registration_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Advised L/Cs still to be registered, with what is missing and how many invoices wait for each."""
+    i = Inputs(spark, root)
+    unregistered = V.unregistered_lcs(advices(i), registered_lcs(i))
+    return G.registration_backlog(unregistered, advices(i), counterparties(i), i.port_requests, invoices(i))
+
+
+def new_document_types(spark: SparkSession, root: str) -> DataFrame:
+    """Kinds of documents that L/Cs require but that have no label yet."""
+    i = Inputs(spark, root)
+    advices(i)  # written first if need be
+    return G.new_document_types(i.edi_messages, read_table(spark, f"{i.tables()}/lc_advices"))
+
+
 def registered_lc_sync(spark: SparkSession, root: str, cutoff: str = "2024-07-01") -> DataFrame:
     """The registered table as extracted before a cutoff, plus advised L/Cs it lacks."""
     i = Inputs(spark, root)

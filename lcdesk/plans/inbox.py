@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lcdesk.functions.columns import parse_amount
+from lcdesk.operators.keyed import apply_deletions, latest_per_key
 from lcdesk.plans.stores import (
+    ADVICE_TYPE,
     COMPANY,
     RECEIPT_TYPE,
     known_payer_sender_ids,
@@ -152,3 +154,30 @@ def invoice_export_total_check(rows: DataFrame) -> DataFrame:
         F.coalesce(details["detail_rows"], F.lit(0)).cast("long").alias("detail_rows"),
     )
     return out.where(F.col("subtotal").isNull() | (F.col("subtotal") != F.col("detail_sum")))
+
+
+def message_outcomes(messages: DataFrame, parsed: DataFrame, deletions: DataFrame) -> DataFrame:
+    """What became of every inbox message, redelivered copies counted once.
+
+    ``parsed`` holds the parsed advices and known payers' receipts (``message_seq``, ``msg_type``, ``doc_no``,
+    ``received_at``, ``reason``). A normal receipt that is not among them comes from an unknown payer.
+    """
+    kinds = ["message_seq", "company", "msg_type", "state"]
+    every = messages.groupBy(*kinds).agg(F.count(F.lit(1)).alias("copies"))
+    accepted = parsed.where("reason is null")
+    latest = latest_per_key(accepted.select("msg_type", "doc_no", "received_at", "message_seq"), ["msg_type", "doc_no"], ["received_at", "message_seq"])
+    receipts = latest.where(F.col("msg_type") == RECEIPT_TYPE)
+    deleted = apply_deletions(receipts, "doc_no", "received_at", deletions, "RECEIPT", "left_semi").select("message_seq", F.lit(True).alias("deleted"))
+    fates = latest.join(deleted, "message_seq", "left").select("message_seq", F.when(F.col("deleted"), "DELETED").otherwise("STORED").alias("fate"))
+    read = parsed.groupBy("message_seq").agg(F.min("doc_no").alias("doc_no"), F.min("reason").alias("reason"))
+    rows = every.join(read.withColumn("read", F.lit(True)), "message_seq", "left").join(fates, "message_seq", "left")
+    outcome = (
+        F.when(F.col("company") != COMPANY, "OTHER_COMPANY")
+        .when(~F.col("msg_type").isin(ADVICE_TYPE, RECEIPT_TYPE), "OTHER_TYPE")
+        .when(F.col("state") != "NORMAL", "NOT_NORMAL")
+        .when(F.col("read").isNull(), "UNKNOWN_PAYER")
+        .when(F.col("reason").isNotNull(), "REJECTED")
+        .otherwise(F.coalesce("fate", F.lit("REPLACED")))
+    )
+    number = F.when(outcome.isin("STORED", "DELETED", "REPLACED"), F.col("doc_no"))
+    return rows.select("message_seq", "msg_type", outcome.alias("outcome"), number.alias("doc_no"), "copies")

@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lcdesk.functions.columns import format_erp_date, has_length, partial_prohibited, split_port
+from lcdesk.functions.columns import DOCUMENT_LABELS, format_erp_date, has_length, partial_prohibited, split_port
 from lcdesk.operators.keyed import latest_per_key, upsert
+from lcdesk.plans.presentation import last_advices
 from lcdesk.plans.stores import latest_erp_lcs
 from lcdesk.schemas import REGISTERED_LCS, column_names
+from lcdesk.sources.xml_documents import XmlField, extract_fields, spread_for_parsing
 
 FIRST_PAIR_INVALID = "FIRST_PAIR_INVALID"
 
@@ -145,3 +147,39 @@ def audit_registrations(advices: DataFrame, registered_lcs: DataFrame) -> DataFr
         differs = differs | ~F.col(f"advised_{c}").eqNullSafe(F.col(f"registered_{c}"))
     pairs = [f"{side}_{c}" for c in compared for side in ("advised", "registered")]
     return advised.join(registered, "lc_no").where(differs).select("lc_no", "advice_doc_no", *pairs)
+
+
+def registration_backlog(unregistered: DataFrame, advices: DataFrame, counterparties: DataFrame, requests: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Advised L/Cs that still have to be registered: what is missing for it, and how many invoices wait.
+
+    Only the latest advice of an L/C is registered. Expired L/Cs stay in the list.
+    """
+    last = last_advices(advices, "applicant_name", "expiry_date", "applicant_biz_no")
+    ports = latest_requests(requests).select("doc_no", F.when(_first_pair_ok(), "OK").otherwise("INVALID").alias("ports"))
+    buyers = counterparties.select(F.col("biz_no").alias("applicant_biz_no"), F.when(F.col("applicant_code").isNull(), "NO_CODE").otherwise("OK").alias("buyer"))
+    waiting = invoices.where("lc_no is not null").groupBy("lc_no").agg(F.count(F.lit(1)).alias("invoices"))
+    rows = unregistered.select("lc_no").join(last, "lc_no").join(ports, "doc_no", "left").join(buyers, "applicant_biz_no", "left").join(waiting, "lc_no", "left")
+    port_problem, buyer_problem = (F.nullif(F.coalesce(c, F.lit("MISSING")), F.lit("OK")) for c in ("ports", "buyer"))
+    return rows.select(
+        "lc_no", "doc_no", "applicant_name", "expiry_date", port_problem.alias("port_problem"), buyer_problem.alias("buyer_problem"),
+        (port_problem.isNull() & buyer_problem.isNull()).alias("ready"), F.coalesce("invoices", F.lit(0)).alias("invoices"),
+    )
+
+
+def new_document_types(messages: DataFrame, advices: DataFrame) -> DataFrame:
+    """Kinds of required documents that have no label yet, with the advices and L/Cs that ask for them.
+
+    ``advices`` are the stored ones with the ``message_seq`` they came from; only their messages are read again.
+    """
+    stored = advices.select("message_seq", "doc_no", "lc_no", "notification_date")
+    kinds = extract_fields(F.col("xml"), (XmlField("kinds", ("RequiredDocuments",), "names"),))
+    found = spread_for_parsing(messages.join(stored.select("message_seq"), "message_seq", "left_semi").select("message_seq", "xml"))
+    found = found.select("message_seq", kinds.alias("x")).select("message_seq", F.explode(F.split("x.kinds", " ")).alias("document_type"))
+    labelled = F.greatest(*[F.contains(F.col("document_type"), F.lit(tag)) for tag, _ in DOCUMENT_LABELS])
+    rows = found.where((F.col("document_type") != "") & ~labelled).distinct().join(stored, "message_seq")
+    return rows.groupBy("document_type").agg(
+        F.countDistinct("doc_no").alias("advices"),
+        F.countDistinct("lc_no").alias("lcs"),
+        F.min("notification_date").alias("first_notified"),
+        F.max("notification_date").alias("last_notified"),
+    )

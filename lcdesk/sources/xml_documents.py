@@ -51,7 +51,7 @@ class XmlField:
     required: bool = False
 
     def __post_init__(self):
-        if self.kind not in ("text", "path", "attribute", "listing"):
+        if self.kind not in ("text", "path", "attribute", "listing", "names"):
             raise ValueError(f"unknown locator kind {self.kind!r}")
         if self.kind == "attribute" and not self.attribute:
             raise ValueError("an attribute locator needs an attribute name")
@@ -108,15 +108,16 @@ def extract_document(xml: str | None, fields: tuple[XmlField, ...]) -> list:
                 value = None if f.required else ""
             else:
                 value = "".join(_text(m) + " " for m in matches)
-        elif f.kind == "listing":
+        elif f.kind in ("listing", "names"):
             found = index.get(f.tags[0])
             if not found:
                 value = None if f.required else ""
             else:
-                top = found[0]
-                value = "".join(
-                    f"{_local(d.tag)}({_text(d)}) " for d in top.iter() if d is not top
-                )
+                below = [d for d in found[0].iter() if d is not found[0]]
+                if f.kind == "names":
+                    value = " ".join(_local(d.tag) for d in below)
+                else:
+                    value = "".join(f"{_local(d.tag)}({_text(d)}) " for d in below)
         else:
             el = _walk(index, f.tags)
             if el is None:
