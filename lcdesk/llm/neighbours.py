@@ -3,15 +3,16 @@
 A graph that gives every vector its nearest known neighbours is refined in rounds: the
 neighbours of each vector are compared with each other, because two vectors near the same one are
 probably near each other. The first graph comes from random hyperplanes: vectors
-on the same sides of many of them are neighbours in sorted order. Rounds go on until hardly
-any list changes. Links are pairs with at least the wanted cosine.
+on the same sides of many of them are neighbours in sorted order. Links are pairs with at least the wanted cosine. Rounds
+go on until they hardly find any more; lists that are full of links take no part in them.
 
 A list that is full of links may hide more of them, in the vector's own connected component and in
 others. A link that no list shows has a full list at both ends. So each component gets a ball around its
 vectors with full lists, and components whose balls are near enough for a link share an area. The vectors of an
 area are compared tile by tile; links are counted there instead of being written out, and join components. An audit
-compares a sample with all vectors; if too many links are missing, more hyperplanes are tried. If that does not
-help, or links are too rare for the audit to tell, all vectors with equal labels are compared.
+compares a sample with all vectors; where links are too rare for that to tell, other hyperplanes search for links again, and
+the share that was known already is taken. If too many links are missing, more hyperplanes are tried. Only if that does not
+help are all vectors with equal labels compared.
 
 Equal vectors are compared once, however many rows share them.
 """
@@ -71,7 +72,9 @@ def seed_edges(items: DataFrame, tables: range, planes: int, floor: float, reach
             codes.append(((x @ normals > 0) << np.arange(planes)).sum(axis=1))
         return pd.Series(list(np.stack(codes, axis=1)))
 
-    coded = items.select("node", "label", "vector", F.posexplode(sides("vector")).alias("table", "code"))
+    # Saved, because dealing rows by range reads them twice.
+    coded = saved(items.select("node", "label", "vector", sides("vector").alias("codes")))
+    coded = coded.select("node", "label", "vector", F.posexplode("codes").alias("table", "code"))
     order = ["table", "label", "code", "node"]
     # By range, not by hash: a code that very many vectors share is spread over several tasks.
     count = max(8, int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -97,18 +100,26 @@ def nearest(edges: DataFrame, k: int) -> DataFrame:
     return both.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
 
 
-def descend(items: DataFrame, graph: DataFrame, k: int, floor: float) -> DataFrame:
-    """One round: compare the neighbours of each vector, and the vector itself, with each other."""
+def full_lists(graph: DataFrame, k: int, threshold: float) -> DataFrame:
+    """Vectors (``node``) whose list holds links only, so that it may hide more of them."""
+    return graph.where(F.col("cosine") >= threshold).groupBy(F.col("a").alias("node")).count().where(F.col("count") >= k).select("node")
+
+
+def descend(items: DataFrame, graph: DataFrame, k: int, floor: float, threshold: float) -> DataFrame:
+    """One round: compare the neighbours of each vector with each other, but for those whose lists are both full of links."""
     lists = graph.select(F.col("a").alias("centre"), F.col("b").alias("node"))
-    gathered = lists.join(items.select("node", "vector"), "node").repartition("centre").sortWithinPartitions("centre")
+    full = full_lists(graph, k, threshold).withColumn("full", F.lit(True))
+    members = items.select("node", "vector").join(full, "node", "left").withColumn("full", F.coalesce("full", F.lit(False)))
+    gathered = lists.join(members, "node").repartition("centre").sortWithinPartitions("centre")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, ["centre"]):
-            if len(rows) < 2:
+            full = rows["full"].to_numpy()
+            if len(rows) < 2 or full.all():
                 continue
             x, node = units(rows["vector"]), rows["node"].to_numpy()
             near = x @ x.T
-            a, b = np.nonzero(np.triu(near >= floor, 1))
+            a, b = np.nonzero(np.triu((near >= floor) & ~(full[:, None] & full), 1))
             yield pd.DataFrame({"a": node[a], "b": node[b], "cosine": near[a, b]})
 
     found = gathered.mapInPandas(compare, "a bigint, b bigint, cosine double")
@@ -142,8 +153,7 @@ def least_reached(linked: np.ndarray, root: np.ndarray) -> np.ndarray:
 
 def shared_areas(items: DataFrame, graph: DataFrame, roots: DataFrame, threshold: float, k: int) -> DataFrame:
     """``node``, ``root`` and ``area``: components that hidden links may join are in one area."""
-    full = graph.where(F.col("cosine") >= threshold).groupBy(F.col("a").alias("node")).count().where(F.col("count") >= k)
-    members = saved(full.select("node").join(roots, "node").join(items.select("node", "label", "vector"), "node"))
+    members = saved(full_lists(graph, k, threshold).join(roots, "node").join(items.select("node", "label", "vector"), "node"))
     centres = saved(members.groupBy("root").agg(F.min_by("vector", "node").alias("centre"), F.min("label").alias("label")))
 
     @F.pandas_udf("double")
@@ -209,6 +219,13 @@ def audit(items: DataFrame, counted: DataFrame, threshold: float, seed: int = 3)
     return None
 
 
+def known_share(graph: DataFrame, found: DataFrame, threshold: float) -> float:
+    """Share of the links of an independent search (``a``, ``b``, ``cosine``) that the graph has already; 1 if it found none."""
+    links = found.where((F.col("cosine") >= threshold) & (F.col("a") != F.col("b"))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    held = graph.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().withColumn("held", F.lit(1.0))
+    return links.join(held, ["a", "b"], "left").agg(F.avg(F.coalesce("held", F.lit(0.0)))).first()[0] or float(links.isEmpty())
+
+
 def true_links(items: DataFrame, chosen: pd.DataFrame, threshold: float) -> DataFrame:
     """``node`` and ``true_links`` of the ``chosen`` vectors that are linked with any other."""
     node, label = chosen["node"].to_numpy(), chosen["label"].to_numpy()
@@ -252,18 +269,21 @@ def near_duplicates(
     for attempt in range(attempts):
         seeds = nearest(seed_edges(items, range(attempt * tables, (attempt + 1) * tables), planes, floor), k)
         graph = saved(seeds if graph is None else nearest(graph.unionByName(seeds), k))
-        while True:
-            better = saved(descend(items, graph, k, floor))
-            changed = better.join(graph, ["a", "b"], "left_anti").count()
-            graph = better
-            if changed <= 0.001 * total:
+        links = graph.where(F.col("cosine") >= threshold).count()
+        while links:
+            graph = saved(descend(items, graph, k, floor, threshold))
+            before, links = links, graph.where(F.col("cosine") >= threshold).count()
+            if links - before <= 0.001 * total:
                 break
         roots = saved(connected_components(graph.where(F.col("cosine") >= threshold).select("a", "b")))
         counted = saved(count_links(items, shared_areas(items, graph, roots, threshold, k), threshold))
         found = audit(items, counted, threshold)
-        if found is None or found >= recall:
+        if found is None:
+            again = range((attempts + attempt) * tables, (attempts + attempt + 1) * tables)
+            found = known_share(graph, seed_edges(items, again, planes, threshold), threshold)
+        if found >= recall:
             break
-    if found is None or found < recall:
+    if found < recall:
         everyone = items.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), F.col("label").alias("area"))
         counted = saved(count_links(items, everyone, threshold))
     named = saved(items.join(counted, "node", "left").withColumn("root", F.coalesce("root", "node")))

@@ -260,3 +260,20 @@ def test_audit_weighs_each_linked_vector_alike(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "AUDIT", 4)
     monkeypatch.setattr(neighbours, "AUDIT_MOST", 16)
     assert neighbours.audit(items, hot, 0.98) is None
+
+
+def test_rare_links_are_found_without_comparing_all_vectors(spark, monkeypatch):
+    """The sample is too small for its links to tell the recall, so another search for links does."""
+    monkeypatch.setattr(neighbours, "AUDIT", 40)
+    monkeypatch.setattr(neighbours, "AUDIT_MOST", 40)
+    counts = []
+    counted = neighbours.count_links
+    monkeypatch.setattr(neighbours, "count_links", lambda *a: counts.append(1) or counted(*a))
+    rng = np.random.default_rng(12)
+    x = rng.standard_normal((3_000, 32))
+    x[1] = x[0] + 0.01
+    x[2_000] = x[1_500] * 3
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in neighbours.near_duplicates(rows).where("n_links > 0").collect()}
+    assert got == {0: (1, 0), 1: (1, 0), 1_500: (1, 1_500), 2_000: (1, 1_500)}
+    assert len(counts) == 1
