@@ -77,8 +77,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     edges = ranged.groupBy("range").agg(F.max("canonical_url").alias("canonical_url")).select("canonical_url").distinct()
     ends = ranged.where(full).join(F.broadcast(edges), "canonical_url").groupBy("canonical_url", "range")
     ends = ends.agg(F.max_by(F.struct("record_id", "status", "headers"), F.struct("captured_at", "record_id")).alias("last"))
-    until = F.coalesce(F.lead("range").over(Window.partitionBy("canonical_url").orderBy("range")), F.lit(ranges))
-    handed = ends.withColumn("until", until).select("canonical_url", "last", F.explode(F.sequence(F.col("range") + 1, F.col("until"))).alias("range"))
+    # It is handed to the ranges up to the next one with a full response, or up to the last one that holds the URL.
+    held = ranged.join(F.broadcast(edges), "canonical_url").groupBy("canonical_url").agg(F.max("range").alias("end"))
+    until = F.coalesce(F.lead("range").over(Window.partitionBy("canonical_url").orderBy("range")), F.col("end"))
+    handed = ends.join(held, "canonical_url").withColumn("until", until).where("range < until").select("canonical_url", "last", F.explode(F.sequence(F.col("range") + 1, F.col("until"))).alias("range"))
     handed = saved(handed.groupBy("canonical_url", "range").agg(F.first("last").alias("handed")))
     found = near.join(handed, ["canonical_url", "range"], "left").withColumn("earlier", F.coalesce("earlier", "handed"))
     own, stored = F.col("headers"), F.col("earlier.headers")
