@@ -66,19 +66,32 @@ def url_tokens(url: str | Column) -> Column:
     return F.array_distinct(F.concat(kind("host:", F.split(host_of(alike), r"\.")), kind("path:", F.split(path_of(alike), r"[/.]")), kind("key:", keys)))
 
 
-def mine_rules(labelled: DataFrame, min_support: int = 20, min_confidence: float = 0.9, max_tokens: int = 4) -> DataFrame:
+def frequent_tokens(known: DataFrame, min_support: int) -> DataFrame:
+    """Column ``token``: the tokens of at least ``min_support`` bad URLs; of tokens that always occur together, only one.
+
+    ``known`` has ``tokens``, sorted, and ``bad``. Tokens occur together if the hashes of the sets they are in add up alike.
+    """
+    sets = known.groupBy("tokens", "bad").agg(F.count(F.lit(1)).alias("n"))
+    each = sets.select(F.xxhash64("tokens", "bad").alias("h"), F.explode("tokens").alias("token"), F.when(F.col("bad"), F.col("n")).otherwise(0).alias("n"))
+    alike = each.groupBy("token").agg(F.sum("n").alias("support"), F.count(F.lit(1)).alias("sets"), F.bit_xor("h").alias("x"), F.sum(F.col("h") % 2**31).alias("s"))
+    return alike.where(F.col("support") >= min_support).groupBy("sets", "x", "s").agg(F.min("token").alias("token")).select("token")
+
+
+def mine_rules(labelled: DataFrame, min_support: int = 20, min_confidence: float = 0.9) -> DataFrame:
     """Blocking rules (``tokens``, ``support``, ``confidence``) from rows of ``tokens`` and ``bad`` (boolean).
 
-    ``min_support`` is the least number of bad URLs that contain the combination.
+    ``min_support`` is the least number of bad URLs that contain the combination, which may have any number of tokens.
     Rows with a null label are left out. Without enough bad URLs there are no rules.
     """
-    known = saved(labelled.where(F.col("bad").isNotNull() & (F.size("tokens") > 0)).select("tokens", "bad"))
-    bad = known.where("bad")
+    known = saved(labelled.where(F.col("bad").isNotNull() & (F.size("tokens") > 0)).select(F.array_sort("tokens").alias("tokens"), "bad"))
+    numbered = known.where("bad").withColumn("row", F.monotonically_increasing_id()).select("row", F.explode("tokens").alias("token"))
+    bad = saved(join_small(numbered, saved(frequent_tokens(known, min_support)), ["token"]).groupBy("row").agg(F.collect_list("token").alias("tokens")))
     n = bad.count()
     if n < min_support:
         return known.select("tokens", F.lit(0).cast("bigint").alias("support"), F.lit(0.0).alias("confidence")).limit(0)
-    model = FPGrowth(itemsCol="tokens", minSupport=min_support / n, minConfidence=1.0).fit(bad)
-    frequent = saved(model.freqItemsets.where(F.size("items") <= max_tokens).select(F.array_sort("items").alias("rule"), F.col("freq").alias("support")))
+    # Half a URL less, so that rounding cannot ask for one more than the least support.
+    model = FPGrowth(itemsCol="tokens", minSupport=(min_support - 0.5) / n, minConfidence=1.0).fit(bad)
+    frequent = saved(model.freqItemsets.select(F.array_sort("items").alias("rule"), F.col("freq").alias("support")))
     good = matches(known.where("not bad").select("tokens"), frequent.select(F.col("rule")))
     counts = good.groupBy("rule").agg(F.sum("n").alias("wrong"))
     sure = join_small(frequent, counts, ["rule"], "left").withColumn("confidence", F.col("support") / (F.col("support") + F.coalesce("wrong", F.lit(0))))
