@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from lcdesk.llm.common import join_small, saved
 
-#: Ranges of the seeded order for which tokens are summed.
-RANGES = 1024
+#: Documents of a leaf that are put in order and summed one by one, about.
+MOST_SUMMED = 100_000
 _SEPARATOR = "\x1f"
 
 
@@ -80,8 +80,8 @@ def mix(
 
     ``levels`` names the levels of the tree from the root and how a document gets its
     value (null counts as ``''``). The budget is ``tokens``, or else ``share`` of all tokens. A document is
-    returned once for each epoch in which it is selected, ``epochs`` at most. A leaf's last epoch ends before the first
-    document that would exceed its budget. Rows with equal ids are selected together. Documents without
+    returned once for each epoch in which it is selected, ``epochs`` at most. A leaf's last epoch ends before or after the
+    document that crosses its budget, whichever comes nearer to it. Rows with equal ids are selected together. Documents without
     words take no budget and follow their leaf's order like others. An empty table gives an
     empty result. An input column named ``mix_epoch`` is replaced.
     """
@@ -105,18 +105,26 @@ def mix(
         return F.xxhash64(F.lit(seed), epoch, doc_id)
 
     placed = join_small(slim.select("doc_id", F.col(f"p{depth}").alias("leaf"), "tokens"), plan, ["leaf"])
-    placed = placed.withColumn("h", order(F.col("doc_id"), F.col("whole"))).withColumn("range", F.shiftright("h", 54))
-    sums = placed.groupBy("leaf", "rest", "range").agg(F.sum("tokens").alias("tokens"))
-    upto = F.sum("tokens").over(Window.partitionBy("leaf").orderBy("range"))
-    sums = sums.withColumn("upto", upto)
-    last = saved(sums.where(F.col("upto") > F.col("rest")).groupBy("leaf").agg(F.min_by(F.struct("range", (F.col("upto") - F.col("tokens")).alias("before")), "range").alias("last")).select("leaf", "last.*"))
-    # Within the range where the budget ends, documents are summed one by one.
-    near = join_small(placed, last, ["leaf", "range"]).groupBy("leaf", "rest", "before", "h").agg(F.sum("tokens").alias("tokens"))
+    placed = placed.withColumn("h", order(F.col("doc_id"), F.col("whole")))
+    # The range of hashes where the budget ends is divided again until few documents are left in it.
+    near, shift = placed.withColumn("before", F.lit(0).cast("long")), 64
+    while shift == 64 or (shift > 10 and (last.agg(F.max("rows")).first()[0] or 0) > MOST_SUMMED):
+        shift -= 10
+        ranges = near.withColumn("range", F.shiftright("h", shift)).groupBy("leaf", "rest", "before", "range")
+        sums = ranges.agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("rows"))
+        sums = sums.withColumn("upto", F.col("before") + F.sum("tokens").over(Window.partitionBy("leaf").orderBy("range")))
+        ended = F.struct("range", "rows", (F.col("upto") - F.col("tokens")).alias("before"))
+        last = saved(sums.where(F.col("upto") > F.col("rest")).groupBy("leaf").agg(F.min_by(ended, "range").alias("last")).select("leaf", "last.*"))
+        near = join_small(placed.withColumn("range", F.shiftright("h", shift)), last, ["leaf", "range"])
+    # Within that range, documents are summed one by one.
+    near = near.groupBy("leaf", "rest", "before", "h").agg(F.sum("tokens").alias("tokens"))
     near = near.withColumn("upto", F.col("before") + F.sum("tokens").over(Window.partitionBy("leaf").orderBy("h")))
-    end = near.where(F.col("upto") > F.col("rest")).groupBy("leaf").agg(F.min("h").alias("end"))
-    ends = saved(plan.join(end, "leaf", "left").select(F.col("leaf").alias("mix_leaf"), F.col("whole").alias("mix_whole"), F.col("end").alias("mix_end")))
+    crosses = F.col("upto") - F.col("rest") < F.col("rest") - (F.col("upto") - F.col("tokens"))
+    end = near.where(F.col("upto") > F.col("rest")).groupBy("leaf").agg(F.min_by(F.struct("h", crosses.alias("crosses")), "h").alias("end"))
+    ends = saved(plan.join(end, "leaf", "left").select(F.col("leaf").alias("mix_leaf"), F.col("whole").alias("mix_whole"), F.col("end.h").alias("mix_end"), F.col("end.crosses").alias("mix_crosses")))
     chosen = join_small(docs.withColumn("mix_leaf", leaf), ends, ["mix_leaf"])
-    partly = (F.col("mix_whole") < epochs) & (F.col("mix_end").isNull() | (order(F.col("doc_id"), F.col("mix_whole")) < F.col("mix_end")))
+    own_place = order(F.col("doc_id"), F.col("mix_whole"))
+    partly = (F.col("mix_whole") < epochs) & (F.col("mix_end").isNull() | (own_place < F.col("mix_end")) | (F.col("mix_crosses") & (own_place == F.col("mix_end"))))
     times = F.col("mix_whole") + partly.cast("int")
     kept = [c for c in docs.columns if c != "mix_epoch"]
     return chosen.where(times > 0).select(*kept, F.explode(F.sequence(F.lit(0), times - 1)).alias("mix_epoch"))
