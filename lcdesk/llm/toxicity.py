@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from lcdesk.llm.common import in_parts
 
 _WORD = re.compile(r"[^\W_]+(?:[*@$!'][^\W_]+)*")
-_QUOTED = re.compile(r"[\"“„«][^\"”“»\n]{1,300}[\"”“»]")
+_QUOTED = re.compile(r"[\"“„«][^\"”“„«»\n]+[\"”“»]")
 #: Words that report speech, and words that address the reader.
 REPORTING = frozenset("said says wrote called calls quoted quote term word dit écrit mot sagte schrieb wort dijo escribió palabra".split())
 ADDRESSING = frozenset("you your you're yourself toi vous votre du dich dein ihr tú usted tu".split())
@@ -115,6 +115,8 @@ class Matcher:
             for a, b in zip(cuts, cuts[1:]):
                 for at in range(max(0, a - k), a + k + 1):
                     self.pieces.setdefault((at, b - a), set()).add(text[a:b])
+        # No term reaches further into a word than this, so the rest of a very long word is not walked.
+        self.reach = max((len(text) for text, _ in terms), default=0) + 3
         self.slots = [(at, at + n, found) for (at, n), found in self.pieces.items()]
 
     def find(self, word: str) -> tuple[tuple[str, bool], int] | None:
@@ -123,8 +125,8 @@ class Matcher:
         except KeyError:
             pass
         hit = None
-        if len(word) <= 60 and any(word[a:b] in found for a, b, found in self.slots):
-            hit = nearest_term(self.trie, word)
+        if any(word[a:b] in found for a, b, found in self.slots):
+            hit = nearest_term(self.trie, word[: self.reach])
             if hit and hit[1] and word in self.known:
                 hit = None
         if len(self.seen) >= REMEMBERED:
@@ -206,10 +208,10 @@ def signed_terms(text: str) -> tuple[int, list[str]]:
     near copies of a text share.
     """
     every = words_of(text)
-    words = {w for w in every if len(w) <= 40}
+    words = set(every)
     stems = {w[:n] for w in words for n in STEM_LENGTHS if len(w) > n}
     signature = min((zlib.crc32(" ".join(x).encode()) for x in zip(every, every[1:], every[2:])), default=0)
-    return signature, [f"w:{w}" for w in words if len(w) > 3] + [f"s:{s}" for s in stems]
+    return signature, [f"w:{w}" for w in words] + [f"s:{s}" for s in stems]
 
 
 def _term_udf():
@@ -248,13 +250,12 @@ def choose_terms(support: dict[str, tuple[int, int]]) -> dict[tuple[str, bool],
     return {t: (pos + 0.5) / (pos + neg + 1.0) for t, (pos, neg) in chosen.items()}
 
 
-def fit(sample: DataFrame, min_support: int = 4, min_precision: float = 0.9, max_candidates: int = 20_000) -> ToxicityModel:
+def fit(sample: DataFrame, min_support: int = 4, min_precision: float = 0.9) -> ToxicityModel:
     """Learn the lexicon from labelled documents (``doc_id``, ``text``, ``label``).
 
     ``sample`` is a bounded set of labelled rows. Words and stems are counted
     on the executors, near copies of a text once; only terms with the wanted
-    support and precision reach the driver, at most the ``max_candidates`` with the
-    largest support. A sample without toxic rows gives a model without terms.
+    support and precision reach the driver, and the sample bounds their number. A sample without toxic rows gives a model without terms.
     """
     counts = (
         sample.where(F.col("text").isNotNull() & F.col("label").isNotNull())
@@ -270,12 +271,7 @@ def fit(sample: DataFrame, min_support: int = 4, min_precision: float = 0.9, max
     totals = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     base = min(0.5, (totals.get(1, 0) + 1) / (sum(totals.values()) + 2))
     sizes = {r["n"]: r["terms"] for r in counts.groupBy((F.col("pos") + F.col("neg")).alias("n")).agg(F.count(F.lit(1)).alias("terms")).collect()}
-    rows = (
-        counts.where((F.col("pos") >= min_support) & (F.col("pos") >= min_precision * (F.col("pos") + F.col("neg"))))
-        .orderBy(F.desc("pos"), "term")
-        .limit(max_candidates)
-        .collect()
-    )
+    rows = counts.where((F.col("pos") >= min_support) & (F.col("pos") >= min_precision * (F.col("pos") + F.col("neg")))).collect()
     support = {
         r["term"]: (r["pos"], r["neg"])
         for r in rows

@@ -277,3 +277,42 @@ def test_rare_links_are_found_without_comparing_all_vectors(spark, monkeypatch):
     got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in neighbours.near_duplicates(rows).where("n_links > 0").collect()}
     assert got == {0: (1, 0), 1: (1, 0), 1_500: (1, 1_500), 2_000: (1, 1_500)}
     assert len(counts) == 1
+
+
+def test_rules_of_any_length_and_of_the_least_support(spark):
+    """Only all five tokens together tell the bad URLs, and the other combination has exactly the least support."""
+    five = ["a", "b", "c", "d", "e"]
+    rows = [(five, True)] * 127 + [([t for t in five if t != left], False) for left in five for _ in range(30)]
+    rows += [(["x", "y", *map(str, range(40))], True)] * 20
+    mined = url_rules.mine_rules(spark.createDataFrame(rows, "tokens array<string>, bad boolean"), min_support=20)
+    assert sorted((r["tokens"], r["support"]) for r in mined.collect()) == [(["0"], 20), (five, 127)]
+
+
+@pytest.mark.parametrize("summed", [100_000, 50])
+def test_a_long_document_does_not_end_its_leaf(spark, monkeypatch, summed):
+    monkeypatch.setattr(mixing, "MOST_SUMMED", summed)
+    docs = [(0, "w " * 600, "en", "a", ""), *[(i, "w " * 1, "en", "a", "") for i in range(1, 1_001)]]
+    df = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, x string")
+    sizes = {i: len(t.split()) for i, t, *_ in docs}
+    taken = []
+    for seed in range(6):
+        got = mixing.mix(df, {"source": F.col("source")}, {}, tokens=500, seed=seed).collect()
+        taken.append(sum(sizes[r["doc_id"]] for r in got))
+    assert all(abs(t - 500) <= 300 for t in taken)
+
+
+def test_a_response_is_handed_on_only_while_its_url_goes_on(spark, monkeypatch):
+    """Every range gets one row at most, however many ranges there are."""
+    written = []
+    kept = revisits.saved
+    monkeypatch.setattr(revisits, "saved", lambda df: written.append(kept(df)) or written[-1])
+    rows = [(i, f"http://h/{i % 90:02d}", datetime(2024, 1, 1 + i % 28), 200, {}) for i in range(2_000)]
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        df = spark.createDataFrame(rows, "record_id long, url string, captured_at timestamp, status int, headers map<string, string>")
+        assert revisits.resolve_revisits(df).count() == 2_000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    handed = next(df for df in written if "handed" in df.columns)
+    assert 0 < handed.count() <= 64
