@@ -104,7 +104,7 @@ def test_preference_pairs_share_one_prompt(spark):
         (2, "chosen", None, None, None), (2, "rejected", None, None, None),
         (3, "chosen", 0, "assistant", "alone"), (4, "other", 0, "user", "x"), (None, "chosen", 0, "user", "x"),
         *[(5, side, t, "user", f"t{t}") for side in ("chosen", "rejected") for t in range(1200)], (5, "chosen", 1200, "assistant", "end"),
-    ]
+    ]
     df = spark.createDataFrame(rows, "pair_id long, side string, turn int, role string, text string").withColumn("prompt", F.lit(1))
     got = {(r["pair_id"], r["piece"]): r for r in preferences.format_preferences(df).collect()}
     one = got[1, 0]

@@ -141,7 +141,7 @@ def test_a_search_with_its_literal_beginning_finds_the_same(spark):
     wanted = {
         "^ab": "ab", "^ab*": "a", "^ab+": "ab", "^ab?c": "a", "^a|b": "", "^(a)": "", "^ab$": "ab", "^ab{0}": "a", "ab": "", "^": "", "^a-b c": "a-b c",
         "^(?i)ab": "", r"^AB\d{2}": "AB", "^.b": "", "^ab[c]": "ab",
-    }
+    }
     for pattern, prefix in wanted.items():
         assert C.literal_prefix(pattern) == prefix
         plain = [r["v"] for r in rows.where(F.col("v").rlike(pattern)).collect()]

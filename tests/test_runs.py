@@ -79,7 +79,7 @@ def test_reloading_an_earlier_month_keeps_corrections_and_deletions(spark, scrat
     source.doc_deletions.limit(1).select(
         F.lit(1).cast("long").alias("deletion_seq"), F.lit("receipt").alias("doc_kind"), F.lit(seq[1]["doc_no"]).alias("doc_key"),
         F.lit("2024-09-20 08:00:00").cast("timestamp_ntz").alias("requested_at"),
-    ).write.parquet(f"{root}/doc_deletions.parquet")
+    ).write.parquet(f"{root}/doc_deletions.parquet")
     wh = f"{scratch_dir}/warehouse"
     sizes = [RUN.load_receipt_month(spark, root, wh, month).count() for month in ("2024-09", "2024-10", "2024-09")]
     assert sizes == [2, 1, 2]

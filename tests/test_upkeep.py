@@ -82,7 +82,7 @@ def test_late_corrected_and_deleted_documents(spark, scratch_dir, small_files):
 
     # Another report date, and a buyer added to the master data, which every table may depend on.
     spark.sql("select 'made-up' biz_no, 'x' name, 'A' applicant_code, '' payment_code, '' incoterms, '' sales_rep, '' sales_rep_id").select(
-        *[F.col(f.name) for f in COUNTERPARTIES.fields]).coalesce(1).write.mode("append").parquet(f"{live}/counterparties.parquet")
+        *[F.col(f.name) for f in COUNTERPARTIES.fields]).coalesce(1).write.mode("append").parquet(f"{live}/counterparties.parquet")
     RUN.daily_reconciliation_run(spark, live, kept, "2025-03-31")
     want = spark_rows(jobs.invoice_reconciliation(spark, live, "2025-03-31"))
     assert_same(spark_rows(read_table(spark, f"{kept}/reconciliation")), want, list(want[0]), "another date")
