@@ -9,7 +9,8 @@ report settings (company KR10, sales organisation S110, report date
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import datetime as _dt
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -397,16 +398,19 @@ def holiday_due_dates(spark: SparkSession, root: str, as_of: str = AS_OF) -> Dat
     return FU.holiday_due_dates(reconciliation(i, as_of), i.business_calendar, as_of)
 
 
+def reconciliations_at(i: Inputs, dates: Sequence[_dt.date]) -> DataFrame:
+    """The reconciliation as it stood at each of some dates. The receipts are parsed once and written."""
+    parsed = S.parse_receipt_messages(S.receipt_messages(i.edi_messages, i.sender_map, i.counterparties))
+    return FU.reconciliation_history(
+        written(parsed, f"{i.tables()}/parsed_receipts"), i.erp_invoice_rows, i.erp_billing_items, i.erp_lcs,
+        i.negotiation_entries, i.doc_deletions, i.counterparties, dates,
+    )
+
+
 def reconciliation_history(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
     """Write the reconciliation as it stood at each month end of a year, to show how the backlog developed."""
     i = Inputs(spark, root)
-    wh = i.tables()
-    parsed = S.parse_receipt_messages(S.receipt_messages(i.edi_messages, i.sender_map, i.counterparties))
-    history = FU.reconciliation_history(
-        written(parsed, f"{wh}/parsed_receipts"), i.erp_invoice_rows, i.erp_billing_items, i.erp_lcs,
-        i.negotiation_entries, i.doc_deletions, i.counterparties, FU.month_ends(year),
-    )
-    return written(history, f"{wh}/reconciliation_history")
+    return written(reconciliations_at(i, FU.month_ends(year)).select(*FU.HISTORY_COLUMNS), f"{i.tables()}/reconciliation_history")
 
 
 # ------------------------------------------------------ presentation to the bank
@@ -690,6 +694,7 @@ def reconciliation_stream(spark: SparkSession, root: str, as_of: str = AS_OF) ->
 
 
 def late_negotiation_risk(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """Open invoices scored by their learned risk of missing the negotiation due date."""
+    """Open invoices scored by their risk of missing the due date, learned from how those open at earlier month ends fared."""
     i = Inputs(spark, root)
-    return RISK.late_negotiation_risk(reconciliation(i, as_of), registered_lcs(i), as_of)
+    past = RISK.observed(reconciliations_at(i, FU.month_ends_before(as_of)), registered_lcs(i), F.col("month_end"))
+    return RISK.late_negotiation_risk(reconciliation(i, as_of), written(past, f"{i.tables()}/observed_invoices"), registered_lcs(i), as_of)

@@ -121,6 +121,10 @@ def holiday_due_dates(recon: DataFrame, calendar: DataFrame, as_of: str) -> Data
     )
 
 
+# What the written history keeps of each month end's reconciliation.
+HISTORY_COLUMNS = ["month_end", "invoice_no", "status", "due_date", "lc_no", "invoice_currency", "invoice_amount", "receipt_amount"]
+
+
 def month_ends(year: int) -> list[_dt.date]:
     """The last day of each month of a year."""
     return [_dt.date(year + m // 12, m % 12 + 1, 1) - _dt.timedelta(days=1) for m in range(1, 13)]
@@ -136,6 +140,13 @@ def _at_each(df: DataFrame, dates: Sequence[_dt.date], keys: Sequence[str], arri
     return copies.withColumns(dated).drop("__date")
 
 
+def month_ends_before(as_of: str | _dt.date, months: int = 12) -> list[_dt.date]:
+    """The last ``months`` month ends before a date."""
+    day = _dt.date.fromisoformat(str(as_of))
+    years = range(day.year - months // 12 - 1, day.year + 1)
+    return [end for year in years for end in month_ends(year) if end < day][-months:]
+
+
 def reconciliation_history(
     parsed_receipts: DataFrame,
     invoice_rows: DataFrame,
@@ -146,7 +157,7 @@ def reconciliation_history(
     counterparties: DataFrame,
     dates: Sequence[_dt.date],
 ) -> DataFrame:
-    """The reconciliation as it stood at the end of each date, from only what had arrived by then.
+    """The reconciliation as it stood at the end of each date (``month_end``), from only what had arrived by then.
 
     All dates are reconciled in one plan: keys carry their date in front, so documents meet
     only those of the same date. Billing items and counterparties carry no
@@ -164,15 +175,6 @@ def reconciliation_history(
         S.registered_lc_store(_at_each(erp_lcs, dates, ["lc_no"], "extracted_at")),
         S.negotiation_store(_at_each(entries, dates, ["billing_no"], "entered_at"), deleted),
     )
-    date = F.to_date(F.substring("invoice_no", 1, 10))
-    expiry, receipt = F.col("lc_expiry_date"), F.col("receipt_issue_date")
-    return joined.select(
-        date.alias("month_end"),
-        F.expr("substring(invoice_no, 11)").alias("invoice_no"),
-        R.negotiation_status(F.col("negotiation_date"), expiry, F.col("receipt_invoice_no"), receipt, date).alias("status"),
-        R.due_date(expiry, receipt).alias("due_date"),
-        F.expr("substring(lc_no, 11)").alias("lc_no"),
-        "invoice_currency",
-        "invoice_amount",
-        "receipt_amount",
-    )
+    history = R.checked(joined, F.to_date(F.substring("invoice_no", 1, 10)))
+    dated = ["invoice_no", "receipt_invoice_no", "billing_no", "lc_no"]
+    return history.withColumns({"month_end": F.to_date(F.substring("invoice_no", 1, 10)), **{k: F.substr(k, F.lit(11)) for k in dated}})

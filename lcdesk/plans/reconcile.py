@@ -175,10 +175,14 @@ def reconcile(
     text of the status for the work lists. ``unique_keys`` says that the L/C and
     negotiation tables hold one row per key, as the stored ones do.
     """
-    j = join_documents(invoices, receipts, registered_lcs, negotiations, unique_keys)
-    today = as_of_literal(as_of)
+    out = checked(join_documents(invoices, receipts, registered_lcs, negotiations, unique_keys), as_of_literal(as_of))
+    return out.withColumn("status_text", status_label(F.col("status"))) if with_label else out
+
+
+def checked(joined: DataFrame, today: Column) -> DataFrame:
+    """Joined documents with match checks, negotiation due date and the status of ``today``."""
     exp, rdate = F.col("lc_expiry_date"), F.col("receipt_issue_date")
-    out = j.select(
+    return joined.select(
         negotiation_status(F.col("negotiation_date"), exp, F.col("receipt_invoice_no"), rdate, today).alias("status"),
         "negotiation_date",
         due_date(exp, rdate).alias("due_date"),
@@ -204,7 +208,6 @@ def reconcile(
         F.col("reg_lc_no").isNull().alias("lc_missing"),
         F.coalesce(is_weekend(rdate), F.lit(False)).alias("receipt_on_weekend"),
     )
-    return out.withColumn("status_text", status_label(F.col("status"))) if with_label else out
 
 
 def at_date(recon: DataFrame, as_of: str | _dt.date) -> DataFrame:

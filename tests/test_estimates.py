@@ -1,14 +1,15 @@
 """Approximate answers stay within their stated error; the risk model beats chance on held-out rows."""
 
+import datetime as dt
 import math
 import random
 
 import pandas as pd
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from lcdesk import jobs
 from lcdesk.plans import risk
+from lcdesk.plans.followup import month_ends_before
 from tests import xml_reference as X
 from tests.conftest import data_root
 
@@ -52,43 +53,72 @@ def test_quantiles_within_rank_error(spark):
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n, (r["currency"], q)
 
 
+AS_OF = dt.date(2024, 10, 31)
+
+
+def made_up_invoices(spark, seen_on, count):
+    """Open invoices made up for the test, as seen on a date, and which of them turn out late: those with slow or wrong receipts."""
+    rng = random.Random(seen_on.toordinal())
+    rows, late = [], {}
+    for n in range(count):
+        lag, match = rng.randrange(0, 20), rng.random() < 0.6
+        number = f"{seen_on}-{n}"
+        late[number] = (lag > 9 or (not match and rng.random() < 0.7)) != (rng.random() < 0.1)
+        rows.append((number, f"L{n % 7}", 1000.0 + 10 * n, seen_on - dt.timedelta(days=20), seen_on - dt.timedelta(days=20 - lag), match))
+    df = spark.createDataFrame(rows, "invoice_no string, lc_no string, amt double, invoice_issue_date date, receipt_issue_date date, amount_match boolean")
+    yes = {c: F.lit(True) for c in ("receipt_issued", "date_match", "currency_match", "invoice_no_match")}
+    return df.withColumns(
+        {
+            **yes,
+            "receipt_on_weekend": F.lit(False),
+            "status": F.lit("NEGOTIATE_BY_DUE_DATE"),
+            "negotiation_date": F.lit(None).cast("date"),
+            "due_date": F.lit(seen_on + dt.timedelta(days=5)),
+            "lc_expiry_date": F.lit(seen_on + dt.timedelta(days=60)),
+            "invoice_currency": F.lit("KRW"),
+            "invoice_amount": F.col("amt").cast("decimal(18,2)"),
+        }
+    ).drop("amt"), late
+
+
 def test_risk_model_beats_chance_on_held_out_invoices(spark):
-    # Rows made up for the test: lateness depends on receipt lag and amount match.
-    rng = random.Random(11)
-    rows = []
-    for i in range(600):
-        lag = rng.randrange(0, 20)
-        match = rng.random() < 0.6
-        late = (lag > 9) or (not match and rng.random() < 0.7)
-        if rng.random() < 0.1:
-            late = not late
-        rows.append((f"A{i % 7}", float(1000 + 10 * i), "KRW", lag, match, 1.0 if late else 0.0))
-    df = spark.createDataFrame(rows, "applicant_code string, amt double, cur string, lag int, m boolean, late double")
-    frame = df.select(
-        "applicant_code",
-        "late",
-        F.col("amt").cast("decimal(18,2)").alias("invoice_amount"),
-        F.col("cur").alias("invoice_currency"),
-        F.lit(True).alias("receipt_issued"),
-        F.date_add(F.to_date(F.lit("2024-01-01")), F.col("lag")).alias("receipt_issue_date"),
-        F.to_date(F.lit("2024-01-01")).alias("invoice_issue_date"),
-        F.lit(False).alias("receipt_on_weekend"),
-        F.lit(True).alias("date_match"),
-        F.lit(True).alias("currency_match"),
-        F.col("m").alias("amount_match"),
-        F.lit(True).alias("invoice_no_match"),
-        F.to_date(F.lit("2024-03-01")).alias("lc_expiry_date"),
-    )
-    train, test = frame.randomSplit([0.7, 0.3], seed=3)
-    base = train.agg(F.avg("late")).first()[0]
-    model, outcomes = risk.train_late_model(train, base)
-    scored = model.transform(risk._features(test, outcomes, base))
-    auc = BinaryClassificationEvaluator(labelCol="late", rawPredictionCol="rawPrediction").evaluate(scored)
+    lcs = spark.createDataFrame([(f"L{n}", f"A{n}") for n in range(7)], "lc_no string, applicant_code string")
+    before = dt.date(2024, 6, 30)
+    then, late_then = made_up_invoices(spark, before, 500)
+    now, late_now = made_up_invoices(spark, AS_OF, 200)
+    in_time = F.col("invoice_no").isin([number for number, late in late_then.items() if not late])
+    settled = then.withColumn("negotiation_date", F.when(in_time, F.col("due_date")))
+    past = risk.observed(then, lcs, F.lit(before))
+
+    def scores(recon):
+        return {r["invoice_no"]: r["risk_score"] for r in risk.late_negotiation_risk(recon, past, lcs, str(AS_OF)).collect()}
+
+    got = scores(settled.unionByName(now))
+    assert set(got) == set(late_now)
+    ranks = pd.Series(got).rank()
+    late = pd.Series(late_now)[ranks.index]
+    auc = (ranks[late].sum() - late.sum() * (late.sum() + 1) / 2) / (late.sum() * (~late).sum())
     assert auc > 0.75
-    # In training, an invoice's own outcome is no part of its buyer's rate.
-    one = frame.where("late = 1").limit(1).withColumn("applicant_code", F.lit("only once"))
-    rate = risk._features(one, risk.buyer_outcomes(one), base, counted=True).first()["buyer_late_rate"]
-    assert abs(rate - base) < 1e-9
+    # What arrived after an invoice was observed cannot give its outcome away.
+    belated = settled.withColumns({"amount_match": in_time, "receipt_issued": in_time, "receipt_issue_date": F.col("due_date")})
+    again = scores(belated.unionByName(now))
+    assert all(abs(again[number] - score) < 1e-6 for number, score in got.items())
+
+
+def test_buyers_are_judged_by_what_was_known_then(spark):
+    lcs = spark.createDataFrame([("L0", "A0")], "lc_no string, applicant_code string")
+    one = made_up_invoices(spark, dt.date(2024, 6, 30), 1)[0]
+    seen = [risk.observed(one, lcs, F.lit(dt.date(2024, 6, 30)))]
+    # At the end of July it was overdue, and another invoice of the buyer was open.
+    july = dt.date(2024, 7, 31)
+    seen += [risk.observed(df, lcs, F.lit(july)) for df in (one, made_up_invoices(spark, july, 1)[0])]
+    rows = risk.open_invoices(seen[0].unionByName(seen[1]).unionByName(seen[2]), 0.5).collect()
+    assert {r["seen_on"].month: round(r["buyer_late_rate"], 6) for r in rows} == {6: 0.5, 7: round(6 / 11, 6)}
+
+
+def test_month_ends_before_a_date():
+    assert month_ends_before("2024-03-31", 3) == [dt.date(2023, 12, 31), dt.date(2024, 1, 31), dt.date(2024, 2, 29)]
+    assert len(month_ends_before("2024-01-01")) == 12
 
 
 def test_risk_scores_open_invoices_only(spark):
