@@ -208,17 +208,13 @@ WRITERS = {
 def message_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every advice or receipt message the stores reject, with its reason."""
     i = Inputs(spark, root)
-    adv = S.parse_advice_messages(S.advice_messages(i.edi_messages), labels=False)
-    rct = S.parse_receipt_messages(S.receipt_messages(i.edi_messages, i.sender_map, i.counterparties))
-    return S.quarantine(adv, rct)
+    return S.rejected_messages(S.judge_messages(i.edi_messages, i.sender_map, i.counterparties))
 
 
 def quarantine_trend(spark: SparkSession, root: str) -> DataFrame:
     """Rejected messages per sender, type, reason and week, to chase partners whose documents keep failing."""
     i = Inputs(spark, root)
-    adv = S.parse_advice_messages(S.advice_messages(i.edi_messages), labels=False)
-    rct = S.parse_receipt_messages(S.receipt_messages(i.edi_messages, i.sender_map, i.counterparties))
-    return S.quarantine_by_week(adv, rct)
+    return S.quarantine_by_week(S.judge_messages(i.edi_messages, i.sender_map, i.counterparties))
 
 
 # ------------------------------------------------------------ reconciliation
@@ -556,11 +552,8 @@ def redelivered_messages(spark: SparkSession, root: str) -> DataFrame:
 def message_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """What became of every inbox message: stored, replaced, deleted, rejected or not for us."""
     i = Inputs(spark, root)
-    cols = ["message_seq", "msg_type", "doc_no", "received_at", "reason"]
-    parsed = S.parse_advice_messages(S.advice_messages(i.edi_messages)).select(*cols).unionByName(
-        S.parse_receipt_messages(S.receipt_messages(i.edi_messages, i.sender_map, i.counterparties)).select(*cols)
-    )
-    return I.message_outcomes(i.edi_messages, written(parsed, f"{i.tables()}/parsed_messages"), i.doc_deletions)
+    judged = S.judge_messages(i.edi_messages, i.sender_map, i.counterparties).select("message_seq", "msg_type", "doc_no", "received_at", "reason")
+    return I.message_outcomes(i.edi_messages, written(judged, f"{i.tables()}/judged_messages"), i.doc_deletions)
 
 
 def approx_distinct_invoices_by_sender(spark: SparkSession, root: str) -> DataFrame:

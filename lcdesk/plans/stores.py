@@ -27,7 +27,7 @@ from lcdesk.functions.columns import (
     parse_plain_amount,
     translate_labels,
 )
-from lcdesk.operators.keyed import apply_deletions, first_per_key, latest_per_key, replay_last_event
+from lcdesk.operators.keyed import apply_deletions, first_per_key, latest_per_key, replay_last_event, spread_unmatched
 from lcdesk.schemas import (
     COUNTERPARTIES,
     INVOICES,
@@ -41,6 +41,8 @@ from lcdesk.sources.xml_documents import (
     ADVICE_FIELDS,
     RECEIPT_FIELDS,
     WELL_FORMED,
+    XmlField,
+    extract_by_kind,
     extract_fields,
     spread_for_parsing,
 )
@@ -114,6 +116,22 @@ def messages_for_payers(messages: DataFrame, senders: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------------- parsing
 
+# Typed fields of each kind of document; all are dates but the amount.
+ADVICE_VALUES = ("open_date", "notification_date", "delivery_date", "expiry_date", "amount")
+RECEIPT_VALUES = ("issue_date", "acceptance_date", "amount")
+
+
+def _typed(names: tuple[str, ...]) -> dict[str, Column]:
+    """Typed values of the named fields in the struct ``x``."""
+    return {n: parse_plain_amount(F.col(f"x.{n}")) if n == "amount" else parse_edi_date(F.col(f"x.{n}")) for n in names}
+
+
+def _rejection(fields: tuple[XmlField, ...], names: tuple[str, ...]) -> Column:
+    """Why a document whose ``fields`` are in the struct ``x`` is rejected, or null."""
+    required = [F.col(f"x.{fld.name}") for fld in fields if fld.required]
+    return _reason(F.col(f"x.{WELL_FORMED}"), required, [(F.col(f"x.{n}"), value) for n, value in _typed(names).items()])
+
+
 def _reason(wf: Column, required: list[Column], typed: list[tuple[Column, Column]]) -> Column:
     missing = F.lit(False)
     for c in required:
@@ -128,7 +146,7 @@ def _reason(wf: Column, required: list[Column], typed: list[tuple[Column, Column
     )
 
 
-def parse_advice_messages(messages: DataFrame, labels: bool = True) -> DataFrame:
+def parse_advice_messages(messages: DataFrame) -> DataFrame:
     """Parse advice messages: advice columns, message metadata and ``reason``.
 
     ``reason`` is null for an accepted document, else ``MALFORMED``,
@@ -138,19 +156,15 @@ def parse_advice_messages(messages: DataFrame, labels: bool = True) -> DataFrame
     """
     x = messages.select(*MESSAGE_META, extract_fields(F.col("xml"), ADVICE_FIELDS).alias("x"))
     f = {fld.name: F.col(f"x.{fld.name}") for fld in ADVICE_FIELDS}
-    dates = ["open_date", "notification_date", "delivery_date", "expiry_date"]
-    typed = {d: parse_edi_date(f[d]) for d in dates}
-    typed["amount"] = parse_plain_amount(f["amount"])
-    required = [f[fld.name] for fld in ADVICE_FIELDS if fld.required]
-    reason = _reason(F.col(f"x.{WELL_FORMED}"), required, [(f[k], v) for k, v in typed.items()])
+    typed = _typed(ADVICE_VALUES)
     out = []
     for name in column_names(LC_ADVICES):
         if name in typed:
             out.append(typed[name].alias(name))
         else:
             c = f[name]
-            out.append((translate_labels(c) if labels else c).alias(name))
-    return x.select(*out, *MESSAGE_META, reason.alias("reason"))
+            out.append(translate_labels(c).alias(name))
+    return x.select(*out, *MESSAGE_META, _rejection(ADVICE_FIELDS, ADVICE_VALUES).alias("reason"))
 
 
 def parse_receipt_messages(messages: DataFrame) -> DataFrame:
@@ -161,15 +175,29 @@ def parse_receipt_messages(messages: DataFrame) -> DataFrame:
     """
     x = messages.select(*MESSAGE_META, extract_fields(F.col("xml"), RECEIPT_FIELDS).alias("x"))
     f = {fld.name: F.col(f"x.{fld.name}") for fld in RECEIPT_FIELDS}
-    typed = {
-        "issue_date": parse_edi_date(f["issue_date"]),
-        "acceptance_date": parse_edi_date(f["acceptance_date"]),
-        "amount": parse_plain_amount(f["amount"]),
-    }
-    required = [f[fld.name] for fld in RECEIPT_FIELDS if fld.required]
-    reason = _reason(F.col(f"x.{WELL_FORMED}"), required, [(f[k], v) for k, v in typed.items()])
+    typed = _typed(RECEIPT_VALUES)
     out = [(typed[n] if n in typed else f[n]).alias(n) for n in column_names(RECEIPTS)]
-    return x.select(*out, *MESSAGE_META, reason.alias("reason"))
+    return x.select(*out, *MESSAGE_META, _rejection(RECEIPT_FIELDS, RECEIPT_VALUES).alias("reason"))
+
+
+def judge_messages(messages: DataFrame, sender_map: DataFrame, counterparties: DataFrame, company: str = COMPANY) -> DataFrame:
+    """Message metadata, ``doc_no`` and ``reason`` of every advice and every known payer's receipt.
+
+    The reasons are those of the two parsers above. Both kinds are taken from one scan of the
+    inbox, and only the fields that can have them rejected are looked up.
+    """
+    rows = messages.where((F.col("company") == company) & F.col("msg_type").isin(ADVICE_TYPE, RECEIPT_TYPE) & (F.col("state") == "NORMAL"))
+    is_advice = F.col("msg_type") == ADVICE_TYPE
+    senders = known_payer_senders(sender_map, counterparties).select(F.col("sender_id").alias("payer_sender"))
+    known = spread_for_parsing(rows).join(senders, spread_unmatched("sender_id", "message_seq", is_advice) == F.col("payer_sender"), "left")
+    specs = {ADVICE_TYPE: ADVICE_FIELDS, RECEIPT_TYPE: RECEIPT_FIELDS}
+    needed = {kind: tuple(f for f in fields if f.required or f.name == "doc_no") for kind, fields in specs.items()}
+    x = known.where(is_advice | F.col("payer_sender").isNotNull()).select(*MESSAGE_META, extract_by_kind(F.col("xml"), F.col("msg_type"), needed).alias("x"))
+    return x.select(
+        *MESSAGE_META,
+        F.when(is_advice, translate_labels(F.col("x.doc_no"))).otherwise(F.col("x.doc_no")).alias("doc_no"),
+        F.when(is_advice, _rejection(ADVICE_FIELDS, ADVICE_VALUES)).otherwise(_rejection(RECEIPT_FIELDS, RECEIPT_VALUES)).alias("reason"),
+    )
 
 
 def accepted_versions(parsed: DataFrame, columns: list[str]) -> DataFrame:
@@ -236,15 +264,10 @@ def receipt_store(
     return receipts_from_parsed(parsed, deletions)
 
 
-def quarantine_by_week(advices_parsed: DataFrame, receipts_parsed: DataFrame) -> DataFrame:
+def quarantine_by_week(judged: DataFrame) -> DataFrame:
     """Rejected messages per sender, type, reason and week (Monday) of the inbox date."""
     cols = ["message_seq", "msg_type", "sender_id", "message_date", "reason"]
-    bad = (
-        advices_parsed.select(*cols)
-        .unionByName(receipts_parsed.select(*cols))
-        .where(F.col("reason").isNotNull())
-        .dropDuplicates(["message_seq"])
-    )
+    bad = judged.select(*cols).where(F.col("reason").isNotNull()).dropDuplicates(["message_seq"])
     week = F.date_trunc("week", F.col("message_date")).cast("date")
     return bad.groupBy("sender_id", "msg_type", "reason", week.alias("week_start")).agg(
         F.count(F.lit(1)).alias("messages")

@@ -30,6 +30,7 @@ come back as ``''``.
 from __future__ import annotations
 
 import xml.etree.ElementTree as ET
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import pandas as pd
@@ -159,6 +160,26 @@ def extract_fields(xml: Column, fields: tuple[XmlField, ...]) -> Column:
     return _extract.asNondeterministic()(xml)
 
 
+def extract_by_kind(xml: Column, kind: Column, specs: Mapping[str, tuple[XmlField, ...]]) -> Column:
+    """:func:`extract_fields` for documents of several kinds in one column.
+
+    Each document is searched for the fields of its own kind. The struct holds the fields of all kinds; those that a kind lacks are null.
+    """
+    names = list(dict.fromkeys(f.name for fields in specs.values() for f in fields))
+    schema = StructType([StructField(WELL_FORMED, BooleanType(), False)] + [StructField(n, StringType(), True) for n in names])
+
+    @pandas_udf(schema)
+    def _extract(docs: pd.Series, kinds: pd.Series) -> pd.DataFrame:
+        rows = []
+        for doc, of in zip(docs, kinds):
+            well_formed, *values = extract_document(doc, specs[of])
+            found = dict(zip((f.name for f in specs[of]), values))
+            rows.append([well_formed, *[found.get(n) for n in names]])
+        return pd.DataFrame(rows, columns=schema.names)
+
+    return _extract.asNondeterministic()(xml, kind)
+
+
 def read_xml_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per XML file under ``path``: ``file_path`` and the whole UTF-8 text as ``xml``.
 

@@ -39,6 +39,12 @@ def test_each_receipt_is_parsed_once(spark, no_broadcast):
     assert plan.count("ArrowEvalPython") == 1
 
 
+def test_rejected_messages_take_one_scan_of_the_inbox(spark, no_broadcast):
+    plan = _plan(jobs.message_quarantine(spark, f"{data_root()}/sf0.001"))
+    assert plan.count("ArrowEvalPython") == 1
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "xml:string" in line]) == 1
+
+
 def test_the_beginning_of_an_anchored_search_reaches_the_scan(spark):
     found = jobs.reconciliation_search(spark, f"{data_root()}/sf0.001", "^202409.*1$")
     plan = found._jdf.queryExecution().executedPlan().toString()
