@@ -27,7 +27,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that pass the base rule and that the isolation forest finds ordinary; null and empty texts go."""
-    model = queries.quality_model(docs, read(spark, sf_dir, "labels"))
+    counted = docs.select("doc_id", quality.statistics("text").alias("statistics"))
+    model = queries.quality_model(counted, read(spark, sf_dir, "labels"))
     return docs.where(quality.judge("text", model)["kept"])
 
 

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from lcdesk.llm import bpe, common, quality, simhash, toxicity
+from lcdesk.llm import bpe, common, quality, queries, simhash, toxicity
 
 DOCS = "doc_id long, text string, score double, terms string, kept int, ids int"
 
@@ -130,6 +130,25 @@ def test_the_forest_rejects_unusual_documents_and_keeps_ordinary_ones(spark):
     assert held.select(quality.judge("text", None)["kept"].alias("k")).where("k").count() == 200
 
 
+def test_the_forest_learns_from_every_labelled_document(spark):
+    """All rows are counted and calibrate, whatever their number; checked against plain counts."""
+    r = random.Random(5)
+    made = [(i, int(i % 10 > 0), [r.random() * (1.0 if i % 10 else 3.0) for _ in quality.FEATURES]) for i in range(20_000)]
+    rows = spark.createDataFrame(made, "doc_id long, label int, features array<double>")
+    counts = F.struct(*[F.lit(100 if c == "n_words" else 0).cast("long").alias(c) for c in quality.COUNTS], "features")
+    docs = rows.select("doc_id", counts.alias("statistics"))
+    forest = queries.quality_model(docs, rows.select("doc_id", F.col("label").alias("quality")))
+    grown = {x[0] for x in rows.where("label = 1 and pmod(xxhash64(doc_id), 2) = 0").select("doc_id").collect()}
+    assert forest.rows == len(grown) > 8_000
+    rest = [x for x in made if x[0] not in grown]
+    scores, good = forest.score(np.array([x[2] for x in rest])), np.array([x[1] for x in rest])
+    rejected = scores > forest.threshold
+    lost, caught = rejected[good == 1].mean(), rejected[good == 0].mean()
+    assert lost <= 0.01 and caught > 0.8
+    for t in np.arange(0, 1, 1e-3):
+        assert (scores[good == 1] > t).mean() > 0.01 or (scores[good == 0] > t).mean() - (scores[good == 1] > t).mean() <= caught - lost + 1e-9
+
+
 @pytest.fixture(scope="module")
 def tokenizer_file():
     folder = os.environ.get("TOKENIZER_DIR")
