@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -130,16 +131,6 @@ def month_ends(year: int) -> list[_dt.date]:
     return [_dt.date(year + m // 12, m % 12 + 1, 1) - _dt.timedelta(days=1) for m in range(1, 13)]
 
 
-def _at_each(df: DataFrame, dates: Sequence[_dt.date], keys: Sequence[str], arrived: str | None = None) -> DataFrame:
-    """One copy of each row for every date by whose end it had arrived, with that date put in front of its keys."""
-    known = F.array(*[F.lit(d) for d in dates])
-    if arrived:
-        known = F.filter(known, lambda d: F.to_date(arrived) <= d)
-    copies = df.withColumn("__date", F.explode(known))
-    dated = {k: F.concat(F.col("__date").cast("string"), F.col(k)) for k in keys}
-    return copies.withColumns(dated).drop("__date")
-
-
 def month_ends_before(as_of: str | _dt.date, months: int = 12) -> list[_dt.date]:
     """The last ``months`` month ends before a date."""
     day = _dt.date.fromisoformat(str(as_of))
@@ -159,22 +150,23 @@ def reconciliation_history(
 ) -> DataFrame:
     """The reconciliation as it stood at the end of each date (``month_end``), from only what had arrived by then.
 
-    All dates are reconciled in one plan: keys carry their date in front, so documents meet
-    only those of the same date. Billing items and counterparties carry no
+    Each date is reconciled by itself from the rows as they are, so a task holds no more than for a single report,
+    however many dates there are. Billing items and counterparties carry no
     arrival time and always count in full.
     """
-    deleted = _at_each(deletions, dates, ["doc_key"], "requested_at")
-    joined = R.join_documents(
-        S.invoice_store(
-            _at_each(invoice_rows, dates, ["invoice_no"], "exported_at"),
-            _at_each(billing_items, dates, ["invoice_no", "billing_no", "lc_no"]),
-            counterparties,
-            deleted,
-        ),
-        S.receipts_from_parsed(_at_each(parsed_receipts, dates, ["doc_no", "invoice_no"], "received_at"), deleted),
-        S.registered_lc_store(_at_each(erp_lcs, dates, ["lc_no"], "extracted_at")),
-        S.negotiation_store(_at_each(entries, dates, ["billing_no"], "entered_at"), deleted),
-    )
-    history = R.checked(joined, F.to_date(F.substring("invoice_no", 1, 10)))
-    dated = ["invoice_no", "receipt_invoice_no", "billing_no", "lc_no"]
-    return history.withColumns({"month_end": F.to_date(F.substring("invoice_no", 1, 10)), **{k: F.substr(k, F.lit(11)) for k in dated}})
+
+    def standing(end: _dt.date) -> DataFrame:
+        def arrived(rows: DataFrame, at: str) -> DataFrame:
+            return rows.where(F.to_date(at) <= F.lit(end))
+
+        deleted = arrived(deletions, "requested_at")
+        return R.reconcile(
+            S.invoice_store(arrived(invoice_rows, "exported_at"), billing_items, counterparties, deleted),
+            S.receipts_from_parsed(arrived(parsed_receipts, "received_at"), deleted),
+            S.registered_lc_store(arrived(erp_lcs, "extracted_at")),
+            S.negotiation_store(arrived(entries, "entered_at"), deleted),
+            end,
+        ).withColumn("month_end", F.lit(end))
+
+    # Without a shuffle in between, a task of the union would hold the joins of all dates at once.
+    return reduce(DataFrame.unionByName, (standing(end).hint("rebalance") for end in dates))

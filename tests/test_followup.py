@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from lcdesk import jobs
-from lcdesk.plans.followup import calendar_deadlines
+from lcdesk.plans.followup import calendar_deadlines, month_ends
 from lcdesk.schemas import RAW_TABLES
 from lcdesk.sources.tables import read_table
 from tests.conftest import data_root
@@ -40,6 +40,13 @@ def test_history_equals_a_reconciliation_of_what_had_arrived(spark, scratch_dir)
         assert_same(got, want, cols, end)
 
 
+def test_history_copies_no_document_for_each_month_end(spark):
+    """A task sorts the documents of one report at a time; copies for every month end would multiply its memory."""
+    i = jobs.Inputs(spark, f"{data_root()}/sf0.001")
+    history = jobs.reconciliations_at(i, month_ends(2024))
+    assert "Generate" not in history._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_each_representative_gets_a_list(spark):
     root = f"{data_root()}/sf0.01"
     requests = jobs.action_requests(spark, root)
